@@ -29,7 +29,7 @@ def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     on: str | Sequence[str],
-    dim_rows: int,
+    dim_rows: int | None,
     how: str = "inner",
     salt_by: Column | None = None,
     salts: int = DEFAULT_SALTS,
@@ -37,14 +37,15 @@ def join_dimension(
     """Join ``fact`` to ``dim`` on ``on``, broadcasting ``dim`` when ``dim_rows`` allows.
 
     ``dim_rows`` must be an upper bound on the rows of ``dim`` (for a filtered
-    dimension, the row count of the table it came from). On the shuffle path the
+    dimension, the row count of the table it came from); ``None`` means no
+    bound is known and always takes the shuffle path. On the shuffle path the
     fact rows get a deterministic salt from ``salt_by`` (default: a hash of all
     join keys and the row), and each dimension row is repeated once per salt, so
     hot keys are split without changing the result. ``how`` is ``inner``,
     ``left`` or ``left_semi``/``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if dim_rows <= broadcast_max_rows(fact.sparkSession):
+    if dim_rows is not None and dim_rows <= broadcast_max_rows(fact.sparkSession):
         return fact.join(F.broadcast(dim), keys, how)
     salt_source = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn(SALT, F.pmod(salt_source, F.lit(salts)).cast("int"))
