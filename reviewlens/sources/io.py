@@ -21,6 +21,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A glob naming exactly one table, usable as a file-stream source.
+
+    The stream source lists a folder or a glob; a glob also matches a table
+    stored as a single file.
+    """
+    return f"{base_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table from a folder of Parquet tables by its declared schema."""
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(base_dir, name))
