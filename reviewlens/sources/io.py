@@ -44,11 +44,12 @@ def scan_json(spark: SparkSession, path: str, schema: StructType, mode: str = "P
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
-def scan_json_counting_bad(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Read JSON lines and split them into parsed rows and lines that failed to parse.
+def scan_json_flagged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read JSON lines by declared schema plus a boolean ``_bad`` for lines that failed to parse.
 
-    Returns ``(rows, bad)``: ``rows`` has the declared columns only, ``bad`` holds
-    the raw text of each malformed line in ``line``.
+    Spark refuses a query over raw JSON that reads only the corrupt-record
+    column, so callers count bad lines in the same pass that uses the parsed
+    columns (for example with ``observe`` while writing the good rows).
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
     parsed = (
@@ -57,12 +58,7 @@ def scan_json_counting_bad(spark: SparkSession, path: str, schema: StructType) -
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .json(path)
     )
-    # Spark refuses queries that reference only the corrupt-record column of a raw
-    # JSON scan, so the flag is computed alongside a real column.
-    flagged = parsed.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull())
-    rows = flagged.where(~F.col("_bad")).select(*[f.name for f in schema.fields])
-    bad = flagged.where(F.col("_bad")).select(F.col(CORRUPT_COLUMN).alias("line"))
-    return rows, bad
+    return parsed.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull()).drop(CORRUPT_COLUMN)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
