@@ -225,7 +225,9 @@ def full_refresh(spark: SparkSession, input_dir: str, output_dir: str, fmt: str
 def ingest_raw_json(spark: SparkSession, json_dir: str, output_dir: str) -> dict[str, dict[str, int]]:
     """Read the raw JSON-lines dumps by declared schema and write typed Parquet tables.
 
-    Returns, per table, the rows written and the lines that failed to parse.
+    Lines that parse only in part (a mistyped value reads as null) are kept and
+    counted as bad; lines of which nothing could be read are dropped. Returns,
+    per table, the rows written, the bad lines and the dropped lines.
     """
     report = {}
     for name in ("business", "users", "review"):
@@ -233,9 +235,12 @@ def ingest_raw_json(spark: SparkSession, json_dir: str, output_dir: str) -> dict
         flagged = io.scan_json_flagged(spark, f"{json_dir.rstrip('/')}/{name}", schema)
         observation = Observation(f"ingest-{name}")
         counted = flagged.observe(
-            observation, F.count_if(~F.col("_bad")).alias("rows"), F.count_if(F.col("_bad")).alias("bad_lines")
+            observation,
+            F.count_if(~F.col("_unreadable")).alias("rows"),
+            F.count_if(F.col("_bad")).alias("bad_lines"),
+            F.count_if(F.col("_unreadable")).alias("dropped_lines"),
         )
-        good = counted.where(~F.col("_bad")).select(*[f.name for f in schema.fields])
+        good = counted.where(~F.col("_unreadable")).select(*[f.name for f in schema.fields])
         io.sink_parquet(good, io.table_path(output_dir, name))
         report[name] = {k: int(v) for k, v in observation.get.items()}
     return report

@@ -45,7 +45,11 @@ def scan_json(spark: SparkSession, path: str, schema: StructType, mode: str = "P
 
 
 def scan_json_flagged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON lines by declared schema plus a boolean ``_bad`` for lines that failed to parse.
+    """Read JSON lines by declared schema, flagging lines that failed to parse.
+
+    ``_bad`` marks a line that did not parse cleanly (malformed, or a value of
+    the wrong type, which reads as null); ``_unreadable`` marks a bad line of
+    which no declared field could be read at all.
 
     Spark refuses a query over raw JSON that reads only the corrupt-record
     column, so callers count bad lines in the same pass that uses the parsed
@@ -58,7 +62,14 @@ def scan_json_flagged(spark: SparkSession, path: str, schema: StructType) -> Dat
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .json(path)
     )
-    return parsed.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull()).drop(CORRUPT_COLUMN)
+    parsed_any = F.lit(False)
+    for field in schema.fields:
+        parsed_any = parsed_any | F.col(field.name).isNotNull()
+    return (
+        parsed.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull())
+        .withColumn("_unreadable", F.col("_bad") & ~parsed_any)
+        .drop(CORRUPT_COLUMN)
+    )
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
