@@ -39,6 +39,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and two order-free sums of an edge set, one cheap pass.
+
+    Rounds stop once the signature stops changing and an exact set comparison
+    confirms it, so the exact check runs only at the end.
+    """
+    h = F.xxhash64("src", "dst")
+    row = edges.agg(
+        F.count("*").alias("n"),
+        F.sum((h % F.lit(1_000_000_007)).cast("decimal(38,0)")).alias("a"),
+        F.sum(F.col("src").cast("decimal(38,0)") * 31 + F.col("dst").cast("decimal(38,0)")).alias("b"),
+    ).first()
+    return (row["n"], row["a"], row["b"])
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component, size)`` where component is the smallest node id of the component.
 
@@ -49,12 +64,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    signature = _signature(current)
     for _ in range(max_rounds):
         stepped = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count()
+        stepped_signature = _signature(stepped)
+        same = stepped_signature == signature and (
+            stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count() == 0
+        )
         current = stepped
-        if changed == 0:
+        if same:
             break
+        signature = stepped_signature
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # After convergence every component is a star around its smallest node.

@@ -35,7 +35,8 @@ def dense_ids(df: DataFrame, key: str, id_col: str = "id", offset: int = 0, part
     """Number the distinct non-null values of ``key`` from ``offset`` in code-point order.
 
     The ids are ``offset .. offset + n - 1``, each once, whatever the input's
-    partitioning. Runs two small jobs: the checkpoint and the per-partition counts.
+    partitioning. Runs three small jobs: the partition checkpoint, the
+    per-partition counts and the checkpoint of the finished dictionary.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -56,7 +57,8 @@ def dense_ids(df: DataFrame, key: str, id_col: str = "id", offset: int = 0, part
     start_of_part = F.array(*[F.lit(s).cast("bigint") for s in starts])[F.col(_PART)]
     within = F.row_number().over(Window.partitionBy(_PART).orderBy(key)).cast("bigint")
     table = ranged.select(key, (F.lit(offset).cast("bigint") + start_of_part + within - 1).alias(id_col))
-    return Dictionary(table, running, key, id_col)
+    # Materialised once, so every later join reads the finished dictionary.
+    return Dictionary(table.checkpoint(eager=True), running, key, id_col)
 
 
 def business_dictionary(business: DataFrame) -> Dictionary:

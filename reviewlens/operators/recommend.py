@@ -165,6 +165,8 @@ def top_unseen_items(
     item_factors: DataFrame,
     candidates: DataFrame,
     seen: DataFrame,
+    item_bound: int,
+    target_bound: int,
     item_block: int = ITEM_BLOCK,
     target_block: int = TARGET_BLOCK,
 ) -> DataFrame:
@@ -173,8 +175,12 @@ def top_unseen_items(
     ``targets`` has ``target_id`` (string), ``user_id`` and ``k``; targets
     whose user has no factors get nothing. ``candidates`` has ``item_id``;
     only candidates with item factors are scored. ``seen`` holds
-    ``(user_id, item_id)`` pairs to leave out. Returns
-    ``(target_id, rank, item_id, score)`` with ranks 1..min(k, candidates).
+    ``(user_id, item_id)`` pairs to leave out. ``item_bound`` and
+    ``target_bound`` are proven upper bounds on the candidates and targets
+    (such as the row counts of the tables they come from); they size the
+    blocks without a counting pass, and the item blocks are broadcast only
+    when ``item_bound`` allows. Returns ``(target_id, rank, item_id, score)``
+    with ranks 1..min(k, candidates).
     """
     spark = targets.sparkSession
     items = as_double_factors(item_factors).select(F.col("id").alias("item_id"), "features").join(
@@ -183,12 +189,8 @@ def top_unseen_items(
     users = as_double_factors(user_factors).select(F.col("id").alias("user_id"), F.col("features").alias("target_features"))
     wanted = targets.where(F.col("k") >= 1).join(users, "user_id")
 
-    n_items = items.count()
-    n_targets = wanted.count()
-    if n_items == 0 or n_targets == 0:
-        return spark.createDataFrame([], "target_id string, rank int, item_id bigint, score double")
-    n_item_blocks = max(1, math.ceil(n_items / item_block))
-    n_target_blocks = max(1, math.ceil(n_targets / target_block))
+    n_item_blocks = max(1, math.ceil(item_bound / item_block))
+    n_target_blocks = max(1, math.ceil(target_bound / target_block))
 
     item_blocks = (
         items.withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)).cast("int"))
@@ -216,10 +218,10 @@ def top_unseen_items(
         )
     )
     # Item blocks are bounded by the candidate pool; ship them whole when they fit.
-    item_rows = n_items * max(1, len(items.first()["features"]))
-    blocks = per_block.join(
-        F.broadcast(item_blocks) if item_rows <= broadcast_max_rows(spark) else item_blocks, "ib"
-    )
+    # A block row carries a few thousand factor vectors, so the bound is kept
+    # well below the one for plain dimension rows.
+    small = item_bound <= broadcast_max_rows(spark) // 16
+    blocks = per_block.join(F.broadcast(item_blocks) if small else item_blocks, "ib")
     scored = blocks.mapInPandas(_block_top_k, SCORED)
     order = Window.partitionBy("target_id").orderBy(F.desc("score"), F.asc("item_id"))
     ranked = scored.join(wanted.select("target_id", "k"), "target_id")
@@ -265,6 +267,8 @@ def answer_requests(
     fact: DataFrame,
     models: dict[str, tuple[DataFrame, DataFrame]],
     details: DataFrame,
+    item_bound: int,
+    request_bound: int,
 ) -> DataFrame:
     """Top-n unseen open city businesses for every valid request, with display details.
 
@@ -272,6 +276,7 @@ def answer_requests(
     a request's segment picks one (exactly "Restaurants" picks the restaurant
     model). ``details`` has ``item_id, business_id, name, address, stars,
     latitude, longitude, link``. Unknown users and n below 1 give no rows.
+    ``item_bound`` and ``request_bound`` bound the businesses and requests.
     """
     ids = user_ids.select("user_id", F.col("uid").alias("_uid"))
     resolved = join_dimension(distinct_requests(requests), ids, "user_id", user_rows)
@@ -282,7 +287,9 @@ def answer_requests(
     seen = seen_items(fact)
     answers = None
     for model, (user_factors, item_factors) in models.items():
-        part = top_unseen_items(targets.where(F.col("model") == model), user_factors, item_factors, pool, seen)
+        part = top_unseen_items(
+            targets.where(F.col("model") == model), user_factors, item_factors, pool, seen, item_bound, request_bound
+        )
         answers = part if answers is None else answers.unionByName(part)
     enriched = answers.join(details, "item_id")
     return enriched.select(

@@ -215,7 +215,8 @@ def details(src: Inputs) -> DataFrame:
 def answer_requests_with(src: Inputs, models: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Every request answered with the given ``model -> (user_factors, item_factors)``."""
     return recommend.answer_requests(
-        src.table("rec_requests"), src.user_ids.table, src.user_ids.size, src.fact(), models, details(src)
+        src.table("rec_requests"), src.user_ids.table, src.user_ids.size, src.fact(), models, details(src),
+        src.rows("business"), src.rows("rec_requests"),
     )
 
 
@@ -243,6 +244,7 @@ def recommend_all_reviewers(spark: SparkSession, base_dir: str, k: int = 10) ->
         F.col("user_id").cast("string").alias("target_id"), "user_id", F.lit(k).alias("k")
     )
     top = recommend.top_unseen_items(
-        targets, model.userFactors, model.itemFactors, recommend.candidate_pool(fact), recommend.seen_items(fact)
+        targets, model.userFactors, model.itemFactors, recommend.candidate_pool(fact), recommend.seen_items(fact),
+        src.rows("business"), src.rows("users"),
     )
     return top.select(F.col("target_id").cast("bigint").alias("user_id"), F.col("rank").cast("int").alias("rank"), "item_id", "score")

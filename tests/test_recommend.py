@@ -65,7 +65,7 @@ def test_blocked_top_n_matches_brute_force(spark):
     cand = spark.createDataFrame([(100 + i,) for i in range(70) if i % 7 != 0], "item_id long")
     seen_df = spark.createDataFrame(seen, "user_id long, item_id long")
     tdf = spark.createDataFrame(targets, "target_id string, user_id long, k int")
-    got = recommend.top_unseen_items(tdf, uf, itf, cand, seen_df, item_block=16, target_block=7)
+    got = recommend.top_unseen_items(tdf, uf, itf, cand, seen_df, 70, 40, item_block=16, target_block=7)
     got_rows = sorted((r["target_id"], r["rank"], r["item_id"]) for r in got.collect())
 
     item_vec = dict(items)
