@@ -63,8 +63,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    signature = _signature(current)
+    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    signature = None
     for _ in range(max_rounds):
         stepped = _small_star(_large_star(current)).checkpoint(eager=True)
         stepped_signature = _signature(stepped)
