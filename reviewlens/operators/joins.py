@@ -2,8 +2,12 @@
 
 A dimension small enough (by a row bound the caller proves, such as the
 dimension table's own row count) is broadcast. Beyond that bound the join
-shuffles, and the fact side is salted so that one hot key, say a business
-drawing a third of all reviews, spreads over several tasks instead of one.
+shuffles on the key, and hot keys are split: one key-only partial count over
+the fact finds every key holding more than ``reviewlens.join.hotKeyRows``
+rows, each such key's fact rows are spread over ``ceil(rows / hotKeyRows)``
+slices by a deterministic hash, and only that key's dimension row is
+repeated once per slice. A business drawing a third of all reviews thus
+lands in many tasks of bounded size, and cold keys cost nothing extra.
 """
 
 from __future__ import annotations
@@ -15,16 +19,32 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
-# Number of slices a hot key is split into on the shuffle path.
+# Rows of one key that one task may receive before the key is split.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys handled by splitting; beyond it every key is split evenly.
+MAX_HOT_KEYS = 100_000
+# Slices per key when there are too many hot keys to list.
 DEFAULT_SALTS = 16
 
 SALT = "_salt"
+_SLICES = "_slices"
 
 
 def broadcast_max_rows(spark) -> int:
     return int(spark.conf.get("reviewlens.join.broadcastMaxRows", str(BROADCAST_MAX_ROWS)))
 
 
+def hot_key_rows(spark) -> int:
+    return int(spark.conf.get("reviewlens.join.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
+def hot_keys(fact: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+    """Keys with more than ``threshold`` fact rows and the number of slices each needs."""
+    counts = fact.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > threshold)
+    return hot.select(*keys, F.ceil(F.col("_rows") / F.lit(threshold)).cast("int").alias(_SLICES))
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -32,22 +52,44 @@ def join_dimension(
     dim_rows: int | None,
     how: str = "inner",
     salt_by: Column | None = None,
-    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``on``, broadcasting ``dim`` when ``dim_rows`` allows.
 
     ``dim_rows`` must be an upper bound on the rows of ``dim`` (for a filtered
     dimension, the row count of the table it came from); ``None`` means no
-    bound is known and always takes the shuffle path. On the shuffle path the
-    fact rows get a deterministic salt from ``salt_by`` (default: a hash of all
-    join keys and the row), and each dimension row is repeated once per salt, so
-    hot keys are split without changing the result. ``how`` is ``inner``,
-    ``left`` or ``left_semi``/``left_anti``.
+    bound is known and always takes the shuffle path. Every dimension row of
+    a hot key is repeated once per slice, so each fact row still meets each of
+    its dimension rows exactly once. ``salt_by`` picks the slice of a hot
+    key's fact row (default: a hash of the whole row); it must be
+    deterministic so a recomputed task sends each row to the same slice.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    spark = fact.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
-    if dim_rows is not None and dim_rows <= broadcast_max_rows(fact.sparkSession):
+    if dim_rows is not None and dim_rows <= broadcast_max_rows(spark):
         return fact.join(F.broadcast(dim), keys, how)
+
+    if fact.isStreaming:
+        # Hot keys of future micro-batches are unknown; each batch joins by plain shuffle.
+        return fact.join(dim, keys, how)
+    threshold = hot_key_rows(spark)
+    # At most MAX_HOT_KEYS + 1 keys reach the driver.
+    listed = hot_keys(fact, keys, threshold).limit(MAX_HOT_KEYS + 1).collect()
     salt_source = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.withColumn(SALT, F.pmod(salt_source, F.lit(salts)).cast("int"))
-    salted_dim = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if not listed:
+        return fact.join(dim, keys, how)
+    if len(listed) > MAX_HOT_KEYS:
+        slices_fact = F.lit(DEFAULT_SALTS)
+        hot_dim = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_SALTS - 1))))
+        salted_fact = fact.withColumn(SALT, F.pmod(salt_source, slices_fact).cast("int"))
+        return salted_fact.join(hot_dim, keys + [SALT], how).drop(SALT)
+
+    schema = hot_keys(fact, keys, threshold).schema
+    hot = spark.createDataFrame([tuple(r) for r in listed], schema)
+    salted_fact = fact.join(F.broadcast(hot), keys, "left").withColumn(
+        SALT, F.when(F.col(_SLICES).isNull(), F.lit(0)).otherwise(F.pmod(salt_source, F.col(_SLICES))).cast("int")
+    ).drop(_SLICES)
+    salted_dim = dim.join(F.broadcast(hot), keys, "left").withColumn(
+        SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SLICES), F.lit(1)) - 1))
+    ).drop(_SLICES)
     return salted_fact.join(salted_dim, keys + [SALT], how).drop(SALT)
