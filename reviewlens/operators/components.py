@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.joins import join_dimension
 from reviewlens.session import checkpoint_dir
 
 MAX_ROUNDS = 64
@@ -21,20 +22,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, node_rows: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
     both = _both_ways(edges)
     smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = both.join(smallest, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    out = join_dimension(both, smallest, "src", node_rows, salt_by=F.xxhash64("dst")).where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, node_rows: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     both = _both_ways(edges)
     smaller = both.where(F.col("dst") < F.col("src"))
     smallest = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = smaller.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    moved = join_dimension(smaller, smallest, "src", node_rows, salt_by=F.xxhash64("dst")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     out = moved.unionByName(smallest.select("src", F.col("m").alias("dst")))
     return out.where(F.col("src") != F.col("dst")).distinct()
 
@@ -63,10 +64,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    # Per-node tables have at most one row per node: that count bounds them,
+    # and a hub node's edges are split across tasks when they cannot be broadcast.
+    node_rows = nodes.count()
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     signature = None
     for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current)).checkpoint(eager=True)
+        stepped = _small_star(_large_star(current, node_rows), node_rows).checkpoint(eager=True)
         stepped_signature = _signature(stepped)
         same = stepped_signature == signature and (
             stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count() == 0
