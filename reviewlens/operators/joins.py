@@ -73,7 +73,7 @@ def join_dimension(
         # Hot keys of future micro-batches are unknown; each batch joins by plain shuffle.
         return fact.join(dim, keys, how)
     threshold = hot_key_rows(spark)
-    # At most MAX_HOT_KEYS + 1 keys reach the driver.
+    # At most MAX_HOT_KEYS + 1 keys are collected.
     listed = hot_keys(fact, keys, threshold).limit(MAX_HOT_KEYS + 1).collect()
     salt_source = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in fact.columns])
     if not listed:

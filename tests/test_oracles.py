@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns exactly what DuckDB computes from it."""
+"""Every query with a checking SQL statement returns exactly what DuckDB computes from it."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, folder, module, name):
+def test_matches_checking_sql(spark, folder, module, name):
     path, con = folder
     fn = getattr(module, _FUNCTION.get(name, name))
     sql = getattr(module, f"{name.upper()}_SQL")
