@@ -1,8 +1,11 @@
 """The tables of one data folder and the shared stages built from them.
 
-Named queries over the same folder share their dictionaries and row bounds:
-the dictionaries are checkpointed once per session and folder, and every
-later query reuses them instead of renumbering the keys.
+Named queries over the same folder share their dictionaries, row bounds and
+facts: the dictionaries are checkpointed once per session and folder, and the
+city review fact and the wide fact are persisted on first use, so a session
+answering many queries joins the raw tables once instead of once per query.
+A lost cache block is recomputed from the checkpointed dictionaries, which
+gives the same rows again.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import threading
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.functions.categories import DEFAULT_CITY
@@ -43,8 +47,27 @@ class Inputs:
     def user_ids(self) -> ids.Dictionary:
         return ids.user_dictionary(self.table("users"), self.business_ids.size)
 
+    @cached_property
+    def _fact(self) -> DataFrame:
+        return self._build_fact(()).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def _wide(self) -> DataFrame:
+        return facts.wide_fact(self.table("business"), self.table("review"), self.rows("business"), self.city).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+
     def fact(self, extra_review_columns: tuple[str, ...] = ()) -> DataFrame:
-        """The city review fact (see :func:`reviewlens.operators.facts.review_fact`)."""
+        """The city review fact (see :func:`reviewlens.operators.facts.review_fact`).
+
+        The plain fact is shared and persisted; a fact carrying extra review
+        columns (such as the text) is built fresh and not kept.
+        """
+        if not extra_review_columns:
+            return self._fact
+        return self._build_fact(extra_review_columns)
+
+    def _build_fact(self, extra_review_columns: tuple[str, ...]) -> DataFrame:
         return facts.review_fact(
             self.table("business"),
             self.table("review"),
@@ -58,6 +81,9 @@ class Inputs:
         )
 
     def wide_fact(self, with_tags: bool = False) -> DataFrame:
+        """City reviews with string keys; the plain variant is shared and persisted."""
+        if not with_tags:
+            return self._wide
         return facts.wide_fact(self.table("business"), self.table("review"), self.rows("business"), self.city, with_tags)
 
     def city_businesses(self) -> DataFrame:
