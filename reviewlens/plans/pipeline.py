@@ -1,10 +1,17 @@
-"""The batch preparation pipeline: raw tables in, dictionaries, facts, models and serving tables out.
+"""The batch preparation pipeline: raw tables in; dictionaries, facts, models, graphs and serving tables out.
 
-Each stage is a job taking an input folder and an output folder. Stages hand
-each other files the way a scheduler would: dictionaries as headerless CSV
-(read back by position), facts and ratings as JSON lines, models in Spark ML's
-format, serving tables as key-sorted Parquet. Row counts are collected with
-``observe`` while a stage writes, so reporting them costs no extra pass.
+Every output has its own job taking an input folder (raw tables, Parquet or
+JSON lines) and an output folder, so a scheduler can run, retry and restart
+each one on its own:
+
+    python -m reviewlens.plans.pipeline city_review_fact --input RAW --output OUT
+
+Jobs hand each other files: dictionaries as headerless CSV read back by
+position, facts and ratings as JSON lines read back by declared schema,
+models in Spark ML's format, serving tables as key-sorted Parquet. Row counts
+are collected with ``observe`` while a job writes, so reporting them costs no
+extra pass. Group names (``dictionaries``, ``facts``, ``graphs``, ``models``,
+``serving``, ``full_refresh``) run several jobs in order.
 """
 
 from __future__ import annotations
@@ -12,36 +19,52 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import DEFAULT_CITY
-from reviewlens.operators import als, facts, graph, ids, profiles, tags, text
+from reviewlens.operators import als, facts, graph, ids, profiles, quality, recommend, tags, text
 from reviewlens.operators.quality import merge_by_key
 from reviewlens.session import path_exists
 from reviewlens.sources import io, schemas
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Where each stage writes inside an output folder."""
+class Job:
+    """Where a job reads and writes, and how."""
 
-    root: str
+    spark: SparkSession
+    input_dir: str
+    output_dir: str
+    fmt: str = "parquet"
+    city: str = DEFAULT_CITY
+    overwrite: bool = False
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *parts])
+        return "/".join([self.output_dir.rstrip("/"), *parts])
+
+    def raw(self, name: str) -> DataFrame:
+        """A raw table by its declared schema, from Parquet tables or JSON-lines dumps."""
+        return read_raw(self.spark, self.input_dir, name, self.fmt)
+
+    def rows(self, name: str) -> int:
+        return self.raw(name).count()
+
+    def json(self, schema, *parts: str) -> DataFrame:
+        """A stage output written as JSON lines, read back by its schema."""
+        return self.spark.read.schema(schema).json(self.path(*parts))
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A raw table by its declared schema, from Parquet tables or JSON-lines dumps."""
     if fmt == "json":
         return io.scan_json(spark, f"{input_dir.rstrip('/')}/{name}", schemas.RAW_TABLES[name])
     return io.read_table(spark, input_dir, name)
 
 
-def write_counted(df: DataFrame, write, label: str) -> int:
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str) -> int:
     """Run ``write(df)`` while counting the rows written."""
     observation = Observation(label)
     write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
@@ -63,164 +86,251 @@ def _dictionary(spark: SparkSession, path: str, schema, key: str, id_col: str) -
     return ids.Dictionary(table, table.count(), key, id_col)
 
 
+def dictionaries(job: Job) -> tuple[ids.Dictionary, ids.Dictionary]:
+    """Both dictionaries as the dictionary jobs wrote them."""
+    return (
+        _dictionary(job.spark, job.path("dictionaries", "business_ids"), schemas.BUSINESS_IDS, "business_id", "bid"),
+        _dictionary(job.spark, job.path("dictionaries", "user_ids"), schemas.USER_IDS, "user_id", "uid"),
+    )
+
+
+def _fact(job: Job, extra: tuple[str, ...] = ()) -> DataFrame:
+    business_ids, user_ids = dictionaries(job)
+    return facts.review_fact(
+        job.raw("business"), job.raw("review"), job.raw("users"), business_ids, user_ids,
+        job.rows("business"), job.rows("users"), job.city, extra,
+    )
+
+
 # ---------------------------------------------------------------------------
-# Stage jobs
+# Dictionaries
 
-def build_dictionaries(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> dict[str, int]:
-    """Business and user id dictionaries as headerless CSV."""
-    out = Layout(output_dir)
-    business_ids = ids.business_dictionary(read_raw(spark, input_dir, "business", fmt))
-    user_ids = ids.user_dictionary(read_raw(spark, input_dir, "users", fmt), business_ids.size)
-    io.sink_csv(business_ids.table, out.path("dictionaries", "business_ids"))
-    io.sink_csv(user_ids.table, out.path("dictionaries", "user_ids"))
-    return {"business_id_dictionary": business_ids.size, "user_id_dictionary": user_ids.size}
+def business_id_dictionary(job: Job) -> dict:
+    """Dense business ids as headerless CSV ``(business_id, bid)``."""
+    found = ids.business_dictionary(job.raw("business"))
+    io.sink_csv(found.table, job.path("dictionaries", "business_ids"))
+    return {"business_id_dictionary": found.size}
 
 
-def dictionaries(spark: SparkSession, output_dir: str) -> tuple[ids.Dictionary, ids.Dictionary]:
-    out = Layout(output_dir)
-    return (
-        _dictionary(spark, out.path("dictionaries", "business_ids"), schemas.BUSINESS_IDS, "business_id", "bid"),
-        _dictionary(spark, out.path("dictionaries", "user_ids"), schemas.USER_IDS, "user_id", "uid"),
-    )
+def user_id_dictionary(job: Job) -> dict:
+    """Dense user ids after the business ids, as headerless CSV ``(user_id, uid)``."""
+    businesses = io.scan_csv(job.spark, job.path("dictionaries", "business_ids"), schemas.BUSINESS_IDS).count()
+    found = ids.user_dictionary(job.raw("users"), businesses)
+    io.sink_csv(found.table, job.path("dictionaries", "user_ids"))
+    return {"user_id_dictionary": found.size}
 
 
-def build_facts(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet", city: str = DEFAULT_CITY) -> dict[str, int]:
-    """City businesses, the review fact, the wide fact and both rating sets."""
-    out = Layout(output_dir)
-    business = read_raw(spark, input_dir, "business", fmt)
-    users = read_raw(spark, input_dir, "users", fmt)
-    review = read_raw(spark, input_dir, "review", fmt)
-    business_rows, user_rows = business.count(), users.count()
-    business_ids, user_ids = dictionaries(spark, output_dir)
-    counts = {}
-    counts["city_businesses"] = write_counted(
-        facts.city_businesses(business, business_ids, city), lambda d: io.sink_json(d, out.path("city_businesses")), "city"
-    )
-    fact = facts.review_fact(business, review, users, business_ids, user_ids, business_rows, user_rows, city)
-    counts["city_review_fact"] = write_counted(fact, lambda d: io.sink_json(d, out.path("review_fact")), "fact")
-    wide = facts.wide_fact(business, review, business_rows, city)
-    counts["city_wide_fact"] = write_counted(wide, lambda d: io.sink_json(d, out.path("wide_fact")), "wide")
-    stored = spark.read.schema(fact.schema).json(out.path("review_fact"))
-    counts["ratings_all"] = write_counted(
-        facts.ratings_from_fact(stored), lambda d: io.sink_json(d, out.path("ratings", "all")), "all"
-    )
-    counts["ratings_restaurants"] = write_counted(
-        facts.ratings_category(stored, "Restaurants"), lambda d: io.sink_json(d, out.path("ratings", "restaurants")), "rest"
-    )
-    return counts
+# ---------------------------------------------------------------------------
+# Facts and ratings
 
+def city_businesses(job: Job) -> dict:
+    business_ids, _ = dictionaries(job)
+    table = facts.city_businesses(job.raw("business"), business_ids, job.city)
+    return {"city_businesses": write_counted(table, lambda d: io.sink_json(d, job.path("city_businesses")), "city")}
 
-def train_models(
-    spark: SparkSession, output_dir: str, overwrite: bool = False, resume: bool = True
-) -> list[dict]:
-    """Fit and save the general and restaurant models; report holdout error.
 
-    With ``resume`` a model already saved by an earlier run is kept and only
-    re-evaluated, so a restarted pipeline does not refit finished segments.
-    """
-    out = Layout(output_dir)
-    reports = []
-    for segment, folder in (("all", "all"), ("Restaurants", "restaurants")):
-        ratings = spark.read.schema(schemas.RATINGS).json(out.path("ratings", folder))
-        path = out.path("models", folder)
-        existing = None
-        if resume and not overwrite and path_exists(spark, f"{path}/metadata"):
-            existing = als.load_model(path)
-        ev = None
-        if existing is None:
-            ev = als.train_and_evaluate(ratings)
-            als.save_model(ev.model, path, overwrite=overwrite)
-        reports.append(
-            {
-                "segment": segment,
-                "path": path,
-                "train_rows": ev.train_rows if ev else None,
-                "test_rows": ev.test_rows if ev else None,
-                "rmse": ev.rmse if ev else None,
-                "baseline_rmse": ev.baseline_rmse if ev else None,
-                "resumed": ev is None,
-            }
-        )
-    return reports
-
-
-def build_graphs(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet", city: str = DEFAULT_CITY) -> dict[str, int]:
-    """The top-reviewer graph document and the engaged-review graph."""
-    out = Layout(output_dir)
-    business = read_raw(spark, input_dir, "business", fmt)
-    users = read_raw(spark, input_dir, "users", fmt)
-    review = read_raw(spark, input_dir, "review", fmt)
-    wide = facts.wide_fact(business, review, business.count(), city)
-    activity = graph.top_user_activity(wide, graph.top_users(wide, users)).persist()
-    try:
-        nodes = graph.graph_nodes(activity)
-        links = graph.graph_links(activity)
-        counts = {
-            "graph_nodes": write_counted(nodes, lambda d: io.sink_json(d, out.path("graph", "nodes")), "nodes"),
-            "graph_links": write_counted(links, lambda d: io.sink_json(d, out.path("graph", "links")), "links"),
-        }
-        # One document holding both lists; it is as large as the landing page draws.
-        document = spark.range(1).select(
-            nodes.agg(F.collect_list(F.struct("id", "group", "value"))).scalar().alias("nodes"),
-            links.agg(F.collect_list(F.struct("source", "target", "stars"))).scalar().alias("links"),
-        )
-        document.coalesce(1).write.mode("overwrite").json(out.path("graph", "document"))
-    finally:
-        activity.unpersist()
-    engaged = graph.engaged_links(review, business, business.count(), city)
-    counts["engaged_links"] = write_counted(engaged, lambda d: io.sink_json(d, out.path("engaged", "links")), "elinks")
-    counts["engaged_user_nodes"] = write_counted(
-        graph.engaged_user_nodes(spark.read.json(out.path("engaged", "links"))),
-        lambda d: io.sink_json(d, out.path("engaged", "user_nodes")),
-        "enodes",
+def city_review_fact(job: Job) -> dict:
+    return {"city_review_fact": write_counted(_fact(job), lambda d: io.sink_json(d, job.path("review_fact")), "fact")}
+
+
+def city_wide_fact(job: Job) -> dict:
+    wide = facts.wide_fact(job.raw("business"), job.raw("review"), job.rows("business"), job.city)
+    return {"city_wide_fact": write_counted(wide, lambda d: io.sink_json(d, job.path("wide_fact")), "wide")}
+
+
+def ratings_all(job: Job) -> dict:
+    triples = facts.ratings_from_fact(_fact(job))
+    return {"ratings_all": write_counted(triples, lambda d: io.sink_json(d, job.path("ratings", "all")), "all")}
+
+
+def ratings_restaurants(job: Job) -> dict:
+    """Restaurant triples from the category table (the wide fact) and both dictionaries."""
+    business_ids, user_ids = dictionaries(job)
+    wide = job.json(schemas.WIDE_FACT, "wide_fact").where(F.col("business_category") == "Restaurants")
+    keyed = wide.select("business_id", "user_id", F.col("user_rate_stars").alias("rate"))
+    keyed = keyed.join(business_ids.table, "business_id").join(user_ids.table, "user_id")
+    triples = keyed.select(F.col("uid").alias("user_id"), F.col("bid").alias("item_id"), "rate")
+    return {"ratings_restaurants": write_counted(triples, lambda d: io.sink_json(d, job.path("ratings", "restaurants")), "rest")}
+
+
+# ---------------------------------------------------------------------------
+# Graphs
+
+def top_reviewer_graph(job: Job) -> dict:
+    """Links, nodes and one graph document of the top city reviewers, from the category table."""
+    spark = job.spark
+    wide = job.json(schemas.WIDE_FACT, "wide_fact")
+    activity = graph.top_user_activity(wide, graph.top_users(wide, job.raw("users")))
+    links = graph.graph_links(activity)
+    counts = {"graph_links": write_counted(links, lambda d: io.sink_json(d, job.path("graph", "links")), "links")}
+    stored_links = spark.read.json(job.path("graph", "links"), schema="source string, target string, stars int")
+    nodes = graph.graph_nodes(activity)
+    counts["graph_nodes"] = write_counted(nodes, lambda d: io.sink_json(d, job.path("graph", "nodes")), "nodes")
+    stored_nodes = spark.read.json(job.path("graph", "nodes"), schema="id string, `group` string, value long")
+    # One document holding both lists; it is as large as the landing page draws.
+    document = spark.range(1).select(
+        stored_nodes.agg(F.collect_list(F.struct("id", "group", "value"))).scalar().alias("nodes"),
+        stored_links.agg(F.collect_list(F.struct("source", "target", "stars"))).scalar().alias("links"),
     )
+    document.coalesce(1).write.mode("overwrite").json(job.path("graph", "document"))
+    return counts
+
+
+def engaged_business_graph(job: Job) -> dict:
+    links = graph.engaged_links(job.raw("review"), job.raw("business"), job.rows("business"), job.city)
+    counts = {"engaged_links": write_counted(links, lambda d: io.sink_json(d, job.path("engaged", "links")), "elinks")}
+    stored = job.spark.read.json(job.path("engaged", "links"), schema="business_id string, user_id string, categories array<string>")
+    nodes = graph.engaged_user_nodes(stored)
+    counts["engaged_user_nodes"] = write_counted(nodes, lambda d: io.sink_json(d, job.path("engaged", "user_nodes")), "enodes")
     return counts
 
 
-def build_serving_tables(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet", city: str = DEFAULT_CITY) -> dict[str, int]:
-    """Fact, profile, feedback and term tables laid out for lookups by user key."""
-    out = Layout(output_dir)
-    users = read_raw(spark, input_dir, "users", fmt)
-    stop_words = read_raw(spark, input_dir, "stop_words", fmt)
-    business = read_raw(spark, input_dir, "business", fmt)
-    review = read_raw(spark, input_dir, "review", fmt)
-    business_ids, user_ids = dictionaries(spark, output_dir)
-    fact = facts.review_fact(business, review, users, business_ids, user_ids, business.count(), users.count(), city, ("review_id", "text"))
-    counts = {}
-    plain = fact.drop("review_id", "text")
-    counts["fact"] = write_serving(spark, plain, out.path("serving", "fact"), "user_sid")
-    counts["profiles"] = write_serving(spark, profiles.user_profiles(users, plain), out.path("serving", "profiles"), "user_sid")
-    counts["feedback"] = write_serving(spark, profiles.user_feedback(users), out.path("serving", "feedback"), "user_id")
-    docs = fact.select(
+# ---------------------------------------------------------------------------
+# Text and serving tables
+
+def user_terms_tfidf(job: Job) -> dict:
+    """Top TF-IDF terms per reviewer, one serving table per polarity keyed by user_id."""
+    stop_words = job.raw("stop_words")
+    docs = _fact(job, ("review_id", "text")).select(
         "review_id", F.col("user_sid").alias("user_id"), text.polarity("user_rate_stars").alias("polarity"), "text"
     ).where(F.col("polarity").isNotNull()).dropDuplicates(["review_id"])
     terms = text.top_terms(text.tf_idf(text.term_counts(docs, stop_words, stop_words.count())))
-    for side in ("good", "bad"):
-        counts[f"terms_{side}"] = write_serving(
-            spark, terms.where(F.col("polarity") == side).drop("polarity"), out.path("serving", f"terms_{side}"), "user_id"
+    return {
+        f"terms_{side}": write_serving(
+            job.spark, terms.where(F.col("polarity") == side).drop("polarity"), job.path("serving", f"terms_{side}"), "user_id"
         )
-    return counts
+        for side in ("good", "bad")
+    }
+
+
+def serving_tables(job: Job) -> dict:
+    """Fact, profile and feedback tables sorted by user key for lookups."""
+    users = job.raw("users")
+    fact = _fact(job)
+    return {
+        "fact": write_serving(job.spark, fact, job.path("serving", "fact"), "user_sid"),
+        "profiles": write_serving(job.spark, profiles.user_profiles(users, fact), job.path("serving", "profiles"), "user_sid"),
+        "feedback": write_serving(job.spark, profiles.user_feedback(users), job.path("serving", "feedback"), "user_id"),
+    }
 
 
-def category_report(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet", city: str = DEFAULT_CITY) -> int:
+def category_count_text_file(job: Job) -> dict:
     """The per-category review counts as one sorted text file."""
-    business = read_raw(spark, input_dir, "business", fmt)
-    review = read_raw(spark, input_dir, "review", fmt)
-    lines = tags.category_count_lines(tags.category_review_counts(facts.wide_fact(business, review, business.count(), city)))
-    return write_counted(lines, lambda d: io.sink_text(d, Layout(output_dir).path("reports", "category_counts"), "position"), "report")
-
-
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet", overwrite_models: bool = False) -> list[tuple[str, int | None]]:
-    """Every stage in order; returns ``(stage, rows)`` pairs (rows is null for models)."""
-    counts: list[tuple[str, int | None]] = []
-    counts += list(build_dictionaries(spark, input_dir, output_dir, fmt).items())
-    counts += list(build_facts(spark, input_dir, output_dir, fmt).items())
-    counts += [(f"model_{r['segment']}", r["train_rows"]) for r in train_models(spark, output_dir, overwrite=overwrite_models)]
-    counts += list(build_graphs(spark, input_dir, output_dir, fmt).items())
-    counts += [(f"serving_{k}", v) for k, v in build_serving_tables(spark, input_dir, output_dir, fmt).items()]
-    counts.append(("category_report", category_report(spark, input_dir, output_dir, fmt)))
-    return counts
+    wide = facts.wide_fact(job.raw("business"), job.raw("review"), job.rows("business"), job.city)
+    lines = tags.category_count_lines(tags.category_review_counts(wide))
+    path = job.path("reports", "category_counts")
+    return {"category_count_text_file": write_counted(lines, lambda d: io.sink_text(d, path, "position"), "report")}
+
 
+# ---------------------------------------------------------------------------
+# Input checks
+
+def review_ingest_quarantine(job: Job) -> dict:
+    """Clean reviews once each, quarantined reviews with their status, and counts per status."""
+    statuses = quality.review_status(
+        job.raw("review"), job.raw("users"), job.raw("business"), job.rows("users"), job.rows("business")
+    )
+    statuses.write.mode("overwrite").parquet(job.path("reviews", "checked"))
+    checked = job.spark.read.parquet(job.path("reviews", "checked"))
+    clean_ids = checked.where(F.col("status") == "ok").select("review_id")
+    clean_reviews = job.raw("review").dropDuplicates(["review_id"]).join(clean_ids, "review_id", "left_semi")
+    clean_reviews.write.mode("overwrite").parquet(job.path("reviews", "clean"))
+    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(job.path("reviews", "quarantine"))
+    return {row["status"]: int(row["rows"]) for row in quality.status_counts(checked).collect()}
+
+
+def request_validation(job: Job) -> dict:
+    """Valid requests to the serving queue, the rest with a status to quarantine."""
+    checked = recommend.validate_requests(job.raw("rec_requests"), job.raw("users"), job.rows("users"))
+    checked.write.mode("overwrite").parquet(job.path("requests", "checked"))
+    stored = job.spark.read.parquet(job.path("requests", "checked"))
+    stored.where(F.col("status") == "ok").write.mode("overwrite").parquet(job.path("requests", "serving"))
+    stored.where(F.col("status") != "ok").write.mode("overwrite").parquet(job.path("requests", "quarantine"))
+    return {row["status"]: int(row["rows"]) for row in stored.groupBy("status").agg(F.count("*").alias("rows")).collect()}
+
+
+# ---------------------------------------------------------------------------
+# Models and recommendations
+
+def _train(job: Job, segment: str, folder: str) -> dict:
+    """Fit, save and evaluate one segment model.
+
+    A finished run leaves the model and its report; running again then fails
+    unless ``overwrite`` is set. A run stopped after saving the model resumes
+    from it and only re-evaluates.
+    """
+    spark = job.spark
+    model_path = job.path("models", folder)
+    report_path = job.path("models", f"{folder}_report")
+    if not job.overwrite and path_exists(spark, f"{report_path}/_SUCCESS"):
+        raise FileExistsError(f"model {model_path} exists; ask for overwrite to replace it")
+    ratings = job.json(schemas.RATINGS, "ratings", folder)
+    resumed = not job.overwrite and path_exists(spark, f"{model_path}/mean/_SUCCESS")
+    if resumed:
+        ev = als.evaluate_model(ratings, als.load_model(model_path))
+    else:
+        ev = als.train_and_evaluate(ratings)
+        als.save_model(ev.model, model_path, overwrite=job.overwrite)
+    report = {
+        "segment": segment, "rank": als.RANK, "reg_param": als.REG_PARAM, "max_iter": als.MAX_ITER,
+        "train_rows": ev.train_rows, "test_rows": ev.test_rows, "rmse": ev.rmse, "baseline_rmse": ev.baseline_rmse,
+    }
+    spark.createDataFrame([report]).coalesce(1).write.mode("overwrite").json(report_path)
+    return {**report, "resumed": resumed}
+
+
+def als_train_all(job: Job) -> dict:
+    return _train(job, "all", "all")
+
+
+def als_train_restaurants(job: Job) -> dict:
+    return _train(job, "Restaurants", "restaurants")
+
+
+def _models(job: Job) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Each saved model loaded once, as factor tables."""
+    out = {}
+    for name, folder in (("all", "all"), ("restaurants", "restaurants")):
+        model = als.load_model(job.path("models", folder))
+        out[name] = (model.userFactors, model.itemFactors)
+    return out
+
+
+def recommend_for_requests(job: Job) -> dict:
+    """Answer every request with the saved models; one JSON line per request with its ranked list."""
+    _, user_ids = dictionaries(job)
+    fact = job.json(schemas.REVIEW_FACT, "review_fact")
+    city = job.json(schemas.CITY_BUSINESSES, "city_businesses")
+    links = facts.business_links(job.raw("business"), job.raw("business_urls"), job.city)
+    answers = recommend.answer_requests(
+        job.raw("rec_requests"), user_ids.table, user_ids.size, fact, _models(job),
+        recommend.business_details(city, links), job.rows("business"), job.rows("rec_requests"),
+    )
+    per_request = answers.groupBy("request_id").agg(
+        F.array_sort(
+            F.collect_list(F.struct("rank", "business_id", "name", "address", "stars", "latitude", "longitude", "link", "score"))
+        ).alias("recommendations")
+    )
+    written = write_counted(per_request, lambda d: io.sink_json(d, job.path("recommendations", "requests")), "answers")
+    return {"answered_requests": written, "models_loaded": 2}
+
+
+def recommend_all_reviewers(job: Job, k: int = 10) -> dict:
+    """The k best unseen businesses per reviewer with the saved general model, keyed by user."""
+    fact = job.json(schemas.REVIEW_FACT, "review_fact")
+    model = als.load_model(job.path("models", "all"))
+    targets = job.json(schemas.RATINGS, "ratings", "all").select("user_id").distinct().select(
+        F.col("user_id").cast("string").alias("target_id"), "user_id", F.lit(k).alias("k")
+    )
+    top = recommend.top_unseen_items(
+        targets, model.userFactors, model.itemFactors, recommend.candidate_pool(fact), recommend.seen_items(fact),
+        job.rows("business"), job.rows("users"),
+    ).select(F.col("target_id").cast("bigint").alias("user_id"), F.col("rank").cast("int").alias("rank"), "item_id", "score")
+    return {"recommend_all_reviewers": write_serving(job.spark, top, job.path("recommendations", "reviewers"), "user_id")}
+
+
+# ---------------------------------------------------------------------------
+# Ingest and merge
 
 def ingest_raw_json(spark: SparkSession, json_dir: str, output_dir: str) -> dict[str, dict[str, int]]:
     """Read the raw JSON-lines dumps by declared schema and write typed Parquet tables.
@@ -272,34 +382,63 @@ def upsert_batches(spark: SparkSession, batches: list[DataFrame], table_dir: str
     return current
 
 
-JOBS = {
-    "dictionaries": build_dictionaries,
-    "facts": build_facts,
-    "graphs": build_graphs,
-    "serving": build_serving_tables,
-    "report": category_report,
-    "full_refresh": full_refresh,
+# ---------------------------------------------------------------------------
+# Job table and groups
+
+JOBS: dict[str, Callable[[Job], dict]] = {
+    "business_id_dictionary": business_id_dictionary,
+    "user_id_dictionary": user_id_dictionary,
+    "city_businesses": city_businesses,
+    "city_review_fact": city_review_fact,
+    "city_wide_fact": city_wide_fact,
+    "ratings_all": ratings_all,
+    "ratings_restaurants": ratings_restaurants,
+    "top_reviewer_graph": top_reviewer_graph,
+    "engaged_business_graph": engaged_business_graph,
+    "user_terms_tfidf": user_terms_tfidf,
+    "serving_tables": serving_tables,
+    "category_count_text_file": category_count_text_file,
+    "review_ingest_quarantine": review_ingest_quarantine,
+    "request_validation": request_validation,
+    "als_train_all": als_train_all,
+    "als_train_restaurants": als_train_restaurants,
+    "recommend_for_requests": recommend_for_requests,
+    "recommend_all_reviewers": recommend_all_reviewers,
+}
+
+GROUPS: dict[str, tuple[str, ...]] = {
+    "dictionaries": ("business_id_dictionary", "user_id_dictionary"),
+    "facts": ("city_businesses", "city_review_fact", "city_wide_fact", "ratings_all", "ratings_restaurants"),
+    "graphs": ("top_reviewer_graph", "engaged_business_graph"),
+    "models": ("als_train_all", "als_train_restaurants"),
+    "serving": ("serving_tables", "user_terms_tfidf"),
 }
+GROUPS["full_refresh"] = (
+    GROUPS["dictionaries"] + GROUPS["facts"] + GROUPS["graphs"] + GROUPS["models"] + GROUPS["serving"]
+    + ("category_count_text_file", "review_ingest_quarantine", "request_validation", "recommend_for_requests", "recommend_all_reviewers")
+)
+
+
+def run(job: Job, name: str) -> dict[str, dict]:
+    """Run one job or a group of jobs in order; returns each job's report."""
+    names = GROUPS.get(name, (name,))
+    return {n: JOBS[n](job) for n in names}
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description="Run one preparation stage.")
-    parser.add_argument("job", choices=sorted(JOBS) + ["models"])
+    parser = argparse.ArgumentParser(description="Run one preparation job or a group of jobs.")
+    parser.add_argument("job", choices=sorted(JOBS) + sorted(GROUPS))
     parser.add_argument("--input", required=True, help="folder of raw tables")
-    parser.add_argument("--output", required=True, help="folder the stages write into")
+    parser.add_argument("--output", required=True, help="folder the jobs write into")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"], help="format of the raw tables")
-    parser.add_argument("--overwrite-models", action="store_true")
+    parser.add_argument("--city", default=DEFAULT_CITY)
+    parser.add_argument("--overwrite", action="store_true", help="replace saved models")
     args = parser.parse_args(argv)
     from reviewlens.session import build_session
 
     spark = build_session(f"reviewlens-{args.job}")
-    if args.job == "models":
-        result = train_models(spark, args.output, overwrite=args.overwrite_models)
-    elif args.job == "full_refresh":
-        result = full_refresh(spark, args.input, args.output, args.format, args.overwrite_models)
-    else:
-        result = JOBS[args.job](spark, args.input, args.output, args.format)
-    print(json.dumps(result, default=str))
+    job = Job(spark, args.input, args.output, args.format, args.city, args.overwrite)
+    print(json.dumps(run(job, args.job), default=str))
     return 0
 
 

@@ -122,3 +122,38 @@ RAW_TABLES = {
     "dashboard_filters": DASHBOARD_FILTERS,
     "stop_words": STOP_WORDS,
 }
+
+# The city review fact as stages write and read it.
+REVIEW_FACT = _struct(
+    ("business_id", LongType()),
+    ("business_sid", StringType()),
+    ("business_name", StringType()),
+    ("business_latitude", DoubleType()),
+    ("business_longitude", DoubleType()),
+    ("business_category", StringType()),
+    ("business_is_open", IntegerType()),
+    ("user_rate_stars", IntegerType()),
+    ("review_date", DateType()),
+    ("user_id", LongType()),
+    ("user_sid", StringType()),
+    ("user_name", StringType()),
+)
+
+# The string-keyed city review table with address and primary category.
+WIDE_FACT = _struct(
+    ("business_id", StringType()),
+    ("business_name", StringType()),
+    ("business_neighborhood", StringType()),
+    ("business_address", StringType()),
+    ("business_city", StringType()),
+    ("business_state", StringType()),
+    ("business_postal_code", StringType()),
+    ("business_latitude", DoubleType()),
+    ("business_longitude", DoubleType()),
+    ("business_category", StringType()),
+    ("user_rate_stars", IntegerType()),
+    ("user_id", StringType()),
+)
+
+# City businesses with their dense id, as the server reads them.
+CITY_BUSINESSES = StructType([StructField("id", LongType(), True)] + list(BUSINESS.fields))

@@ -40,7 +40,7 @@ def test_als_beats_the_mean_on_planted_ratings(spark):
 
 
 def test_model_roundtrip_and_overwrite_guard(spark, scratch_dir):
-    model = als.fit(_planted(spark), rank=5, reg_param=0.1, max_iter=5)
+    model = als.fit_model(_planted(spark), rank=5, reg_param=0.1, max_iter=5)
     path = os.path.join(scratch_dir, f"model-{random.randrange(1 << 30)}")
     als.save_model(model, path)
     with pytest.raises(Exception):
