@@ -28,7 +28,7 @@ def review_fact_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     reviews = jobs.read_stream(spark, stream_path(base_dir, "review"), schemas.REVIEW)
     query = jobs.review_fact_stream(
         reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
-        src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/checkpoint", src.city,
+        src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/checkpoint", src.city, available_now=True,
     )
     jobs.run_to_end(query)
     return spark.read.parquet(f"{work}/fact")
@@ -46,9 +46,9 @@ def business_rating_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     src = inputs(spark, base_dir)
     work = scratch_path(spark, "business-rating-stream")
     reviews = jobs.read_stream(spark, stream_path(base_dir, "review"), schemas.REVIEW)
-    query = jobs.business_rating_stream(reviews, src.table("business"), src.rows("business"), f"{work}/table", f"{work}/checkpoint", src.city)
+    query = jobs.business_rating_stream(reviews, src.table("business"), src.rows("business"), f"{work}/table", f"{work}/checkpoint", src.city, available_now=True)
     jobs.run_to_end(query)
-    return jobs.read_snapshot(spark, f"{work}/table")
+    return jobs.read_snapshot(spark, f"{work}/table", "business_id string, reviews bigint, avg_stars double")
 
 
 USER_CATEGORY_HISTOGRAM_STREAM_SQL = CATEGORY_HISTOGRAM_SQL
@@ -61,10 +61,10 @@ def user_category_histogram_stream(spark: SparkSession, base_dir: str) -> DataFr
     reviews = jobs.read_stream(spark, stream_path(base_dir, "review"), schemas.REVIEW)
     query = jobs.user_category_histogram_stream(
         reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
-        src.rows("business"), src.rows("users"), f"{work}/table", f"{work}/checkpoint", src.city,
+        src.rows("business"), src.rows("users"), f"{work}/table", f"{work}/checkpoint", src.city, available_now=True,
     )
     jobs.run_to_end(query)
-    return jobs.read_snapshot(spark, f"{work}/table")
+    return jobs.read_snapshot(spark, f"{work}/table", "user_sid string, business_category string, reviews bigint")
 
 
 REQUEST_VALIDATION_STREAM_SQL = REQUEST_VALIDATION_SQL
@@ -76,7 +76,7 @@ def request_validation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_path(spark, "request-validation-stream")
     requests = jobs.read_stream(spark, stream_path(base_dir, "rec_requests"), schemas.REC_REQUESTS)
     query = jobs.request_validation_stream(
-        requests, src.table("users"), src.rows("users"), f"{work}/serving", f"{work}/quarantine", f"{work}/checkpoint"
+        requests, src.table("users"), src.rows("users"), f"{work}/serving", f"{work}/quarantine", f"{work}/checkpoint", available_now=True
     )
     jobs.run_to_end(query)
     columns = ["request_id", "status", "model", "requested_at"]
@@ -96,6 +96,6 @@ def daily_request_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame
     """Distinct requests per UTC day and model, counted from the request stream."""
     work = scratch_path(spark, "daily-request-counts-stream")
     requests = jobs.read_stream(spark, stream_path(base_dir, "rec_requests"), schemas.REC_REQUESTS)
-    query = jobs.daily_request_counts_stream(requests, f"{work}/table", f"{work}/checkpoint")
+    query = jobs.daily_request_counts_stream(requests, f"{work}/table", f"{work}/checkpoint", available_now=True)
     jobs.run_to_end(query)
-    return jobs.read_snapshot(spark, f"{work}/table")
+    return jobs.read_snapshot(spark, f"{work}/table", "day date, model string, requests bigint")

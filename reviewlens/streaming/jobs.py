@@ -24,6 +24,7 @@ from reviewlens.functions.categories import DEFAULT_CITY, in_city, segment_model
 from reviewlens.operators import facts
 from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
+from reviewlens.session import path_exists
 
 # How late a retried or delayed request may arrive and still be recognised.
 REQUEST_LATENESS = "7 days"
@@ -36,11 +37,17 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_tr
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Process everything currently available, then stop."""
+    """Wait for a query started with ``available_now`` to work through its input and stop."""
     try:
-        query.processAllAvailable()
+        query.awaitTermination()
     finally:
-        query.stop()
+        if query.isActive:
+            query.stop()
+
+
+def _trigger(writer, available_now: bool):
+    """A continuous micro-batch stream, or with ``available_now`` one pass over what has arrived."""
+    return writer.trigger(availableNow=True) if available_now else writer
 
 
 # ---------------------------------------------------------------------------
@@ -53,8 +60,14 @@ def _snapshot_writer(table_dir: str):
     return write
 
 
-def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete snapshot of a keyed result table."""
+def read_snapshot(spark: SparkSession, table_dir: str, empty_schema: str | None = None) -> DataFrame:
+    """The newest complete snapshot of a keyed result table.
+
+    A stream that has not finished a micro-batch yet has no snapshot; then an
+    empty table of ``empty_schema`` is returned when one is given.
+    """
+    if empty_schema is not None and not path_exists(spark, table_dir):
+        return spark.createDataFrame([], empty_schema)
     versions = spark.read.parquet(table_dir)
     newest = versions.agg(F.max("version")).scalar()
     return versions.where(F.col("version") == newest).drop("version")
@@ -95,14 +108,22 @@ def review_fact_stream(
     sink_dir: str,
     checkpoint: str,
     city: str = DEFAULT_CITY,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Append the city review fact of each micro-batch; static dimensions join every batch."""
     fact = facts.review_fact(business, reviews, users, business_ids, user_ids, business_rows, user_rows, city)
-    return fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(sink_dir)
+    writer = fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now).start(sink_dir)
 
 
 def business_rating_stream(
-    reviews: DataFrame, business: DataFrame, business_rows: int, table_dir: str, checkpoint: str, city: str = DEFAULT_CITY
+    reviews: DataFrame,
+    business: DataFrame,
+    business_rows: int,
+    table_dir: str,
+    checkpoint: str,
+    city: str = DEFAULT_CITY,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Review count and average valid stars per city business, re-sent reviews counted once.
 
@@ -119,12 +140,8 @@ def business_rating_stream(
         F.count("*").alias("reviews"),
         F.avg(F.when(F.col("stars").between(1, 5), F.col("stars").cast("double"))).alias("avg_stars"),
     )
-    return (
-        ratings.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(table_dir))
-        .start()
-    )
+    writer = ratings.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_snapshot_writer(table_dir)).start()
 
 
 def user_category_histogram_stream(
@@ -138,16 +155,13 @@ def user_category_histogram_stream(
     table_dir: str,
     checkpoint: str,
     city: str = DEFAULT_CITY,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Reviews per city reviewer and primary category, kept current per micro-batch."""
     fact = facts.review_fact(business, reviews, users, business_ids, user_ids, business_rows, user_rows, city)
     counts = fact.groupBy("user_sid", "business_category").agg(F.count("*").alias("reviews"))
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(table_dir))
-        .start()
-    )
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_snapshot_writer(table_dir)).start()
 
 
 # ---------------------------------------------------------------------------
@@ -162,7 +176,13 @@ def distinct_request_stream(requests: DataFrame, lateness: str = REQUEST_LATENES
 
 
 def request_validation_stream(
-    requests: DataFrame, users: DataFrame, user_rows: int, serving_dir: str, quarantine_dir: str, checkpoint: str
+    requests: DataFrame,
+    users: DataFrame,
+    user_rows: int,
+    serving_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Validate requests as they arrive: ok ones go to serving, the rest to quarantine with a status."""
     known = users.select("user_id", F.lit(True).alias("_known"))
@@ -180,12 +200,8 @@ def request_validation_stream(
         "serving": (serving_dir, F.col("status") == "ok"),
         "quarantine": (quarantine_dir, F.col("status") != "ok"),
     }
-    return (
-        checked.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_per_batch_writer(routes))
-        .start()
-    )
+    writer = checked.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_per_batch_writer(routes)).start()
 
 
 def utc_day(ts: str) -> F.Column:
@@ -193,15 +209,13 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_DAY_MICROS)).cast("int"))
 
 
-def daily_request_counts_stream(requests: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
+def daily_request_counts_stream(
+    requests: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
     """Distinct requests per UTC day and model, late requests included."""
     distinct = distinct_request_stream(requests)
     counts = distinct.groupBy(utc_day("requested_at").alias("day"), segment_model("segment").alias("model")).agg(
         F.count("*").alias("requests")
     )
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(table_dir))
-        .start()
-    )
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_snapshot_writer(table_dir)).start()

@@ -42,7 +42,7 @@ def test_category_histogram_stream_survives_restart(spark, sf_dir):
         reviews = jobs.read_stream(spark, landing + "/*", schemas.REVIEW)
         query = jobs.user_category_histogram_stream(
             reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
-            src.rows("business"), src.rows("users"), f"{work}/table", f"{work}/checkpoint",
+            src.rows("business"), src.rows("users"), f"{work}/table", f"{work}/checkpoint", available_now=True,
         )
         jobs.run_to_end(query)
 
@@ -61,7 +61,7 @@ def test_request_validation_stream_drops_late_retries(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stream-work-")
     src = inputs(spark, sf_dir)
     requests = jobs.read_stream(spark, source + "/*", schemas.REC_REQUESTS)
-    query = jobs.request_validation_stream(requests, src.table("users"), src.rows("users"), f"{work}/ok", f"{work}/bad", f"{work}/ck")
+    query = jobs.request_validation_stream(requests, src.table("users"), src.rows("users"), f"{work}/ok", f"{work}/bad", f"{work}/ck", available_now=True)
     jobs.run_to_end(query)
     cols = ["request_id", "status", "model", "requested_at"]
     got = spark.read.parquet(f"{work}/ok").select(*cols).unionByName(spark.read.parquet(f"{work}/bad").select(*cols))
@@ -75,7 +75,7 @@ def test_review_fact_stream_over_many_files(spark, sf_dir):
     reviews = jobs.read_stream(spark, source + "/*", schemas.REVIEW)
     query = jobs.review_fact_stream(
         reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
-        src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/ck",
+        src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/ck", available_now=True,
     )
     jobs.run_to_end(query)
     assert_same(spark.read.parquet(f"{work}/fact"), duck(sf_dir), streams.REVIEW_FACT_STREAM_SQL)
