@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import GRAPH_TAGS
@@ -146,8 +146,6 @@ def latest_reviews_preview(spark: SparkSession, base_dir: str, n: int = 20) -> D
     The limit is the point of this query; Spark runs it as a per-task top-n
     and one merge of n rows per task.
     """
-    from pyspark.sql import Window
-
     review = inputs(spark, base_dir).table("review")
     order = [F.desc_nulls_last("date"), F.asc("review_id")]
     latest = review.select("review_id", "business_id", "stars", "date").orderBy(*order).limit(n)
