@@ -72,3 +72,19 @@ def test_serving_table_lookup_pushes_filter(spark):
     found = io.read_serving(spark, path, "user_id", "u42")
     assert [r["id"] for r in found.collect()] == [42]
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,u42)]" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sql_over_named_views_with_parameters(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 5)], "k string, v int")
+    got = io.sql_over_views(spark, {"small_table": df}, "SELECT k FROM small_table WHERE v > :low", {"low": 2})
+    assert [r["k"] for r in got.collect()] == ["b"]
+
+
+def test_text_report_is_one_sorted_file(spark):
+    folder = tempfile.mkdtemp(prefix="report-") + "/r"
+    lines = spark.createDataFrame([(2, "b,1"), (1, "a,3"), (3, "c,1")], "position int, line string").repartition(3)
+    io.sink_text(lines, folder, "position")
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(folder, parts[0])) as fh:
+        assert fh.read().splitlines() == ["a,3", "b,1", "c,1"]
