@@ -24,7 +24,7 @@ from reviewlens.functions.categories import DEFAULT_CITY, in_city, segment_model
 from reviewlens.operators import facts
 from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
-from reviewlens.session import path_exists
+from reviewlens.session import child_names, path_exists
 
 # How late a retried or delayed request may arrive and still be recognised.
 REQUEST_LATENESS = "7 days"
@@ -64,13 +64,22 @@ def read_snapshot(spark: SparkSession, table_dir: str, empty_schema: str | None
     """The newest complete snapshot of a keyed result table.
 
     A stream that has not finished a micro-batch yet has no snapshot; then an
-    empty table of ``empty_schema`` is returned when one is given.
+    empty table of ``empty_schema`` is returned when one is given. A version
+    counts once its success marker is written, so a snapshot cut short by a
+    crash is never read.
     """
-    if empty_schema is not None and not path_exists(spark, table_dir):
+    # The newest committed version is found from the folder names alone, so
+    # reading it never scans older snapshots.
+    committed = [
+        int(name.split("=", 1)[1])
+        for name in child_names(spark, table_dir)
+        if name.startswith("version=") and path_exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS")
+    ]
+    if not committed:
+        if empty_schema is None:
+            raise FileNotFoundError(f"no committed snapshot under {table_dir}")
         return spark.createDataFrame([], empty_schema)
-    versions = spark.read.parquet(table_dir)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={max(committed)}")
 
 
 def _per_batch_writer(routes: dict[str, tuple[str, object]]):
