@@ -123,7 +123,13 @@ def candidate_pairs(fact: DataFrame, user_ids: DataFrame, user_key: DataFrame, m
 
 
 def _block_top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Score one target block against one item block and keep each target's top k unseen items."""
+    """Score one target block against one item block and keep each target's top k unseen items.
+
+    The whole block's scores are one targets-by-items matrix, accumulated
+    dimension by dimension so every entry rounds like a plain dot product.
+    Each target then keeps its k best by a partial selection followed by an
+    exact sort on (score descending, item id ascending) of the few survivors.
+    """
     for batch in batches:
         out = []
         for row in batch.itertuples(index=False):
@@ -131,32 +137,40 @@ def _block_top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if item_ids.size == 0 or len(row.target_ids) == 0:
                 continue
             items = np.stack([np.asarray(v, dtype=np.float64) for v in row.item_features])
-            order_index = {int(i): j for j, i in enumerate(item_ids)}
-            for target_id, k, feats, seen in zip(row.target_ids, row.ks, row.target_features, row.seen):
-                user = np.asarray(feats, dtype=np.float64)
-                # Summed dimension by dimension so the rounding matches a plain dot product.
-                scores = np.zeros(item_ids.size, dtype=np.float64)
-                for d in range(user.size):
-                    scores = scores + user[d] * items[:, d]
+            users = np.stack([np.asarray(v, dtype=np.float64) for v in row.target_features])
+            scores = np.zeros((users.shape[0], item_ids.size), dtype=np.float64)
+            for d in range(users.shape[1]):
+                scores += users[:, d : d + 1] * items[np.newaxis, :, d]
+            position = {int(i): j for j, i in enumerate(item_ids)}
+            for t, (target_id, k, seen) in enumerate(zip(row.target_ids, row.ks, row.seen)):
                 mask = np.ones(item_ids.size, dtype=bool)
                 if seen is not None:
                     for s in seen:
-                        j = order_index.get(int(s))
+                        j = position.get(int(s))
                         if j is not None:
                             mask[j] = False
                 idx = np.nonzero(mask)[0]
-                if idx.size == 0:
-                    continue
                 keep = min(int(k), idx.size)
-                # Highest score first, then the smaller item id.
-                ordered = idx[np.lexsort((item_ids[idx], -scores[idx]))][:keep]
-                out.append(
-                    pd.DataFrame({"target_id": target_id, "item_id": item_ids[ordered], "score": scores[ordered]})
-                )
+                if keep == 0:
+                    continue
+                values = scores[t, idx]
+                if keep < idx.size:
+                    # Everything tied with the k-th best survives, so ties break exactly below.
+                    kth = np.partition(values, idx.size - keep)[idx.size - keep]
+                    survivors = values >= kth
+                    idx, values = idx[survivors], values[survivors]
+                ordered = np.lexsort((item_ids[idx], -values))[:keep]
+                out.append(pd.DataFrame({"target_id": target_id, "item_id": item_ids[idx[ordered]], "score": values[ordered]}))
         if out:
             yield pd.concat(out, ignore_index=True)
         else:
-            yield pd.DataFrame({"target_id": pd.Series([], dtype=object), "item_id": pd.Series([], dtype=np.int64), "score": pd.Series([], dtype=np.float64)})
+            yield pd.DataFrame(
+                {
+                    "target_id": pd.Series([], dtype=object),
+                    "item_id": pd.Series([], dtype=np.int64),
+                    "score": pd.Series([], dtype=np.float64),
+                }
+            )
 
 
 def top_unseen_items(
