@@ -133,18 +133,25 @@ def business_rating_stream(
     checkpoint: str,
     city: str = DEFAULT_CITY,
     available_now: bool = False,
+    resend_window: str = "30 days",
 ) -> StreamingQuery:
     """Review count and average valid stars per city business, re-sent reviews counted once.
 
-    The de-duplication state holds every review id seen: reviews carry no
-    event time that bounds how late a copy may come.
+    Reviews carry no event time that bounds how late a copy may come, so
+    copies are recognised by arrival time instead: a review id is remembered
+    for ``resend_window`` after it first arrived, which keeps the
+    de-duplication state bounded by the reviews of that window.
     """
     local = business.where(in_city("city", city)).select("business_id")
     city_reviews = join_dimension(
         reviews.select("review_id", "business_id", "stars"), local, "business_id", business_rows, how="left_semi",
         salt_by=F.xxhash64("review_id"),
     )
-    distinct = city_reviews.dropDuplicates(["review_id"])
+    distinct = (
+        city_reviews.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", resend_window)
+        .dropDuplicatesWithinWatermark(["review_id"])
+    )
     ratings = distinct.groupBy("business_id").agg(
         F.count("*").alias("reviews"),
         F.avg(F.when(F.col("stars").between(1, 5), F.col("stars").cast("double"))).alias("avg_stars"),

@@ -79,3 +79,18 @@ def test_review_fact_stream_over_many_files(spark, sf_dir):
     )
     jobs.run_to_end(query)
     assert_same(spark.read.parquet(f"{work}/fact"), duck(sf_dir), streams.REVIEW_FACT_STREAM_SQL)
+
+
+def test_business_ratings_count_resent_reviews_once(spark, sf_dir):
+    source = _split_into_files(spark, sf_dir, "review", 3, "date")
+    # A later file re-sends copies of reviews that already arrived.
+    first = spark.read.parquet(os.path.join(source, "part00"))
+    first.limit(50).write.mode("overwrite").parquet(os.path.join(source, "part99"))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    src = inputs(spark, sf_dir)
+    reviews = jobs.read_stream(spark, source + "/*", schemas.REVIEW)
+    query = jobs.business_rating_stream(
+        reviews, src.table("business"), src.rows("business"), f"{work}/table", f"{work}/ck", available_now=True
+    )
+    jobs.run_to_end(query)
+    assert_same(jobs.read_snapshot(spark, f"{work}/table"), duck(sf_dir), streams.BUSINESS_RATING_STREAM_SQL)
