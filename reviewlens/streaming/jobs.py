@@ -26,8 +26,8 @@ from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
 from reviewlens.session import child_names, path_exists
 
-# How late a retried or delayed request may arrive and still be recognised.
-REQUEST_LATENESS = "7 days"
+# How long after a request first arrives a retry of it is still recognised.
+RETRY_WINDOW = "30 days"
 _DAY_MICROS = 86_400_000_000
 
 
@@ -183,12 +183,19 @@ def user_category_histogram_stream(
 # ---------------------------------------------------------------------------
 # Request jobs
 
-def distinct_request_stream(requests: DataFrame, lateness: str = REQUEST_LATENESS) -> DataFrame:
-    """Requests with retries removed; state for a request expires once it is ``lateness`` old.
+def distinct_request_stream(requests: DataFrame, retry_window: str = RETRY_WINDOW) -> DataFrame:
+    """Requests with retries removed, late requests kept.
 
-    A retry is an identical row, so it carries the original ``requested_at``.
+    A request id is remembered for ``retry_window`` after it first arrives
+    (arrival time, not ``requested_at``), so retries within that window add no
+    row, no request is dropped for being late, and the state stays bounded.
     """
-    return requests.withWatermark("requested_at", lateness).dropDuplicates(["request_id", "requested_at"])
+    return (
+        requests.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", retry_window)
+        .dropDuplicatesWithinWatermark(["request_id"])
+        .drop("_arrived")
+    )
 
 
 def request_validation_stream(

@@ -94,3 +94,17 @@ def test_business_ratings_count_resent_reviews_once(spark, sf_dir):
     )
     jobs.run_to_end(query)
     assert_same(jobs.read_snapshot(spark, f"{work}/table"), duck(sf_dir), streams.BUSINESS_RATING_STREAM_SQL)
+
+
+def test_daily_counts_keep_late_requests_and_drop_retries(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="stream-requests-")
+    table = spark.read.parquet(f"{sf_dir}/rec_requests.parquet")
+    # Files in no time order at all, then a file of retries of rows already seen.
+    for i, part in enumerate(table.randomSplit([1.0, 1.0, 1.0], seed=9)):
+        part.write.mode("overwrite").parquet(os.path.join(folder, f"part{i:02d}"))
+    table.limit(10).write.mode("overwrite").parquet(os.path.join(folder, "part99"))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    requests = jobs.read_stream(spark, folder + "/*", schemas.REC_REQUESTS)
+    query = jobs.daily_request_counts_stream(requests, f"{work}/table", f"{work}/ck", available_now=True)
+    jobs.run_to_end(query)
+    assert_same(jobs.read_snapshot(spark, f"{work}/table"), duck(sf_dir), streams.DAILY_REQUEST_COUNTS_STREAM_SQL)
