@@ -6,12 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and splits
-# skewed partitions at run time, and timestamps are read in UTC.
+# Settings the jobs rely on: adaptive execution re-plans joins, coalesces small
+# shuffle partitions and splits skewed ones at run time; streaming state lives
+# in RocksDB so it can exceed executor memory; timestamps are read in UTC.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
