@@ -91,7 +91,7 @@ def review_fact(
     """One row per review of a city business by a known reviewer, with dense ids.
 
     ``business_rows`` and ``user_rows`` bound the two dimensions and decide
-    between broadcast and salted shuffle joins. Reviews whose business is not in
+    between broadcast joins and shuffle joins that split hot keys. Reviews whose business is not in
     the city or whose reviewer is unknown vanish, null keys included.
     ``extra_review_columns`` carries further review columns (such as
     ``review_id`` or ``text``) through for callers that need them.
