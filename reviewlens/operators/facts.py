@@ -91,8 +91,9 @@ def review_fact(
     """One row per review of a city business by a known reviewer, with dense ids.
 
     ``business_rows`` and ``user_rows`` bound the two dimensions and decide
-    between broadcast joins and shuffle joins that split hot keys. Reviews whose business is not in
-    the city or whose reviewer is unknown vanish, null keys included.
+    between broadcast joins and shuffle joins that split hot keys. Reviews
+    whose business is not in the city or whose reviewer is unknown vanish,
+    null keys included.
     ``extra_review_columns`` carries further review columns (such as
     ``review_id`` or ``text``) through for callers that need them.
     """
@@ -103,7 +104,11 @@ def review_fact(
         F.col("date").alias("review_date"),
         *extra_review_columns,
     ).where(F.col("business_sid").isNotNull() & F.col("user_sid").isNotNull())
-    salt = F.xxhash64(*[F.col(c) for c in reviews.columns])
+    # Slices of a hot key come from the small columns; hashing review text would cost more than it spreads.
+    salt_columns = ["business_sid", "user_sid", "user_rate_stars", "review_date"] + (
+        ["review_id"] if "review_id" in extra_review_columns else []
+    )
+    salt = F.xxhash64(*[F.col(c) for c in salt_columns])
     with_business = join_dimension(reviews, _city_dimension(business, business_ids, city), "business_sid", business_rows, salt_by=salt)
     with_user = join_dimension(with_business, _user_dimension(users, user_ids), "user_sid", user_rows, salt_by=salt)
     return with_user.select(*FACT_COLUMNS, *extra_review_columns)
