@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import os
 import random
 
-from pyspark.sql import functions as F
 
 from reviewlens.operators.components import connected_components
 from reviewlens.plans import quality, text
