@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-
 from reviewlens.operators.components import connected_components
 from reviewlens.plans import quality, text
 from oracle import duck
