@@ -39,3 +39,14 @@ def test_queries_on_the_shuffle_path(spark, shuffle_joins, sf_dir):
     assert_same(facts.city_review_fact(spark, path), con, facts.CITY_REVIEW_FACT_SQL)
     assert_same(dashboard.facet_counts(spark, path), con, dashboard.FACET_COUNTS_SQL)
     assert_same(text.tf_idf_weights(spark, path), con, text.TF_IDF_WEIGHTS_SQL)
+
+
+def test_many_hot_keys_fall_back_to_even_split(spark, shuffle_joins, monkeypatch):
+    from reviewlens.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    fact = spark.range(0, 600).select(F.col("id"), F.concat(F.lit("k"), (F.col("id") % 3).cast("string")).alias("key"))
+    dim = spark.createDataFrame([("k0", 1), ("k1", 2), ("k1", 3)], "key string, v int")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = join_dimension(fact, dim, "key", None, how)
+        assert sorted(split.collect()) == sorted(fact.join(dim, "key", how).collect())
