@@ -31,6 +31,7 @@ TARGET_BLOCK = 2048
 SCORED = StructType(
     [
         StructField("target_id", StringType(), False),
+        StructField("k", LongType(), False),
         StructField("item_id", LongType(), False),
         StructField("score", DoubleType(), False),
     ]
@@ -160,13 +161,18 @@ def _block_top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     survivors = values >= kth
                     idx, values = idx[survivors], values[survivors]
                 ordered = np.lexsort((item_ids[idx], -values))[:keep]
-                out.append(pd.DataFrame({"target_id": target_id, "item_id": item_ids[idx[ordered]], "score": values[ordered]}))
+                out.append(
+                    pd.DataFrame(
+                        {"target_id": target_id, "k": int(k), "item_id": item_ids[idx[ordered]], "score": values[ordered]}
+                    )
+                )
         if out:
             yield pd.concat(out, ignore_index=True)
         else:
             yield pd.DataFrame(
                 {
                     "target_id": pd.Series([], dtype=object),
+                    "k": pd.Series([], dtype=np.int64),
                     "item_id": pd.Series([], dtype=np.int64),
                     "score": pd.Series([], dtype=np.float64),
                 }
@@ -183,47 +189,80 @@ def top_unseen_items(
     target_bound: int,
     item_block: int = ITEM_BLOCK,
     target_block: int = TARGET_BLOCK,
+) -> DataFrame:
+    """Top-k unseen candidates per target with one factor model; see :func:`top_unseen_by_model`."""
+    return top_unseen_by_model(
+        targets.withColumn("model", F.lit("")),
+        {"": (user_factors, item_factors)},
+        candidates,
+        seen,
+        item_bound,
+        target_bound,
+        item_block,
+        target_block,
+    )
+
+
+def top_unseen_by_model(
+    targets: DataFrame,
+    models: dict[str, tuple[DataFrame, DataFrame]],
+    candidates: DataFrame,
+    seen: DataFrame,
+    item_bound: int,
+    target_bound: int,
+    item_block: int = ITEM_BLOCK,
+    target_block: int = TARGET_BLOCK,
 ) -> DataFrame:
     """Top-k unseen candidates per target, by factor score, ties by smaller item id.
 
-    ``targets`` has ``target_id`` (string), ``user_id`` and ``k``; targets
-    whose user has no factors get nothing. ``candidates`` has ``item_id``;
-    only candidates with item factors are scored. ``seen`` holds
-    ``(user_id, item_id)`` pairs to leave out. ``item_bound`` and
-    ``target_bound`` are proven upper bounds on the candidates and targets
-    (such as the row counts of the tables they come from); they size the
-    blocks without a counting pass, and the item blocks are broadcast only
-    when ``item_bound`` allows. Returns ``(target_id, rank, item_id, score)``
-    with ranks 1..min(k, candidates).
+    ``targets`` has ``target_id`` (string), ``user_id``, ``k`` and ``model``,
+    a key of ``models`` (``model -> (user_factors, item_factors)``); all
+    models are scored in one pass with the model as part of every block key.
+    Targets whose user has no factors in their model get nothing.
+    ``candidates`` has ``item_id``; only candidates with item factors are
+    scored. ``seen`` holds ``(user_id, item_id)`` pairs to leave out.
+    ``item_bound`` and ``target_bound`` are proven upper bounds on the
+    candidates and targets (such as the row counts of the tables they come
+    from); they size the blocks without a counting pass, and the item blocks
+    are broadcast only when the bound allows. Returns
+    ``(target_id, rank, item_id, score)`` with ranks 1..min(k, candidates).
     """
     spark = targets.sparkSession
-    items = as_double_factors(item_factors).select(F.col("id").alias("item_id"), "features").join(
-        candidates.select("item_id").distinct(), "item_id", "left_semi"
-    )
-    users = as_double_factors(user_factors).select(F.col("id").alias("user_id"), F.col("features").alias("target_features"))
-    wanted = targets.where(F.col("k") >= 1).join(users, "user_id")
+    users = None
+    items = None
+    for name, (user_factors, item_factors) in models.items():
+        u = as_double_factors(user_factors).select(
+            F.lit(name).alias("model"), F.col("id").alias("user_id"), F.col("features").alias("target_features")
+        )
+        i = as_double_factors(item_factors).select(F.lit(name).alias("model"), F.col("id").alias("item_id"), "features")
+        users = u if users is None else users.unionByName(u)
+        items = i if items is None else items.unionByName(i)
+    items = items.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
+    wanted = targets.where(F.col("k") >= 1).select("target_id", "user_id", "k", "model").join(users, ["model", "user_id"])
 
     n_item_blocks = max(1, math.ceil(item_bound / item_block))
     n_target_blocks = max(1, math.ceil(target_bound / target_block))
+    item_block_id = F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)).cast("int")
 
     item_blocks = (
-        items.withColumn("ib", F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)).cast("int"))
-        .groupBy("ib")
+        items.withColumn("ib", item_block_id)
+        .groupBy("model", "ib")
         .agg(F.array_sort(F.collect_list(F.struct("item_id", "features"))).alias("_items"))
-        .select("ib", F.col("_items.item_id").alias("item_ids"), F.col("_items.features").alias("item_features"))
+        .select("model", "ib", F.col("_items.item_id").alias("item_ids"), F.col("_items.features").alias("item_features"))
     )
     seen_blocks = (
-        seen.join(items.select("item_id", F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)).cast("int").alias("ib")), "item_id")
-        .groupBy("user_id", "ib")
+        seen.join(items.select("model", "item_id", item_block_id.alias("ib")), "item_id")
+        .groupBy("model", "user_id", "ib")
         .agg(F.collect_list("item_id").alias("seen"))
     )
     per_block = (
         wanted.withColumn("tb", F.pmod(F.xxhash64("target_id"), F.lit(n_target_blocks)).cast("int"))
         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))))
-        .join(seen_blocks, ["user_id", "ib"], "left")
-        .groupBy("tb", "ib")
+        .join(seen_blocks, ["model", "user_id", "ib"], "left")
+        .groupBy("model", "tb", "ib")
         .agg(F.collect_list(F.struct("target_id", "k", "target_features", "seen")).alias("_t"))
         .select(
+            "model",
             "ib",
             F.col("_t.target_id").alias("target_ids"),
             F.col("_t.k").alias("ks"),
@@ -231,15 +270,14 @@ def top_unseen_items(
             F.col("_t.seen").alias("seen"),
         )
     )
-    # Item blocks are bounded by the candidate pool; ship them whole when they fit.
-    # A block row carries a few thousand factor vectors, so the bound is kept
-    # well below the one for plain dimension rows.
-    small = item_bound <= broadcast_max_rows(spark) // 16
-    blocks = per_block.join(F.broadcast(item_blocks) if small else item_blocks, "ib")
+    # Item blocks are bounded by the candidate pool of each model; ship them
+    # whole when they fit. A block row carries a few thousand factor vectors,
+    # so the bound is kept well below the one for plain dimension rows.
+    small = item_bound * len(models) <= broadcast_max_rows(spark) // 16
+    blocks = per_block.join(F.broadcast(item_blocks) if small else item_blocks, ["model", "ib"])
     scored = blocks.mapInPandas(_block_top_k, SCORED)
     order = Window.partitionBy("target_id").orderBy(F.desc("score"), F.asc("item_id"))
-    ranked = scored.join(wanted.select("target_id", "k"), "target_id")
-    ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
     return ranked.select("target_id", "rank", "item_id", "score")
 
 
@@ -297,14 +335,7 @@ def answer_requests(
     targets = resolved.where(F.col("n") >= 1).select(
         F.col("request_id").alias("target_id"), F.col("_uid").alias("user_id"), F.col("n").alias("k"), segment_model("segment").alias("model")
     )
-    pool = candidate_pool(fact)
-    seen = seen_items(fact)
-    answers = None
-    for model, (user_factors, item_factors) in models.items():
-        part = top_unseen_items(
-            targets.where(F.col("model") == model), user_factors, item_factors, pool, seen, item_bound, request_bound
-        )
-        answers = part if answers is None else answers.unionByName(part)
+    answers = top_unseen_by_model(targets, models, candidate_pool(fact), seen_items(fact), item_bound, request_bound)
     enriched = answers.join(details, "item_id")
     return enriched.select(
         F.col("target_id").alias("request_id"),
