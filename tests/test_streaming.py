@@ -108,3 +108,49 @@ def test_daily_counts_keep_late_requests_and_drop_retries(spark, sf_dir):
     query = jobs.daily_request_counts_stream(requests, f"{work}/table", f"{work}/ck", available_now=True)
     jobs.run_to_end(query)
     assert_same(jobs.read_snapshot(spark, f"{work}/table"), duck(sf_dir), streams.DAILY_REQUEST_COUNTS_STREAM_SQL)
+
+
+def _run_in_two_parts(spark, source, make_query):
+    """Run a stream over the first files, stop, add the rest, and restart from the same checkpoint."""
+    landing = tempfile.mkdtemp(prefix="stream-landing-")
+    files = _files(source)
+    half = max(1, len(files) // 2)
+    for f in files[:half]:
+        shutil.copytree(f, os.path.join(landing, os.path.basename(f)))
+    jobs.run_to_end(make_query(landing + "/*"))
+    for f in files[half:]:
+        shutil.copytree(f, os.path.join(landing, os.path.basename(f)))
+    jobs.run_to_end(make_query(landing + "/*"))
+
+
+def test_review_fact_stream_restart_neither_loses_nor_repeats(spark, sf_dir):
+    src = inputs(spark, sf_dir)
+    source = _split_into_files(spark, sf_dir, "review", 4, "date")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+
+    def make_query(path):
+        reviews = jobs.read_stream(spark, path, schemas.REVIEW)
+        return jobs.review_fact_stream(
+            reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
+            src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/ck", available_now=True,
+        )
+
+    _run_in_two_parts(spark, source, make_query)
+    assert_same(spark.read.parquet(f"{work}/fact"), duck(sf_dir), streams.REVIEW_FACT_STREAM_SQL)
+
+
+def test_request_validation_stream_restart_neither_loses_nor_repeats(spark, sf_dir):
+    src = inputs(spark, sf_dir)
+    source = _split_into_files(spark, sf_dir, "rec_requests", 4, "requested_at")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+
+    def make_query(path):
+        requests = jobs.read_stream(spark, path, schemas.REC_REQUESTS)
+        return jobs.request_validation_stream(
+            requests, src.table("users"), src.rows("users"), f"{work}/ok", f"{work}/bad", f"{work}/ck", available_now=True
+        )
+
+    _run_in_two_parts(spark, source, make_query)
+    cols = ["request_id", "status", "model", "requested_at"]
+    got = spark.read.parquet(f"{work}/ok").select(*cols).unionByName(spark.read.parquet(f"{work}/bad").select(*cols))
+    assert_same(got, duck(sf_dir), recommend.REQUEST_VALIDATION_SQL)
