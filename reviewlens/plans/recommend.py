@@ -183,13 +183,20 @@ def als_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     src = inputs(spark, base_dir)
     rows = []
     for segment, grid in (("all", als.GRID_ALL), ("Restaurants", als.GRID_RESTAURANTS)):
-        results = als.grid_search(src.ratings(segment), grid)
-        scored = [r for r in results if r[3] is not None]
-        best = min(scored, key=lambda r: (r[3], r[0], r[1], r[2])) if scored else None
-        rows += [(segment, rank, reg, it, value, (rank, reg, it, value) == best) for rank, reg, it, value in results]
+        rows += [(segment, *row) for row in mark_best(als.grid_search(src.ratings(segment), grid))]
     return spark.createDataFrame(rows, "segment string, rank int, reg_param double, max_iter int, rmse double, is_best boolean")
 
 
+def mark_best(results: list[tuple[int, float, int, float | None]]) -> list[tuple[int, float, int, float | None, bool]]:
+    """Flag exactly one best grid point: lowest RMSE, ties by smaller rank, then reg_param, then max_iter.
+
+    Points without a score (no scorable holdout rows) are never best.
+    """
+    scored = [r for r in results if r[3] is not None]
+    best = min(scored, key=lambda r: (r[3], r[0], r[1], r[2])) if scored else None
+    return [(rank, reg, it, value, (rank, reg, it, value) == best) for rank, reg, it, value in results]
+
+
 def als_model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of the trained general model before and after a save and reload."""
     src = inputs(spark, base_dir)

@@ -102,3 +102,18 @@ def test_request_validation_order_of_checks(spark):
     )
     got = {r["request_id"]: (r["status"], r["model"]) for r in recommend.validate_requests(requests, users, 1).collect()}
     assert got == {"q1": ("ok", "restaurants"), "q2": ("unknown_user", "all"), "q3": ("bad_n", "all"), "q4": ("unknown_user", "all")}
+
+
+def test_grid_marks_exactly_one_best_with_tie_breaks():
+    from reviewlens.plans.recommend import mark_best
+
+    results = [(20, 0.4, 30, 1.0), (10, 0.6, 20, 1.0), (10, 0.2, 50, 1.0), (10, 0.2, 20, 1.0), (5, 0.1, 5, None)]
+    flags = {(r[0], r[1], r[2]): r[4] for r in mark_best(results)}
+    assert sum(flags.values()) == 1 and flags[(10, 0.2, 20)]
+
+
+def test_grid_search_on_planted_ratings(spark):
+    grid = {"rank": (2, 8), "reg_param": (0.1,), "max_iter": (5,)}
+    results = als.grid_search(_planted(spark), grid, parallelism=2)
+    assert sorted((r[0], r[1], r[2]) for r in results) == [(2, 0.1, 5), (8, 0.1, 5)]
+    assert all(r[3] is not None and r[3] < 1.5 for r in results)
