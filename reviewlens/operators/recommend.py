@@ -142,14 +142,11 @@ def _block_top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             scores = np.zeros((users.shape[0], item_ids.size), dtype=np.float64)
             for d in range(users.shape[1]):
                 scores += users[:, d : d + 1] * items[np.newaxis, :, d]
-            position = {int(i): j for j, i in enumerate(item_ids)}
             for t, (target_id, k, seen) in enumerate(zip(row.target_ids, row.ks, row.seen)):
-                mask = np.ones(item_ids.size, dtype=bool)
-                if seen is not None:
-                    for s in seen:
-                        j = position.get(int(s))
-                        if j is not None:
-                            mask[j] = False
+                if seen is not None and len(seen):
+                    mask = ~np.isin(item_ids, np.asarray(seen, dtype=np.int64))
+                else:
+                    mask = np.ones(item_ids.size, dtype=bool)
                 idx = np.nonzero(mask)[0]
                 keep = min(int(k), idx.size)
                 if keep == 0:
