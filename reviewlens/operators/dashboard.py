@@ -22,6 +22,7 @@ STAR_VALUES = (1, 2, 3, 4, 5)
 
 
 def has_coordinates(lat: str = "business_latitude", lon: str = "business_longitude") -> Column:
+    """Both coordinates present; 0.0 counts as present."""
     return F.col(lat).isNotNull() & F.col(lon).isNotNull()
 
 

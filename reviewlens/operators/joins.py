@@ -31,10 +31,12 @@ _SLICES = "_slices"
 
 
 def broadcast_max_rows(spark) -> int:
+    """The session's broadcast bound in rows (``reviewlens.join.broadcastMaxRows``)."""
     return int(spark.conf.get("reviewlens.join.broadcastMaxRows", str(BROADCAST_MAX_ROWS)))
 
 
 def hot_key_rows(spark) -> int:
+    """The session's hot-key threshold in rows (``reviewlens.join.hotKeyRows``)."""
     return int(spark.conf.get("reviewlens.join.hotKeyRows", str(HOT_KEY_ROWS)))
 
 

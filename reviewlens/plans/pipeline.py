@@ -59,6 +59,7 @@ class Job:
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A raw table by declared schema: ``<input_dir>/<name>.parquet`` or a JSON-lines folder ``<input_dir>/<name>``."""
     if fmt == "json":
         return io.scan_json(spark, f"{input_dir.rstrip('/')}/{name}", schemas.RAW_TABLES[name])
     return io.read_table(spark, input_dir, name)
@@ -124,21 +125,25 @@ def user_id_dictionary(job: Job) -> dict:
 # Facts and ratings
 
 def city_businesses(job: Job) -> dict:
+    """The city's businesses with dense ids, as JSON lines."""
     business_ids, _ = dictionaries(job)
     table = facts.city_businesses(job.raw("business"), business_ids, job.city)
     return {"city_businesses": write_counted(table, lambda d: io.sink_json(d, job.path("city_businesses")), "city")}
 
 
 def city_review_fact(job: Job) -> dict:
+    """The city review fact, as JSON lines."""
     return {"city_review_fact": write_counted(_fact(job), lambda d: io.sink_json(d, job.path("review_fact")), "fact")}
 
 
 def city_wide_fact(job: Job) -> dict:
+    """The string-keyed city review table with category (the category table), as JSON lines."""
     wide = facts.wide_fact(job.raw("business"), job.raw("review"), job.rows("business"), job.city)
     return {"city_wide_fact": write_counted(wide, lambda d: io.sink_json(d, job.path("wide_fact")), "wide")}
 
 
 def ratings_all(job: Job) -> dict:
+    """Rating triples of all city reviews, as JSON lines."""
     triples = facts.ratings_from_fact(_fact(job))
     return {"ratings_all": write_counted(triples, lambda d: io.sink_json(d, job.path("ratings", "all")), "all")}
 
@@ -177,6 +182,7 @@ def top_reviewer_graph(job: Job) -> dict:
 
 
 def engaged_business_graph(job: Job) -> dict:
+    """Links of engaged reviews of tagged city businesses, and their reviewer nodes."""
     links = graph.engaged_links(job.raw("review"), job.raw("business"), job.rows("business"), job.city)
     counts = {"engaged_links": write_counted(links, lambda d: io.sink_json(d, job.path("engaged", "links")), "elinks")}
     stored = job.spark.read.json(job.path("engaged", "links"), schema="business_id string, user_id string, categories array<string>")
@@ -280,10 +286,12 @@ def _train(job: Job, segment: str, folder: str) -> dict:
 
 
 def als_train_all(job: Job) -> dict:
+    """Fit, save and evaluate the general model."""
     return _train(job, "all", "all")
 
 
 def als_train_restaurants(job: Job) -> dict:
+    """Fit, save and evaluate the restaurant model."""
     return _train(job, "Restaurants", "restaurants")
 
 
@@ -426,6 +434,7 @@ def run(job: Job, name: str) -> dict[str, dict]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one job or group against an input and an output folder."""
     parser = argparse.ArgumentParser(description="Run one preparation job or a group of jobs.")
     parser.add_argument("job", choices=sorted(JOBS) + sorted(GROUPS))
     parser.add_argument("--input", required=True, help="folder of raw tables")

@@ -228,6 +228,7 @@ def answer_requests_with(src: Inputs, models: dict[str, tuple[DataFrame, DataFra
 
 
 def trained_factors(src: Inputs) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Factor tables of both trained segment models."""
     out = {}
     for model in SEGMENTS:
         fitted = trained(src, model).model

@@ -88,6 +88,7 @@ def sink_csv(df: DataFrame, path: str, overwrite: bool = True) -> None:
 
 
 def sink_parquet(df: DataFrame, path: str, overwrite: bool = True) -> None:
+    """Write a Parquet table."""
     df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
 
 

@@ -97,6 +97,7 @@ def _per_batch_writer(routes: dict[str, tuple[str, object]]):
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+    """All per-batch folders of a routed stream output as one table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
