@@ -55,3 +55,13 @@ def test_command_line_runs_one_job(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="pipeline-cli-")
     assert pipeline.main(["business_id_dictionary", "--input", sf_dir, "--output", out]) == 0
     assert io.scan_csv(spark, f"{out}/dictionaries/business_ids", schemas.BUSINESS_IDS).count() > 0
+
+
+def test_jobs_read_json_line_dumps(spark, sf_dir):
+    raw = tempfile.mkdtemp(prefix="raw-json-")
+    for name in ("business", "users", "review"):
+        io.sink_json(spark.read.parquet(f"{sf_dir}/{name}.parquet"), f"{raw}/{name}")
+    job = pipeline.Job(spark, raw, tempfile.mkdtemp(prefix="pipeline-json-"), fmt="json")
+    pipeline.run(job, "dictionaries")
+    pipeline.run(job, "city_review_fact")
+    assert_same(job.json(schemas.REVIEW_FACT, "review_fact"), duck(sf_dir), facts.CITY_REVIEW_FACT_SQL)
