@@ -333,7 +333,7 @@ def answer_requests(
         F.col("request_id").alias("target_id"), F.col("_uid").alias("user_id"), F.col("n").alias("k"), segment_model("segment").alias("model")
     )
     answers = top_unseen_by_model(targets, models, candidate_pool(fact), seen_items(fact), item_bound, request_bound)
-    enriched = answers.join(details, "item_id")
+    enriched = join_dimension(answers, details, "item_id", item_bound, salt_by=F.xxhash64("target_id"))
     return enriched.select(
         F.col("target_id").alias("request_id"),
         F.col("rank").cast("int").alias("rank"),
