@@ -209,6 +209,7 @@ def top_unseen_by_model(
     target_bound: int,
     item_block: int = ITEM_BLOCK,
     target_block: int = TARGET_BLOCK,
+    user_bound: int | None = None,
 ) -> DataFrame:
     """Top-k unseen candidates per target, by factor score, ties by smaller item id.
 
@@ -221,7 +222,9 @@ def top_unseen_by_model(
     ``item_bound`` and ``target_bound`` are proven upper bounds on the
     candidates and targets (such as the row counts of the tables they come
     from); they size the blocks without a counting pass, and the item blocks
-    are broadcast only when the bound allows. Returns
+    are broadcast only when the bound allows. ``user_bound`` bounds the users
+    of one model; with it, joins keyed by user broadcast or split hot users
+    (one reviewer may send a large share of all requests). Returns
     ``(target_id, rank, item_id, score)`` with ranks 1..min(k, candidates).
     """
     spark = targets.sparkSession
@@ -235,7 +238,14 @@ def top_unseen_by_model(
         users = u if users is None else users.unionByName(u)
         items = i if items is None else items.unionByName(i)
     items = items.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
-    wanted = targets.where(F.col("k") >= 1).select("target_id", "user_id", "k", "model").join(users, ["model", "user_id"])
+    factor_rows = None if user_bound is None else user_bound * len(models)
+    wanted = join_dimension(
+        targets.where(F.col("k") >= 1).select("target_id", "user_id", "k", "model"),
+        users,
+        ["model", "user_id"],
+        factor_rows,
+        salt_by=F.xxhash64("target_id"),
+    )
 
     n_item_blocks = max(1, math.ceil(item_bound / item_block))
     n_target_blocks = max(1, math.ceil(target_bound / target_block))
@@ -252,10 +262,14 @@ def top_unseen_by_model(
         .groupBy("model", "user_id", "ib")
         .agg(F.collect_list("item_id").alias("seen"))
     )
+    per_target_block = wanted.withColumn("tb", F.pmod(F.xxhash64("target_id"), F.lit(n_target_blocks)).cast("int")).withColumn(
+        "ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
+    )
+    seen_rows = None if factor_rows is None else factor_rows * n_item_blocks
     per_block = (
-        wanted.withColumn("tb", F.pmod(F.xxhash64("target_id"), F.lit(n_target_blocks)).cast("int"))
-        .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))))
-        .join(seen_blocks, ["model", "user_id", "ib"], "left")
+        join_dimension(
+            per_target_block, seen_blocks, ["model", "user_id", "ib"], seen_rows, how="left", salt_by=F.xxhash64("target_id")
+        )
         .groupBy("model", "tb", "ib")
         .agg(F.collect_list(F.struct("target_id", "k", "target_features", "seen")).alias("_t"))
         .select(
@@ -332,7 +346,9 @@ def answer_requests(
     targets = resolved.where(F.col("n") >= 1).select(
         F.col("request_id").alias("target_id"), F.col("_uid").alias("user_id"), F.col("n").alias("k"), segment_model("segment").alias("model")
     )
-    answers = top_unseen_by_model(targets, models, candidate_pool(fact), seen_items(fact), item_bound, request_bound)
+    answers = top_unseen_by_model(
+        targets, models, candidate_pool(fact), seen_items(fact), item_bound, request_bound, user_bound=user_rows
+    )
     enriched = join_dimension(answers, details, "item_id", item_bound, salt_by=F.xxhash64("target_id"))
     return enriched.select(
         F.col("target_id").alias("request_id"),
@@ -388,5 +404,8 @@ def segment_model_choice(requests: DataFrame, user_ids: DataFrame, user_rows: in
     for model, users in rated.items():
         part = users.select(F.col("user_id").alias("_uid")).distinct().withColumn("model", F.lit(model))
         known = part if known is None else known.unionByName(part)
-    flagged = resolved.join(known.withColumn("_has", F.lit(True)), ["_uid", "model"], "left")
+    flagged = join_dimension(
+        resolved, known.withColumn("_has", F.lit(True)), ["_uid", "model"], user_rows * len(rated), how="left",
+        salt_by=F.xxhash64("request_id"),
+    )
     return flagged.select("request_id", "model", F.coalesce(F.col("_has"), F.lit(False)).alias("has_factors"))

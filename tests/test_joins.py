@@ -50,3 +50,21 @@ def test_many_hot_keys_fall_back_to_even_split(spark, shuffle_joins, monkeypatch
     for how in ("inner", "left", "left_semi", "left_anti"):
         split = join_dimension(fact, dim, "key", None, how)
         assert sorted(split.collect()) == sorted(fact.join(dim, "key", how).collect())
+
+
+def test_recommendation_with_split_hot_users(spark, shuffle_joins):
+    from reviewlens.operators.recommend import top_unseen_by_model
+
+    users = spark.createDataFrame([(u, [float(u % 3), 1.0]) for u in range(10)], "id long, features array<double>")
+    items = spark.createDataFrame([(100 + i, [float(i % 4), float(i % 5)]) for i in range(30)], "id long, features array<double>")
+    candidates = spark.createDataFrame([(100 + i,) for i in range(30)], "item_id long")
+    seen = spark.createDataFrame([(0, 101), (0, 105), (3, 110)], "user_id long, item_id long")
+    # User 0 sends most of the requests, as a very active reviewer would.
+    targets = spark.createDataFrame(
+        [(f"r{i}", 0 if i % 3 else i % 10, 3, "m") for i in range(120)], "target_id string, user_id long, k int, model string"
+    )
+    split = top_unseen_by_model(targets, {"m": (users, items)}, candidates, seen, 30, 120, item_block=8, target_block=16, user_bound=10)
+    spark.conf.set("reviewlens.join.broadcastMaxRows", "1000000")
+    plain = top_unseen_by_model(targets, {"m": (users, items)}, candidates, seen, 30, 120, item_block=8, target_block=16, user_bound=10)
+    assert sorted(split.collect()) == sorted(plain.collect())
+    assert split.count() == 120 * 3
