@@ -117,3 +117,30 @@ def test_grid_search_on_planted_ratings(spark):
     results = als.grid_search(_planted(spark), grid, parallelism=2)
     assert sorted((r[0], r[1], r[2]) for r in results) == [(2, 0.1, 5), (8, 0.1, 5)]
     assert all(r[3] is not None and r[3] < 1.5 for r in results)
+
+
+def test_block_scorer_edge_cases():
+    import pandas as pd
+
+    from reviewlens.operators.recommend import _block_top_k
+
+    batch = pd.DataFrame(
+        {
+            "model": [""],
+            "ib": [0],
+            "target_ids": [["all-seen", "big-k", "no-seen", "ties"]],
+            "ks": [[2, 10, 1, 2]],
+            "target_features": [[[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [0.0, 0.0]]],
+            "seen": [[[7, 8, 9], [8], None, []]],
+            "item_ids": [[9, 7, 8]],
+            "item_features": [[[1.0, 2.0], [3.0, 1.0], [2.0, 2.0]]],
+        }
+    )
+    out = pd.concat(list(_block_top_k(iter([batch]))))
+    got = {t: list(zip(g["item_id"], g["score"])) for t, g in out.groupby("target_id")}
+    assert "all-seen" not in got
+    assert got["big-k"] == [(9, 2.0), (7, 1.0)]
+    # Items 7 and 8 tie at 4.0 at the cut-off; the smaller id is kept.
+    assert got["no-seen"] == [(7, 4.0)]
+    # Every score is 0: the smaller item ids win.
+    assert got["ties"] == [(7, 0.0), (8, 0.0)]
