@@ -1,10 +1,11 @@
-"""Connected components of large graphs with DataFrame joins.
-
-Uses the alternating large-star / small-star rounds of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
-grouped minimum and a join, and the number of rounds grows with the log of
-the graph size rather than its diameter. Edges are checkpointed after every
-round so the lineage never grows with the number of rounds.
+"""Connected components of large graphs by repeated contraction.
+
+In each round every node joins the neighbour that comes first in a random
+order, drawn anew per round, and the edges are rewritten to the joined nodes.
+A constant share of the nodes disappears each time, so the rounds grow with
+the logarithm of the graph, whatever its shape, and later rounds are small.
+Each round's result is written to the shared scratch folder, so no plan grows
+with the number of rounds and a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -12,79 +13,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import join_dimension
-from reviewlens.session import checkpoint_dir
-
-MAX_ROUNDS = 64
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+from reviewlens.session import scratch_path
 
 
-def _large_star(edges: DataFrame, node_rows: int) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
-    both = _both_ways(edges)
-    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = join_dimension(both, smallest, "src", node_rows, salt_by=F.xxhash64("dst")).where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return out.where(F.col("src") != F.col("dst")).distinct()
+def _written(frame: DataFrame, label: str) -> DataFrame:
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _small_star(edges: DataFrame, node_rows: int) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    both = _both_ways(edges)
-    smaller = both.where(F.col("dst") < F.col("src"))
-    smallest = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = join_dimension(smaller, smallest, "src", node_rows, salt_by=F.xxhash64("dst")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    out = moved.unionByName(smallest.select("src", F.col("m").alias("dst")))
-    return out.where(F.col("src") != F.col("dst")).distinct()
+def _first(node: str, salt: int):
+    """A node with its place in the round's random order."""
+    return F.struct(F.xxhash64(F.lit(salt), F.col(node)).alias("place"), F.col(node).alias("node"))
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Edge count and two order-free sums of an edge set, one cheap pass.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (``src``, ``dst``).
 
-    Rounds stop once the signature stops changing and an exact set comparison
-    confirms it, so the exact check runs only at the end.
+    ``component`` is the smallest node id of the component. Self loops,
+    repeated edges and edges with a null end are ignored; a node that has no
+    others is left out.
     """
-    h = F.xxhash64("src", "dst")
-    row = edges.agg(
-        F.count("*").alias("n"),
-        F.sum((h % F.lit(1_000_000_007)).cast("decimal(38,0)")).alias("a"),
-        F.sum(F.col("src").cast("decimal(38,0)") * 31 + F.col("dst").cast("decimal(38,0)")).alias("b"),
-    ).first()
-    return (row["n"], row["a"], row["b"])
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    current = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).where(
+        edges["src"].isNotNull() & edges["dst"].isNotNull() & (edges["src"] != edges["dst"])
+    )
+    current = _written(current.distinct(), "edges")
+    parents: list[DataFrame] = []
+    while not parents or not current.isEmpty():
+        salt = len(parents)
+        both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min(_first("dst", salt)).alias("other"))
+        parent = _written(nearest.select(F.col("src").alias("node"), F.least("other", _first("src", salt))["node"].alias("root")), "parents")
+        parents.append(parent)
+        moved = current.join(parent.toDF("src", "a"), "src").join(parent.toDF("dst", "b"), "dst").where("a != b")
+        current = _written(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "edges")
+    labels = parents.pop()
+    while parents:
+        labels = parents.pop().join(labels.toDF("root", "final"), "root", "left").select("node", F.coalesce("final", "root").alias("root"))
+    labels = _written(labels, "labels")
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "root").select("node", "component")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` where component is the smallest node id of the component.
 
     ``nodes`` has one column ``node`` (comparable ids); ``edges`` has ``src``
     and ``dst``. Self loops and repeated edges are ignored; nodes without edges
     form components of their own.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    # Per-node tables have at most one row per node: that count bounds them,
-    # and a hub node's edges are split across tasks when they cannot be broadcast.
-    node_rows = nodes.count()
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    signature = None
-    for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current, node_rows), node_rows).checkpoint(eager=True)
-        stepped_signature = _signature(stepped)
-        same = stepped_signature == signature and (
-            stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count() == 0
-        )
-        current = stepped
-        if same:
-            break
-        signature = stepped_signature
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # After convergence every component is a star around its smallest node.
-    parent = _both_ways(current).groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
-    labelled = nodes.select("node").distinct().join(parent.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
+    labels = component_labels(edges)
+    labelled = _written(
+        nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components"
     )
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
     return labelled.join(sizes, "component").select("node", "component", "size")
