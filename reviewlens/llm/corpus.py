@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, mixing, personal_data, quality_ranking, sharding, token_counts
+from reviewlens.llm import decontamination, mixing, personal_data, quality_ranking, repeated_passages, sharding, token_counts
 from reviewlens.llm.frames import read_table, stored
 
 SHARDS = 40
@@ -58,3 +58,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or edited."""
     return decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur more than once, as word spans of their documents."""
+    return repeated_passages.repeated_passages(read_table(spark, sf_dir, "documents"))
