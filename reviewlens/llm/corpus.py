@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, mixing, personal_data, quality_ranking, repeated_passages, sharding, token_counts
+from reviewlens.llm import decontamination, jaccard_join, mixing, personal_data, quality_ranking, repeated_passages, sharding, token_counts, vector_join
 from reviewlens.llm.frames import read_table, stored
 
 SHARDS = 40
@@ -63,3 +63,13 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that occur more than once, as word spans of their documents."""
     return repeated_passages.repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def similar_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near-identical documents that every document belongs to."""
+    return jaccard_join.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    return vector_join.similar_vectors(read_table(spark, sf_dir, "embeddings"))
