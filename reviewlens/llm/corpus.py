@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, jaccard_join, mixing, personal_data, quality_ranking, repeated_passages, sharding, token_counts, vector_join
+from reviewlens.llm import decontamination, jaccard_join, license_scan, mixing, personal_data, quality_ranking, repeated_passages, sharding, token_counts, vector_join
 from reviewlens.llm.frames import read_table, stored
 
 SHARDS = 40
@@ -73,3 +73,8 @@ def similar_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of every embedding among those with its label."""
     return vector_join.similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that documents declare."""
+    return license_scan.find_licenses(read_table(spark, sf_dir, "documents"), license_scan.notices(spark))
