@@ -32,6 +32,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 # Shingles of a region that one task joins (8 bytes each).
 REGION_SHINGLES = 2_000_000
+# Shingles that a task sorts together before a shuffle.
+PART_SHINGLES = 1_000_000
 # Most frequent shingles that are put last in the order of pivots.
 FREQUENT = 500_000
 
@@ -90,6 +93,17 @@ def document_sets(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary")
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Row slices with about ``PART_SHINGLES`` shingles each, which bounds what a task holds in memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("shingles")).to_numpy(zero_copy_only=False)) // 8
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + PART_SHINGLES, side="right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def _concatenated(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Set ids, all shingles of a batch, and the row of each shingle."""
     parts = [np.frombuffer(s, dtype=np.uint64) for s in batch.column("shingles").to_pylist()]
@@ -101,7 +115,7 @@ def _near_enough(sets: DataFrame, percent: int) -> DataFrame:
     """Ids of sets that share enough in their first regions to have a partner at all."""
 
     def regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             ids, shingles, row = _concatenated(batch)
             witness, known = combine(shingles)
             shared = np.bincount(row[known & ~witness], minlength=len(ids))
@@ -128,7 +142,7 @@ def _frequent(sets: DataFrame) -> dict[str, np.ndarray]:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             values, counts = np.unique(_concatenated(batch)[1], return_counts=True)
             often = counts >= max(5, batch.num_rows // 500)
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["key", "n"])
@@ -145,7 +159,7 @@ def _shared_regions(sets: DataFrame, percent: int) -> DataFrame:
 
     def regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = frequent["keys"], frequent["counts"]
-        for batch in batches:
+        for batch in _parts(batches):
             ids, shingles, row = _concatenated(batch)
             often = np.zeros(len(shingles), dtype=np.int64)
             if len(keys) and len(shingles):
