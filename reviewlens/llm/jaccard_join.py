@@ -48,8 +48,8 @@ MIN_PERCENT = 75
 REGION_SHINGLES = 2_000_000
 # Shingles that a task sorts together before a shuffle.
 PART_SHINGLES = 1_000_000
-# Most frequent shingles that are put last in the order of pivots.
-FREQUENT = 500_000
+# Documents of a region that one task compares with its pivots.
+SLICE_MEMBERS = 20_000
 
 
 def least_common(size, percent: int = MIN_PERCENT):
@@ -135,57 +135,31 @@ def _near_enough(sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("set_id").agg(F.sum(found).alias("found")).where("found >= 0").select("set_id")
 
 
-def _frequent(sets: DataFrame) -> dict[str, np.ndarray]:
-    """Shingles that many sets of a batch share, with their counts; at most ``FREQUENT``.
+def _shared_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: each set with the pivot member of every region that it lies in or is replicated to.
 
-    They only decide the order of the pivots, not which links are found.
+    Regions are taken in the order of how few sets share their shingle.
+    Shingles of a single set come first and lead to no one, so only shared
+    ones are looked at, and a set with too few of them has no partner.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            values, counts = np.unique(_concatenated(batch)[1], return_counts=True)
-            often = counts >= max(5, batch.num_rows // 500)
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["key", "n"])
-
-    counts = sets.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    keys = counts["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return {"keys": keys[order], "counts": counts["n"].to_numpy(np.int64)[order]}
-
-
-def _shared_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst)``: a chain of edges through the sets of every shingle region."""
-    frequent = _frequent(sets)
-
-    def regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = frequent["keys"], frequent["counts"]
+    def owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             ids, shingles, row = _concatenated(batch)
-            often = np.zeros(len(shingles), dtype=np.int64)
-            if len(keys) and len(shingles):
-                at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
-                often = np.where(keys[at] == shingles, counts[at], 0)
-            order = np.lexsort((shingles, often, row))
-            begin = np.searchsorted(row, np.arange(len(ids)))
-            size = np.bincount(row, minlength=len(ids))
-            first = np.arange(len(shingles)) - begin[row] < (size - least_common(size, percent) + 1)[row]
-            shingles, row = shingles[order][first], row[first]
-            order = np.lexsort((ids[row], shingles))
-            shingles, member = shingles[order], ids[row][order]
-            head = np.ones(len(shingles), dtype=bool)
-            head[1:] = shingles[1:] != shingles[:-1]
-            pivot = member[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(head) else member
-            edges = np.unique(np.stack([member[~head], pivot[~head]], axis=1), axis=0)
-            names = scattered(mix(edges[:, 0].view(np.uint64)) + edges[:, 1].view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([shingles[head], names]).view(np.int64)), pa.array(np.concatenate([member[head], edges[:, 0]])), pa.array(np.concatenate([member[head], edges[:, 1]]))],
-                names=["key", "src", "dst"],
-            )
-
-    rows = sets.mapInArrow(regions, "key long, src long, dst long")
-    # One row per batch and region; the smallest member links the batches.
-    pivot = F.min("dst").over(Window.partitionBy("key"))
-    return rows.select("src", pivot.alias("dst")).where("src != dst").distinct()
+            order = np.argsort(shingles, kind="stable")
+            keys, begin = np.unique(shingles[order], return_index=True)
+            members = pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)).astype(np.int32)), pa.array(ids[row[order]]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), members], names=["key", "members"])
+
+    rows = sets.mapInArrow(owners, "key long, members array<long>")
+    rows = rows.withColumn("sharing", F.sum(F.size("members")).over(Window.partitionBy("key"))).where("sharing > 1")
+    rows = rows.select("key", "sharing", F.explode("members").alias("set_id")).join(sets.select("set_id", "n_shingles"), "set_id")
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("sharing", "key"))
+    shared = F.count("*").over(Window.partitionBy("set_id"))
+    least = F.ceil(F.col("n_shingles") * percent / 100)
+    near = stored(rows.withColumn("place", place).withColumn("shared", shared).where(F.col("place") <= F.col("shared") - least + 1).select("key", "set_id"), "regions")
+    pivots = stored(near.groupBy("key").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").select("key", "pivot"), "pivots")
+    return near.join(pivots, "key").select(F.col("set_id").alias("src"), F.col("pivot").alias("dst")).where("src != dst").distinct()
 
 
 def overlap(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
@@ -230,35 +204,48 @@ def connect(ids: np.ndarray, sets: list[np.ndarray], percent: int = MIN_PERCENT)
     return links
 
 
-_REGION = "region long, set_id long, n_shingles long, shingles binary"
+def _divided(regions: DataFrame, large: DataFrame, percent: int, level: int) -> DataFrame:
+    """Large regions divided by about 16 pivot documents each, with the documents near each boundary.
 
-
-def _divided(regions: DataFrame, sizes: DataFrame, percent: int, level: int, limit: int) -> DataFrame:
-    """Large regions divided by about 16 pivot documents each, with the documents near each boundary."""
-    chance = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    rows = regions.join(sizes, "region")
-    pivots = rows.where(chance < 16 / F.col("members")).groupBy("region").agg(F.collect_list(F.struct("set_id", "shingles")).alias("pivots"))
-    pivots = stored(pivots, "pivots")
+    Each task reads the pivots of a slice of a region first and then streams
+    the region's documents past them.
+    """
     reach = 2 * (1 - percent / 100) + 1e-9
+    chance = F.pmod(F.xxhash64("set_id", F.lit(level)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    slices = F.ceil(F.col("members") / SLICE_MEMBERS).cast("int")
+    rows = regions.join(large, "region")
+    pivots = rows.where(chance < 16 / F.col("members")).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("set_id"), slices).cast("int"))
+    columns = ["region", "slice", "member", "set_id", "n_shingles", "shingles"]
+    both = pivots.withColumn("member", F.lit(False)).select(columns).unionByName(rows.withColumn("member", F.lit(True)).select(columns))
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, names, sets = None, [], []
         for batch in batches:
-            out: dict[str, list] = {"region": [], "row": []}
-            for k, (region, text, around) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("region", "shingles", "pivots")), strict=True)):
+            region, row = [], []
+            columns = (batch.column(c).to_pylist() for c in ("region", "slice", "member", "set_id", "shingles"))
+            for k, (parent, part, member, name, text) in enumerate(zip(*columns, strict=True)):
+                if at != (parent, part):
+                    at, names, sets = (parent, part), [], []
                 own = np.frombuffer(text, dtype=np.uint64)
-                others = sorted((p["set_id"], p["shingles"]) for p in around or [])
-                if not others:
-                    others = [(0, text)]
-                sets = [np.frombuffer(p, dtype=np.uint64) for _, p in others]
+                if not member:
+                    names.append(name)
+                    sets.append(own)
+                    continue
                 shared = overlap(sets, own)
                 distance = 1 - shared / (np.array([len(s) for s in sets]) + len(own) - shared)
-                for q in np.flatnonzero(distance <= distance.min() + reach):
-                    out["region"].append(int(mix(np.array([region, others[q][0]], dtype=np.int64).view(np.uint64))[0].view(np.int64)) ^ others[q][0] ^ level)
-                    out["row"].append(k)
-            rows = batch.take(pa.array(out["row"], pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(out["region"], pa.int64()), *(rows.column(c) for c in ("set_id", "n_shingles", "shingles", "region"))], names=["region", "set_id", "n_shingles", "shingles", "parent"])
+                near = np.flatnonzero(distance <= distance.min() + reach) if len(sets) else []
+                new = mix(np.array([parent ^ names[q] ^ level for q in near] or [parent], dtype=np.int64).view(np.uint64)).view(np.int64)
+                region += new.tolist()
+                row += [k] * len(new)
+            taken = batch.take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(region, pa.int64()), *(taken.column(c) for c in ("set_id", "n_shingles", "shingles", "region"))],
+                names=["region", "set_id", "n_shingles", "shingles", "parent"],
+            )
 
-    return rows.join(pivots, "region", "left").mapInArrow(assign, f"{_REGION}, parent long")
+    dealt = both.repartition("region", "slice").sortWithinPartitions("region", "slice", "member", "set_id")
+    return dealt.mapInArrow(assign, "region long, set_id long, n_shingles long, shingles binary, parent long")
 
 
 def _in_blocks(regions: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
@@ -286,7 +273,7 @@ def _links(regions: DataFrame, percent: int, limit: int) -> DataFrame:
         found.append(small.groupBy("region").applyInPandas(join, "src long, dst long"))
         if large.isEmpty():
             break
-        parts = stored(_divided(regions, large, percent, level, limit), "regions")
+        parts = stored(_divided(regions, large, percent, level), "regions")
         # A region with a part nearly as large as itself is not divided by pivots.
         inner = parts.groupBy("parent", "region").agg(F.count("*").alias("n")).groupBy("parent").agg(F.max("n").alias("n"))
         stuck = large.join(inner.withColumnRenamed("parent", "region"), "region").where(F.col("n") > 0.7 * F.col("members")).select("region", "total")
