@@ -59,7 +59,7 @@ def least_common(size, percent: int = MIN_PERCENT):
 
 def _extra(size):
     """Shingles that two similar documents must share in their first regions, less one."""
-    return size // 20
+    return size // 8
 
 
 def _set_id(shingles: np.ndarray) -> np.uint64:
@@ -296,11 +296,17 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, region_shingl
     """
     sets = stored(document_sets(docs, percent, whole=False), "first-regions")
     named = sets.where(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
-    distinct = named.select("set_id", "n_shingles", "shingles").dropDuplicates(["set_id"])
+    # Copies are left out by their ids, so the shingles themselves need no shuffle.
+    pairs = named.select("doc_id", "set_id")
+    firsts = pairs.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(pairs.join(firsts, "set_id").where("doc_id != first").select(F.xxhash64("doc_id", "set_id").alias("row")), "copies")
+    distinct = with_keys(named.withColumn("row", F.xxhash64("doc_id", "set_id")), copies, "row", "left_anti")
     near = stored(_near_enough(distinct, percent), "near")
     members = with_keys(named.select("doc_id", "set_id"), near, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = with_keys(docs.select("doc_id", "text"), members, "doc_id")
-    whole = stored(document_sets(chosen, percent, whole=True).where("set_id IS NOT NULL").dropDuplicates(["set_id"]).drop("doc_id"), "whole-sets")
+    whole = stored(document_sets(chosen, percent, whole=True).where("set_id IS NOT NULL").drop("doc_id"), "whole-sets")
+    if not whole.groupBy("set_id").count().where("count > 1").isEmpty():  # repeated rows
+        whole = whole.dropDuplicates(["set_id"])
 
     groups = component_labels(_shared_regions(whole, percent)).toDF("set_id", "region")
     regions = stored(whole.join(groups, "set_id").select("region", "set_id", "n_shingles", "shingles"), "regions")
