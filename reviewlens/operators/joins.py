@@ -6,25 +6,26 @@ shuffles on the key, and hot keys are split: one key-only partial count over
 the fact finds every key holding more than ``reviewlens.join.hotKeyRows``
 rows, each such key's fact rows are spread over ``ceil(rows / hotKeyRows)``
 slices by a deterministic hash, and only that key's dimension row is
-repeated once per slice. A business drawing a third of all reviews thus
+repeated once per slice. Rows with a null key are spread over all tasks. A business drawing a third of all reviews thus
 lands in many tasks of bounded size, and cold keys cost nothing extra.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import scratch_path
+
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 # Rows of one key that one task may receive before the key is split.
 HOT_KEY_ROWS = 1_000_000
-# Most hot keys handled by splitting; beyond it every key is split evenly.
-MAX_HOT_KEYS = 100_000
-# Slices per key when there are too many hot keys to list.
-DEFAULT_SALTS = 16
+# Hot keys that are always few enough to ship to every task.
+SMALL_HOT_LIST = 100_000
 
 SALT = "_salt"
 _SLICES = "_slices"
@@ -42,7 +43,7 @@ def hot_key_rows(spark) -> int:
 
 def hot_keys(fact: DataFrame, keys: list[str], threshold: int) -> DataFrame:
     """Keys with more than ``threshold`` fact rows and the number of slices each needs."""
-    counts = fact.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = fact.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = counts.where(F.col("_rows") > threshold)
     return hot.select(*keys, F.ceil(F.col("_rows") / F.lit(threshold)).cast("int").alias(_SLICES))
 
@@ -75,23 +76,20 @@ def join_dimension(
         # Hot keys of future micro-batches are unknown; each batch joins by plain shuffle.
         return fact.join(dim, keys, how)
     threshold = hot_key_rows(spark)
-    # At most MAX_HOT_KEYS + 1 keys are collected.
-    listed = hot_keys(fact, keys, threshold).limit(MAX_HOT_KEYS + 1).collect()
     salt_source = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in fact.columns])
-    if not listed:
-        return fact.join(dim, keys, how)
-    if len(listed) > MAX_HOT_KEYS:
-        slices_fact = F.lit(DEFAULT_SALTS)
-        hot_dim = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_SALTS - 1))))
-        salted_fact = fact.withColumn(SALT, F.pmod(salt_source, slices_fact).cast("int"))
-        return salted_fact.join(hot_dim, keys + [SALT], how).drop(SALT)
-
-    schema = hot_keys(fact, keys, threshold).schema
-    hot = spark.createDataFrame([tuple(r) for r in listed], schema)
-    salted_fact = fact.join(F.broadcast(hot), keys, "left").withColumn(
-        SALT, F.when(F.col(_SLICES).isNull(), F.lit(0)).otherwise(F.pmod(salt_source, F.col(_SLICES))).cast("int")
-    ).drop(_SLICES)
-    salted_dim = dim.join(F.broadcast(hot), keys, "left").withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SLICES), F.lit(1)) - 1))
-    ).drop(_SLICES)
+    # The hot keys are counted once and kept as a table, however many there are.
+    path = scratch_path(spark, "hot-keys")
+    hot_keys(fact, keys, threshold).write.parquet(path)
+    hot = spark.read.parquet(path)
+    n_hot = hot.count()
+    if n_hot <= broadcast_max_rows(spark) or n_hot <= SMALL_HOT_LIST:
+        hot = F.broadcast(hot)
+    # A null key matches nothing, so its rows may go anywhere and are spread evenly.
+    null_key = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    spread = F.when(null_key, F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    slices = F.coalesce(spread, F.col(_SLICES), F.lit(1)) if n_hot else F.coalesce(spread, F.lit(1))
+    fact_side, dim_side = (fact.join(hot, keys, "left"), dim.join(hot, keys, "left")) if n_hot else (fact, dim)
+    salted_fact = fact_side.withColumn(SALT, F.pmod(salt_source, slices).cast("int")).drop(_SLICES)
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SLICES), F.lit(1)) - 1)) if n_hot else F.lit(0)
+    salted_dim = dim_side.withColumn(SALT, copies).drop(_SLICES)
     return salted_fact.join(salted_dim, keys + [SALT], how).drop(SALT)

@@ -103,23 +103,20 @@ def candidates_reviewed_by_others(fact: DataFrame, users: DataFrame, user_key: D
     return per_item.where(k.isNotNull() & ((F.col("_lo") != k) | (F.col("_hi") != k))).select("item_id")
 
 
-def candidate_pairs(fact: DataFrame, user_ids: DataFrame, user_key: DataFrame, max_targets: int) -> DataFrame:
+def candidate_pairs(fact: DataFrame, user_ids: DataFrame, user_key: DataFrame) -> DataFrame:
     """``(user_id, item_id)`` for each known target reviewer and each pool business it has not reviewed.
 
-    Pairing is only meant for a bounded target set (``max_targets``, checked).
-    The pool is split into hash blocks and each target is repeated once per
-    block, so the pairs come from an equi-join on the block id that spreads
-    over as many tasks as there are blocks.
+    The result has a row for nearly every target and business, so the target
+    set should be small. The pool is split into hash blocks and each target is
+    repeated once per block, so the pairs come from a shuffle join on the
+    block id that spreads over as many tasks as there are blocks.
     """
     keys = user_ids.select(F.col("user_id").alias("user_sid"), F.col("uid").alias("user_id"))
     targets = user_key.select("user_sid").distinct().join(keys, "user_sid").select("user_id")
-    n_targets = targets.count()
-    if n_targets > max_targets:
-        raise ValueError(f"{n_targets} targets exceed the bound of {max_targets} for pairing")
     n_blocks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pool = candidate_pool(fact).withColumn("_b", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).cast("int"))
     repeated = targets.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pairs = pool.join(F.broadcast(repeated), "_b").select("user_id", "item_id")
+    pairs = pool.join(repeated, "_b").select("user_id", "item_id")
     return pairs.join(seen_items(fact), ["user_id", "item_id"], "left_anti")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.functions.categories import DEFAULT_CITY
 from reviewlens.operators import facts, ids
+from reviewlens.session import file_state
 from reviewlens.sources.io import read_table
 
 
@@ -89,6 +90,12 @@ class Inputs:
     def city_businesses(self) -> DataFrame:
         return facts.city_businesses(self.table("business"), self.business_ids, self.city)
 
+    def release(self) -> None:
+        """Free the persisted facts."""
+        for name in ("_fact", "_wide"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def ratings(self, segment: str = "all") -> DataFrame:
         """Rating triples of a segment: ``"all"`` or a primary category such as ``"Restaurants"``."""
         fact = self.fact()
@@ -96,14 +103,18 @@ class Inputs:
 
 
 _LOCK = threading.Lock()
-_CACHE: dict[tuple, Inputs] = {}
+_CACHE: dict[tuple, tuple[tuple, Inputs]] = {}
 
 
 def inputs(spark: SparkSession, base_dir: str, city: str = DEFAULT_CITY) -> Inputs:
-    """Shared :class:`Inputs` for this session and folder."""
+    """Shared :class:`Inputs` for this session and folder, made anew when a table's files change."""
     key = (id(spark), spark.sparkContext.applicationId, base_dir.rstrip("/"), city)
+    state = file_state(spark, base_dir)
     with _LOCK:
-        found = _CACHE.get(key)
-        if found is None:
-            found = _CACHE[key] = Inputs(spark, base_dir, city)
+        known, found = _CACHE.get(key, (None, None))
+        if found is None or known != state:
+            if found is not None:
+                found.release()
+            found = Inputs(spark, base_dir, city)
+            _CACHE[key] = (state, found)
         return found

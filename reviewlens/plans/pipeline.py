@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.categories import DEFAULT_CITY
 from reviewlens.operators import als, facts, graph, ids, profiles, quality, recommend, tags, text
 from reviewlens.operators.quality import merge_by_key
-from reviewlens.session import path_exists
+from reviewlens.session import child_names, path_exists
 from reviewlens.sources import io, schemas
 
 
@@ -271,7 +271,7 @@ def _train(job: Job, segment: str, folder: str) -> dict:
     if not job.overwrite and path_exists(spark, f"{report_path}/_SUCCESS"):
         raise FileExistsError(f"model {model_path} exists; ask for overwrite to replace it")
     ratings = job.json(schemas.RATINGS, "ratings", folder)
-    resumed = not job.overwrite and path_exists(spark, f"{model_path}/mean/_SUCCESS")
+    resumed = not job.overwrite and als.model_versions(spark, model_path) != []
     if resumed:
         ev = als.evaluate_model(ratings, als.load_model(model_path))
     else:
@@ -364,27 +364,32 @@ def ingest_raw_json(spark: SparkSession, json_dir: str, output_dir: str) -> dict
     return report
 
 
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], table_dir: str, key: str = "review_id") -> DataFrame:
+def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], table_dir: str, key: str = "review_id") -> DataFrame:
     """Merge arriving batches, in order, into a table keyed by ``key``.
 
-    After batch i the merged table is written as ``version=i``; a version with
-    a success marker is committed. A restarted run skips the committed
-    batches and continues from the newest version, so no batch is lost or
-    merged twice. Each merge reads the previous version back, which also
+    ``batches`` maps each batch's own id to its rows. The merged table is
+    written as a new version whose folder name carries the batch id; its
+    success marker commits both at once. A batch whose id is committed is
+    skipped, so a restart or a call with only new batches neither loses nor
+    repeats one. Each merge reads the previous version back, which also
     keeps the lineage one step long.
     """
-
-    def version(i: int) -> str:
-        return f"{table_dir.rstrip('/')}/version={i}"
-
-    current = None
-    for i, batch in enumerate(batches):
-        if path_exists(spark, f"{version(i)}/_SUCCESS"):
-            current = spark.read.parquet(version(i))
+    base = table_dir.rstrip("/")
+    committed = {}
+    for name in child_names(spark, base):
+        if name.startswith("version-") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            _, number, batch_id = name.split("-", 2)
+            committed[batch_id] = (int(number), name)
+    newest, name = max(committed.values(), default=(-1, None))
+    current = spark.read.parquet(f"{base}/{name}") if name else None
+    for batch_id, batch in batches.items():
+        encoded = batch_id.encode().hex()
+        if encoded in committed:
             continue
-        merged = merge_by_key(current, batch, key)
-        merged.write.mode("overwrite").parquet(version(i))
-        current = spark.read.parquet(version(i))
+        newest += 1
+        version = f"{base}/version-{newest}-{encoded}"
+        merge_by_key(current, batch, key).write.mode("overwrite").parquet(version)
+        current = spark.read.parquet(version)
     if current is None:
         return spark.createDataFrame([], schemas.REVIEW)
     return current

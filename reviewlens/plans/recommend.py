@@ -16,7 +16,6 @@ SEGMENTS = {"all": "all", "restaurants": "Restaurants"}
 # How many of the busiest reviewers the candidate-pair query pairs by default,
 # and the most targets it accepts: pairing is only meant for bounded sets.
 DEFAULT_PAIR_TARGETS = 5
-MAX_PAIR_TARGETS = 10_000
 
 
 # ---------------------------------------------------------------------------
@@ -134,7 +133,7 @@ def candidate_pairs(spark: SparkSession, base_dir: str, user_keys: list[str] | N
         if user_keys is None
         else spark.createDataFrame([(k,) for k in user_keys], "user_sid string")
     )
-    return recommend.candidate_pairs(fact, src.user_ids.table, keys, MAX_PAIR_TARGETS)
+    return recommend.candidate_pairs(fact, src.user_ids.table, keys)
 
 
 # ---------------------------------------------------------------------------

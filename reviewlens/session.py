@@ -34,8 +34,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the session already names (``spark.checkpoint.dir`` or one set
-    on the context). Only when none is set does it fall back to a folder beside
-    the session's warehouse, which lives on the cluster's shared storage.
+    on the context). A local session without one uses a folder beside its
+    warehouse. On a cluster that could be a disk of one machine, so there the
+    setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_reviewlens_checkpoints"
     sc.setCheckpointDir(configured)
@@ -70,3 +73,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the tables under ``path`` and of the files in their folders."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for table in fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []:
+        files = fs.listStatus(table.getPath()) if table.isDirectory() else [table]
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files]
+    return tuple(sorted(found))

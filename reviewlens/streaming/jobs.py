@@ -26,14 +26,12 @@ from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
 from reviewlens.session import child_names, path_exists
 
-# How long after a request first arrives a retry of it is still recognised.
-RETRY_WINDOW = "30 days"
 _DAY_MICROS = 86_400_000_000
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files under ``path`` in file order, ``files_per_trigger`` per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_bytes: int = 10 << 30) -> DataFrame:
+    """Stream the Parquet files under ``path`` in file order, up to ``max_bytes`` (one file at least) per micro-batch."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -134,25 +132,18 @@ def business_rating_stream(
     checkpoint: str,
     city: str = DEFAULT_CITY,
     available_now: bool = False,
-    resend_window: str = "30 days",
 ) -> StreamingQuery:
     """Review count and average valid stars per city business, re-sent reviews counted once.
 
-    Reviews carry no event time that bounds how late a copy may come, so
-    copies are recognised by arrival time instead: a review id is remembered
-    for ``resend_window`` after it first arrived, which keeps the
-    de-duplication state bounded by the reviews of that window.
+    A copy may come at any time, so every review id stays in the state store,
+    which keeps its data on disk and in the checkpoint rather than in memory.
     """
     local = business.where(in_city("city", city)).select("business_id")
     city_reviews = join_dimension(
         reviews.select("review_id", "business_id", "stars"), local, "business_id", business_rows, how="left_semi",
         salt_by=F.xxhash64("review_id"),
     )
-    distinct = (
-        city_reviews.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", resend_window)
-        .dropDuplicatesWithinWatermark(["review_id"])
-    )
+    distinct = city_reviews.dropDuplicates(["review_id"])
     ratings = distinct.groupBy("business_id").agg(
         F.count("*").alias("reviews"),
         F.avg(F.when(F.col("stars").between(1, 5), F.col("stars").cast("double"))).alias("avg_stars"),
@@ -184,19 +175,13 @@ def user_category_histogram_stream(
 # ---------------------------------------------------------------------------
 # Request jobs
 
-def distinct_request_stream(requests: DataFrame, retry_window: str = RETRY_WINDOW) -> DataFrame:
+def distinct_request_stream(requests: DataFrame) -> DataFrame:
     """Requests with retries removed, late requests kept.
 
-    A request id is remembered for ``retry_window`` after it first arrives
-    (arrival time, not ``requested_at``), so retries within that window add no
-    row, no request is dropped for being late, and the state stays bounded.
+    Every request id stays in the state store, so a retry adds no row however
+    late it comes.
     """
-    return (
-        requests.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", retry_window)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_arrived")
-    )
+    return requests.dropDuplicates(["request_id"])
 
 
 def request_validation_stream(

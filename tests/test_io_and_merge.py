@@ -60,9 +60,13 @@ def test_upsert_batches_resume(spark):
     table_dir = tempfile.mkdtemp(prefix="upsert-")
     b1 = spark.createDataFrame([("r1", 1)], "review_id string, v int")
     b2 = spark.createDataFrame([("r1", 2), ("r2", 2)], "review_id string, v int")
-    pipeline.upsert_batches(spark, [b1], table_dir)
-    final = pipeline.upsert_batches(spark, [b1, b2, b2], table_dir)
+    pipeline.upsert_batches(spark, {"a": b1}, table_dir)
+    final = pipeline.upsert_batches(spark, {"a": b1, "b": b2, "b again": b2}, table_dir)
     assert sorted(final.collect()) == [("r1", 2), ("r2", 2)]
+    # Only the new batch is sent, then an old one once more.
+    b3 = spark.createDataFrame([("r3", 3)], "review_id string, v int")
+    assert pipeline.upsert_batches(spark, {"c": b3}, table_dir).count() == 3
+    assert sorted(pipeline.upsert_batches(spark, {"a": b1}, table_dir).collect()) == [("r1", 2), ("r2", 2), ("r3", 3)]
 
 
 def test_serving_table_lookup_pushes_filter(spark):

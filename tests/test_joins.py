@@ -41,10 +41,10 @@ def test_queries_on_the_shuffle_path(spark, shuffle_joins, sf_dir):
     assert_same(text.tf_idf_weights(spark, path), con, text.TF_IDF_WEIGHTS_SQL)
 
 
-def test_many_hot_keys_fall_back_to_even_split(spark, shuffle_joins, monkeypatch):
+def test_hot_keys_beyond_the_broadcast_bound(spark, shuffle_joins, monkeypatch):
     from reviewlens.operators import joins
 
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "SMALL_HOT_LIST", 1)
     fact = spark.range(0, 600).select(F.col("id"), F.concat(F.lit("k"), (F.col("id") % 3).cast("string")).alias("key"))
     dim = spark.createDataFrame([("k0", 1), ("k1", 2), ("k1", 3)], "key string, v int")
     for how in ("inner", "left", "left_semi", "left_anti"):
@@ -52,6 +52,20 @@ def test_many_hot_keys_fall_back_to_even_split(spark, shuffle_joins, monkeypatch
         assert sorted(split.collect()) == sorted(fact.join(dim, "key", how).collect())
 
 
+def test_null_keys_spread_over_tasks(spark, shuffle_joins):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact = spark.range(0, 400).select(F.col("id"), F.when(F.col("id") % 4 == 0, F.lit("k1")).alias("key"))
+        dim = spark.createDataFrame([("k1", 1), (None, 2)], "key string, v int")
+        joined = join_dimension(fact, dim, "key", None, "left")
+        sizes = [r["count"] for r in joined.where("key IS NULL").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 300 and max(sizes) <= 120
+        assert joined.where("key IS NULL AND v IS NOT NULL").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_recommendation_with_split_hot_users(spark, shuffle_joins):
     from reviewlens.operators.recommend import top_unseen_by_model
 

@@ -42,3 +42,20 @@ def test_top_terms_limit_runs_before_the_shuffle(spark, sf_dir):
 def test_dictionary_has_no_single_partition_window(spark, sf_dir):
     plan = facts.business_id_dictionary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_shared_stages_follow_a_growing_table(spark, sf_dir):
+    import os
+    import shutil
+    import tempfile
+
+    from reviewlens.plans import facts
+
+    folder = tempfile.mkdtemp(prefix="growing-")
+    for name in ("business", "users", "review"):
+        os.makedirs(f"{folder}/{name}.parquet")
+        shutil.copy(f"{sf_dir}/{name}.parquet", f"{folder}/{name}.parquet/part-0.parquet")
+    before = facts.business_id_dictionary(spark, folder).count()
+    more = spark.read.parquet(f"{folder}/business.parquet").limit(3).selectExpr("* EXCEPT (business_id)", "concat('new-', uuid()) AS business_id")
+    more.write.mode("append").parquet(f"{folder}/business.parquet")
+    assert facts.business_id_dictionary(spark, folder).count() == before + 3

@@ -42,8 +42,12 @@ def test_als_beats_the_mean_on_planted_ratings(spark):
 def test_model_roundtrip_and_overwrite_guard(spark, scratch_dir):
     model = als.fit_model(_planted(spark), rank=5, reg_param=0.1, max_iter=5)
     path = os.path.join(scratch_dir, f"model-{random.randrange(1 << 30)}")
+    # What a stopped save leaves behind: some parts and no mean.
+    model.user_bias.write.parquet(f"{path}/version=1/user_bias")
+    with pytest.raises(FileNotFoundError):
+        als.load_model(path)
     als.save_model(model, path)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         als.save_model(model, path)
     als.save_model(model, path, overwrite=True)
     loaded = als.load_model(path)

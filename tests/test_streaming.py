@@ -39,7 +39,7 @@ def test_category_histogram_stream_survives_restart(spark, sf_dir):
     os.makedirs(landing)
 
     def run():
-        reviews = jobs.read_stream(spark, landing + "/*", schemas.REVIEW)
+        reviews = jobs.read_stream(spark, landing + "/*", schemas.REVIEW, max_bytes=1)
         query = jobs.user_category_histogram_stream(
             reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
             src.rows("business"), src.rows("users"), f"{work}/table", f"{work}/checkpoint", available_now=True,
@@ -60,7 +60,7 @@ def test_request_validation_stream_drops_late_retries(spark, sf_dir):
     source = _split_into_files(spark, sf_dir, "rec_requests", 3, "requested_at")
     work = tempfile.mkdtemp(prefix="stream-work-")
     src = inputs(spark, sf_dir)
-    requests = jobs.read_stream(spark, source + "/*", schemas.REC_REQUESTS)
+    requests = jobs.read_stream(spark, source + "/*", schemas.REC_REQUESTS, max_bytes=1)
     query = jobs.request_validation_stream(requests, src.table("users"), src.rows("users"), f"{work}/ok", f"{work}/bad", f"{work}/ck", available_now=True)
     jobs.run_to_end(query)
     cols = ["request_id", "status", "model", "requested_at"]
@@ -72,7 +72,7 @@ def test_review_fact_stream_over_many_files(spark, sf_dir):
     src = inputs(spark, sf_dir)
     source = _split_into_files(spark, sf_dir, "review", 3, "date")
     work = tempfile.mkdtemp(prefix="stream-work-")
-    reviews = jobs.read_stream(spark, source + "/*", schemas.REVIEW)
+    reviews = jobs.read_stream(spark, source + "/*", schemas.REVIEW, max_bytes=1)
     query = jobs.review_fact_stream(
         reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
         src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/ck", available_now=True,
@@ -88,7 +88,7 @@ def test_business_ratings_count_resent_reviews_once(spark, sf_dir):
     first.limit(50).write.mode("overwrite").parquet(os.path.join(source, "part99"))
     work = tempfile.mkdtemp(prefix="stream-work-")
     src = inputs(spark, sf_dir)
-    reviews = jobs.read_stream(spark, source + "/*", schemas.REVIEW)
+    reviews = jobs.read_stream(spark, source + "/*", schemas.REVIEW, max_bytes=1)
     query = jobs.business_rating_stream(
         reviews, src.table("business"), src.rows("business"), f"{work}/table", f"{work}/ck", available_now=True
     )
@@ -104,7 +104,7 @@ def test_daily_counts_keep_late_requests_and_drop_retries(spark, sf_dir):
         part.write.mode("overwrite").parquet(os.path.join(folder, f"part{i:02d}"))
     table.limit(10).write.mode("overwrite").parquet(os.path.join(folder, "part99"))
     work = tempfile.mkdtemp(prefix="stream-work-")
-    requests = jobs.read_stream(spark, folder + "/*", schemas.REC_REQUESTS)
+    requests = jobs.read_stream(spark, folder + "/*", schemas.REC_REQUESTS, max_bytes=1)
     query = jobs.daily_request_counts_stream(requests, f"{work}/table", f"{work}/ck", available_now=True)
     jobs.run_to_end(query)
     assert_same(jobs.read_snapshot(spark, f"{work}/table"), duck(sf_dir), streams.DAILY_REQUEST_COUNTS_STREAM_SQL)
@@ -129,7 +129,7 @@ def test_review_fact_stream_restart_neither_loses_nor_repeats(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stream-work-")
 
     def make_query(path):
-        reviews = jobs.read_stream(spark, path, schemas.REVIEW)
+        reviews = jobs.read_stream(spark, path, schemas.REVIEW, max_bytes=1)
         return jobs.review_fact_stream(
             reviews, src.table("business"), src.table("users"), src.business_ids, src.user_ids,
             src.rows("business"), src.rows("users"), f"{work}/fact", f"{work}/ck", available_now=True,
@@ -145,7 +145,7 @@ def test_request_validation_stream_restart_neither_loses_nor_repeats(spark, sf_d
     work = tempfile.mkdtemp(prefix="stream-work-")
 
     def make_query(path):
-        requests = jobs.read_stream(spark, path, schemas.REC_REQUESTS)
+        requests = jobs.read_stream(spark, path, schemas.REC_REQUESTS, max_bytes=1)
         return jobs.request_validation_stream(
             requests, src.table("users"), src.rows("users"), f"{work}/ok", f"{work}/bad", f"{work}/ck", available_now=True
         )
