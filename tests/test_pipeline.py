@@ -42,7 +42,7 @@ def test_models_refuse_to_overwrite_and_answer_requests(spark, written):
     with pytest.raises(FileExistsError):
         pipeline.run(written, "als_train_all")
     report = pipeline.run(written, "recommend_for_requests")["recommend_for_requests"]
-    assert report["answered_requests"] >= 0
+    assert report["answered_requests"] > 0
     answers = spark.read.json(written.path("recommendations", "requests")).collect()
     for row in answers:
         ranks = [r["rank"] for r in row["recommendations"]]

@@ -148,3 +148,11 @@ def test_block_scorer_edge_cases():
     assert got["no-seen"] == [(7, 4.0)]
     # Every score is 0: the smaller item ids win.
     assert got["ties"] == [(7, 0.0), (8, 0.0)]
+
+
+@pytest.mark.parametrize("query", ["als_train_all", "als_train_restaurants"])
+def test_models_beat_the_mean_on_held_out_ratings(spark, sf01_dir, query):
+    from reviewlens.plans import recommend as queries
+
+    row = getattr(queries, query)(spark, sf01_dir).first()
+    assert row["test_rows"] > 0 and row["rmse"] < row["baseline_rmse"]
