@@ -14,8 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Text bytes handled at once; longer texts are hashed piece by piece.
-SLICE_BYTES = 1 << 21
+# Text bytes handled at once, which keeps the arrays small; longer texts are hashed piece by piece.
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
