@@ -71,6 +71,27 @@ def user_dictionary(users: DataFrame, business_count: int) -> Dictionary:
     return dense_ids(users, "user_id", "uid", offset=business_count + 1)
 
 
+def extended(known: Dictionary, rows: DataFrame, offset: int) -> Dictionary:
+    """``known`` with the keys of ``rows`` that it lacks, numbered from ``offset`` in code-point order.
+
+    No known id changes. The new column ``is_new`` marks the added keys.
+    """
+    new = dense_ids(rows.join(known.table, known.key, "left_anti"), known.key, known.id_col, offset)
+    table = known.table.withColumn("is_new", F.lit(False)).unionByName(new.table.withColumn("is_new", F.lit(True)))
+    return Dictionary(table, known.size + new.size, known.key, known.id_col)
+
+
+def update_dictionaries(business_ids: Dictionary, user_ids: Dictionary, business: DataFrame, users: DataFrame) -> tuple[Dictionary, Dictionary]:
+    """Both dictionaries with newly arrived keys: businesses first, then users, after all known ids.
+
+    The id between the first businesses and users stays unused, so the next
+    free id is the number of known keys plus one. An update with the same
+    tables adds nothing.
+    """
+    businesses = extended(business_ids, business, business_ids.size + user_ids.size + 1)
+    return businesses, extended(user_ids, users, businesses.size + user_ids.size + 1)
+
+
 def users_with_dense_ids(users: DataFrame, user_ids: Dictionary) -> DataFrame:
     """Each users row with its string key replaced by the dense id, other columns unchanged."""
     other = [c for c in users.columns if c != "user_id"]

@@ -64,6 +64,12 @@ def seen_items(fact: DataFrame) -> DataFrame:
     return fact.select("user_id", F.col("business_id").alias("item_id")).distinct()
 
 
+def reviewed_by_one(fact: DataFrame) -> DataFrame:
+    """``(user_id, item_id)`` of businesses that a single reviewer has fact rows for."""
+    reviewers = fact.groupBy(F.col("business_id").alias("item_id")).agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("_last"))
+    return reviewers.where(F.col("user_id") == F.col("_last")).select("user_id", "item_id")
+
+
 def candidate_pool(fact: DataFrame) -> DataFrame:
     """Open city businesses with at least one fact row, by dense id."""
     return fact.where(F.col("business_is_open") == 1).select(F.col("business_id").alias("item_id")).distinct()
@@ -329,8 +335,13 @@ def answer_requests(
     details: DataFrame,
     item_bound: int,
     request_bound: int,
+    exclude_seen: bool = True,
 ) -> DataFrame:
-    """Top-n unseen open city businesses for every valid request, with display details.
+    """Top-n open city businesses for every valid request, with display details.
+
+    Leaves out what the user reviewed. Without ``exclude_seen`` only
+    businesses that nobody else reviewed are left out, and the column
+    ``reviewed`` tells which ones the user reviewed.
 
     ``models`` maps "all" and "restaurants" to ``(user_factors, item_factors)``;
     a request's segment picks one (exactly "Restaurants" picks the restaurant
@@ -343,9 +354,12 @@ def answer_requests(
     targets = resolved.where(F.col("n") >= 1).select(
         F.col("request_id").alias("target_id"), F.col("_uid").alias("user_id"), F.col("n").alias("k"), segment_model("segment").alias("model")
     )
-    answers = top_unseen_by_model(
-        targets, models, candidate_pool(fact), seen_items(fact), item_bound, request_bound, user_bound=user_rows
-    )
+    left_out = seen_items(fact) if exclude_seen else reviewed_by_one(fact)
+    answers = top_unseen_by_model(targets, models, candidate_pool(fact), left_out, item_bound, request_bound, user_bound=user_rows)
+    if not exclude_seen:
+        asked = answers.join(targets.select("target_id", "user_id"), "target_id")
+        seen = seen_items(fact).withColumn("reviewed", F.lit(True))
+        answers = join_dimension(asked, seen, ["user_id", "item_id"], None, how="left", salt_by=F.xxhash64("target_id")).fillna(False, ["reviewed"])
     enriched = join_dimension(answers, details, "item_id", item_bound, salt_by=F.xxhash64("target_id"))
     return enriched.select(
         F.col("target_id").alias("request_id"),
@@ -358,6 +372,7 @@ def answer_requests(
         "latitude",
         "longitude",
         "link",
+        *([] if exclude_seen else ["reviewed"]),
         "score",
     )
 
@@ -380,6 +395,34 @@ def geo_bounds(points: DataFrame, key: str) -> DataFrame:
     )
 
 
+def hit_rate(ratings: DataFrame, fit, item_bound: int, user_bound: int, k: int = 10) -> DataFrame:
+    """How often a top-``k`` list made from past ratings holds something the reviewer liked later.
+
+    ``ratings`` has ``user_id``, ``item_id``, ``rate`` and ``past``. ``fit``
+    turns past ratings into ``(user_factors, item_factors)``. Tested are
+    reviewers who later gave 4 or 5 stars to a rated business that was new to
+    them. One row: how many they are, and the share with a hit in the model's
+    list and in that of the most rated businesses.
+    """
+    past = ratings.where("past")
+    known = past.select("user_id", "item_id").distinct()
+    popular = past.groupBy(F.col("item_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("features"))
+    items = popular.select(F.col("id").alias("item_id"))
+    liked = ratings.where(~F.col("past") & F.col("rate").isin(4, 5)).select("user_id", "item_id").distinct()
+    liked = liked.join(items, "item_id", "left_semi").join(known, ["user_id", "item_id"], "left_anti").join(known, "user_id", "left_semi")
+    tested = liked.select("user_id").distinct()
+    asked = tested.select(F.col("user_id").cast("string").alias("target_id"), "user_id", F.lit(k).alias("k"))
+    # Popularity is a model with one factor: 1 for each reviewer, the number of ratings for each business.
+    everyone = tested.select(F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("features"))
+    result = tested
+    for name, factors in (("model", fit(past)), ("popular", (everyone, popular))):
+        top = top_unseen_items(asked, *factors, items, known, item_bound, user_bound)
+        hits = top.select(F.col("target_id").cast("bigint").alias("user_id"), "item_id").join(liked, ["user_id", "item_id"])
+        result = result.join(hits.select("user_id", F.lit(1).alias(name)).distinct(), "user_id", "left")
+    rates = [F.avg(F.coalesce(name, F.lit(0))).alias(f"{name}_hit_rate") for name in ("model", "popular")]
+    return result.agg(F.count("*").alias("tested"), *rates)
+
+
 def recommendation_markers(answers: DataFrame) -> DataFrame:
     """Ranked map markers with links for located recommendations."""
     located = answers.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

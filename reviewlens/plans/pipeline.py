@@ -121,6 +121,17 @@ def user_id_dictionary(job: Job) -> dict:
     return {"user_id_dictionary": found.size}
 
 
+def id_dictionary_update(job: Job) -> dict:
+    """Add new businesses and reviewers to the stored dictionaries; every stored id stays.
+
+    The updated dictionaries go to a folder of their own, so a stopped update leaves the old ones in use.
+    """
+    updated = ids.update_dictionaries(*dictionaries(job), job.raw("business"), job.raw("users"))
+    for name, found in zip(("business_ids", "user_ids"), updated, strict=True):
+        io.sink_csv(found.table.drop("is_new"), job.path("dictionaries_updated", name))
+    return {"business_ids": updated[0].size, "user_ids": updated[1].size}
+
+
 # ---------------------------------------------------------------------------
 # Facts and ratings
 
@@ -295,31 +306,51 @@ def als_train_restaurants(job: Job) -> dict:
     return _train(job, "Restaurants", "restaurants")
 
 
-def _models(job: Job) -> dict[str, tuple[DataFrame, DataFrame]]:
+def als_final_models(job: Job) -> dict:
+    """Fit both segment models on every rating and save them for the server."""
+    report = {}
+    for name in ("all", "restaurants"):
+        path = job.path("models", f"{name}_final")
+        if not job.overwrite and als.model_versions(job.spark, path):
+            raise FileExistsError(f"model {path} exists; ask for overwrite to replace it")
+        final = als.train_final(job.json(schemas.RATINGS, "ratings", name))
+        if final:
+            als.save_model(final.model, path, overwrite=job.overwrite)
+            report[name] = {"train_rows": final.train_rows, "fit_rmse": final.fit_rmse, "baseline_rmse": final.baseline_rmse}
+    return report
+
+
+def _models(job: Job, suffix: str = "") -> dict[str, tuple[DataFrame, DataFrame]]:
     """Each saved model loaded once, as factor tables."""
     out = {}
-    for name, folder in (("all", "all"), ("restaurants", "restaurants")):
-        model = als.load_model(job.path("models", folder))
+    for name in ("all", "restaurants"):
+        model = als.load_model(job.path("models", f"{name}{suffix}"))
         out[name] = (model.userFactors, model.itemFactors)
     return out
 
 
 def recommend_for_requests(job: Job) -> dict:
     """Answer every request with the saved models; one JSON line per request with its ranked list."""
+    return _answer_requests(job, _models(job), "requests")
+
+
+def recommend_including_reviewed(job: Job) -> dict:
+    """The same with the final models and without leaving out what the user reviewed."""
+    return _answer_requests(job, _models(job, "_final"), "requests_including_reviewed", exclude_seen=False)
+
+
+def _answer_requests(job: Job, models: dict[str, tuple[DataFrame, DataFrame]], folder: str, exclude_seen: bool = True) -> dict:
     _, user_ids = dictionaries(job)
     fact = job.json(schemas.REVIEW_FACT, "review_fact")
     city = job.json(schemas.CITY_BUSINESSES, "city_businesses")
     links = facts.business_links(job.raw("business"), job.raw("business_urls"), job.city)
     answers = recommend.answer_requests(
-        job.raw("rec_requests"), user_ids.table, user_ids.size, fact, _models(job),
-        recommend.business_details(city, links), job.rows("business"), job.rows("rec_requests"),
-    )
-    per_request = answers.groupBy("request_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("rank", "business_id", "name", "address", "stars", "latitude", "longitude", "link", "score"))
-        ).alias("recommendations")
+        job.raw("rec_requests"), user_ids.table, user_ids.size, fact, models,
+        recommend.business_details(city, links), job.rows("business"), job.rows("rec_requests"), exclude_seen,
     )
-    written = write_counted(per_request, lambda d: io.sink_json(d, job.path("recommendations", "requests")), "answers")
+    shown = F.struct(*[c for c in answers.columns if c not in ("request_id", "item_id")])
+    per_request = answers.groupBy("request_id").agg(F.array_sort(F.collect_list(shown)).alias("recommendations"))
+    written = write_counted(per_request, lambda d: io.sink_json(d, job.path("recommendations", folder)), "answers")
     return {"answered_requests": written, "models_loaded": 2}
 
 
@@ -401,6 +432,7 @@ def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], table_
 JOBS: dict[str, Callable[[Job], dict]] = {
     "business_id_dictionary": business_id_dictionary,
     "user_id_dictionary": user_id_dictionary,
+    "id_dictionary_update": id_dictionary_update,
     "city_businesses": city_businesses,
     "city_review_fact": city_review_fact,
     "city_wide_fact": city_wide_fact,
@@ -415,7 +447,9 @@ JOBS: dict[str, Callable[[Job], dict]] = {
     "request_validation": request_validation,
     "als_train_all": als_train_all,
     "als_train_restaurants": als_train_restaurants,
+    "als_final_models": als_final_models,
     "recommend_for_requests": recommend_for_requests,
+    "recommend_including_reviewed": recommend_including_reviewed,
     "recommend_all_reviewers": recommend_all_reviewers,
 }
 

@@ -13,8 +13,7 @@ from reviewlens.session import scratch_path
 
 SEGMENTS = {"all": "all", "restaurants": "Restaurants"}
 
-# How many of the busiest reviewers the candidate-pair query pairs by default,
-# and the most targets it accepts: pairing is only meant for bounded sets.
+# How many of the busiest reviewers the candidate-pair query pairs by default.
 DEFAULT_PAIR_TARGETS = 5
 
 
@@ -172,6 +171,29 @@ def als_train_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
     return _training_report(spark, "Restaurants", trained(inputs(spark, base_dir), "restaurants"))
 
 
+def final_model(src: Inputs, model: str) -> als.FinalModel | None:
+    """The named segment's model on every rating, fitted once per session and folder."""
+    cache = _cache(src)
+    if ("final", model) not in cache:
+        cache["final", model] = als.train_final(src.ratings(SEGMENTS[model]))
+    return cache["final", model]
+
+
+FINAL_REPORT = "segment string, rank int, reg_param double, max_iter int, train_rows bigint, users bigint, items bigint, fit_rmse double, baseline_rmse double"
+
+
+def final_report(segment: str, final: als.FinalModel) -> tuple:
+    """One row of ``FINAL_REPORT``."""
+    return (segment, als.RANK, als.REG_PARAM, als.MAX_ITER, final.train_rows, final.users, final.items, final.fit_rmse, final.baseline_rmse)
+
+
+def als_final_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the models to serve on every rating and report how well they fit."""
+    src = inputs(spark, base_dir)
+    fitted = [(segment, final_model(src, model)) for model, segment in SEGMENTS.items()]
+    return spark.createDataFrame([final_report(segment, final) for segment, final in fitted if final], FINAL_REPORT)
+
+
 def rating_split(spark: SparkSession, base_dir: str, seed: int = als.DEFAULT_SEED) -> DataFrame:
     """Every city rating labelled train or test, pairs kept on one side."""
     return als.split_ratings(inputs(spark, base_dir).ratings("all"), seed=seed)
@@ -218,11 +240,11 @@ def details(src: Inputs) -> DataFrame:
     return recommend.business_details(src.city_businesses(), links)
 
 
-def answer_requests_with(src: Inputs, models: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def answer_requests_with(src: Inputs, models: dict[str, tuple[DataFrame, DataFrame]], exclude_seen: bool = True) -> DataFrame:
     """Every request answered with the given ``model -> (user_factors, item_factors)``."""
     return recommend.answer_requests(
         src.table("rec_requests"), src.user_ids.table, src.user_ids.size, src.fact(), models, details(src),
-        src.rows("business"), src.rows("rec_requests"),
+        src.rows("business"), src.rows("rec_requests"), exclude_seen,
     )
 
 
@@ -242,6 +264,32 @@ def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return answers.drop("item_id")
 
 
+def recommend_including_reviewed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every request with the final models from all that others reviewed, the user's own places included."""
+    src = inputs(spark, base_dir)
+    fitted = {model: final_model(src, model) for model in SEGMENTS}
+    nothing = spark.createDataFrame([], "id int, features array<double>")
+    factors = {name: (f.model.userFactors, f.model.itemFactors) if f else (nothing, nothing) for name, f in fitted.items()}
+    return answer_requests_with(src, factors, exclude_seen=False).drop("item_id")
+
+
+def recommendation_hit_rate(spark: SparkSession, base_dir: str, split_date: str = "2017-01-01") -> DataFrame:
+    """Hit rate of the general model and of plain popularity on reviews from ``split_date`` on."""
+    src = inputs(spark, base_dir)
+    rated = src.fact(("review_id",)).where(F.col("user_rate_stars").between(1, 5) & F.col("review_date").isNotNull()).dropDuplicates(["review_id"])
+    ratings = rated.select(
+        "user_id", F.col("business_id").alias("item_id"), F.col("user_rate_stars").alias("rate"), (F.col("review_date") < F.lit(split_date).cast("date")).alias("past")
+    )
+    path = scratch_path(spark, "dated-ratings")
+    ratings.write.parquet(path)
+
+    def fit(past: DataFrame) -> tuple[DataFrame, DataFrame]:
+        model = als.fit_model(past, blocks=als.block_count(past.count()))
+        return model.userFactors, model.itemFactors
+
+    return recommend.hit_rate(spark.read.parquet(path), fit, src.rows("business"), src.rows("users"))
+
+
 def recommend_all_reviewers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k best unseen open city businesses for every reviewer, by the general model."""
     src = inputs(spark, base_dir)

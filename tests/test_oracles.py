@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from reviewlens.plans import dashboard, facts, graph, profiles, quality, recommend, streams, text
+from reviewlens.plans import dashboard, facts, graph, profiles, quality, recommend, streams, text, trends
 
 CASES = [
     (facts, "business_id_dictionary"),
@@ -68,6 +68,9 @@ CASES = [
     (quality, "review_ingest_quarantine"),
     (quality, "friend_graph_components"),
     (quality, "reviewer_business_components"),
+    (trends, "friend_favourites"),
+    (trends, "business_rating_trend"),
+    (trends, "reviewer_cohort_retention"),
     (streams, "review_fact_stream"),
     (streams, "business_rating_stream"),
     (streams, "user_category_histogram_stream"),

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import als, recommend
+from reviewlens.plans import recommend as plans
+from reviewlens.plans.inputs import inputs
 
 
 def test_split_keeps_pairs_together_and_is_repeatable(spark):
@@ -156,3 +158,45 @@ def test_models_beat_the_mean_on_held_out_ratings(spark, sf01_dir, query):
 
     row = getattr(queries, query)(spark, sf01_dir).first()
     assert row["test_rows"] > 0 and row["rmse"] < row["baseline_rmse"]
+
+
+def test_final_models_fit_every_rating(spark, sf01_dir):
+    report = {r["segment"]: r for r in plans.als_final_models(spark, sf01_dir).collect()}
+    assert set(report) == {"all", "Restaurants"}
+    for segment, row in report.items():
+        ratings = inputs(spark, sf01_dir).ratings(segment).where("rate IS NOT NULL")
+        assert row["train_rows"] == ratings.count()
+        assert row["users"] == ratings.select("user_id").distinct().count()
+        assert 0 < row["fit_rmse"] < row["baseline_rmse"]
+
+
+def test_answers_including_reviewed_places(spark, sf01_dir):
+    src = inputs(spark, sf01_dir)
+    answers = plans.recommend_including_reviewed(spark, sf01_dir).toPandas()
+    fact = src.fact().where("business_is_open = 1").select("user_sid", "business_sid").distinct().toPandas()
+    reviewers = fact.groupby("business_sid")["user_sid"].agg(set)
+    user_of = dict(src.table("rec_requests").select("request_id", "user_id").distinct().collect())
+    assert len(answers) and answers["reviewed"].any() and not answers["reviewed"].all()
+    for request, own in answers.sort_values(["request_id", "rank"]).groupby("request_id"):
+        assert own["rank"].tolist() == list(range(1, len(own) + 1))
+        assert own["score"].is_monotonic_decreasing
+        for business, reviewed in zip(own["business_id"], own["reviewed"], strict=True):
+            assert reviewers[business] - {user_of[request]}
+            assert reviewed == (user_of[request] in reviewers[business])
+
+
+def test_hit_rate_of_small_ratings(spark):
+    # Users 1 and 2 are tested: 1 later likes item 12, 2 later likes item 13; user 3 has no past.
+    rows = [(1, 11, 5, True), (2, 11, 4, True), (4, 12, 3, True), (5, 12, 3, True), (4, 13, 2, True), (1, 12, 5, False), (2, 13, 4, False), (3, 11, 5, False), (4, 11, 2, False), (5, 99, 5, False)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rate int, past boolean")
+    users = spark.createDataFrame([(u, [1.0]) for u in (1, 2, 4, 5)], "id long, features array<double>")
+    items = spark.createDataFrame([(11, [3.0]), (12, [1.0]), (13, [2.0])], "id long, features array<double>")
+    row = recommend.hit_rate(ratings, lambda past: (users, items), 10, 10, k=1).first()
+    assert tuple(row) == (2, 0.5, 0.5)
+    nobody = recommend.hit_rate(ratings.where("past"), lambda past: (users, items), 10, 10).first()
+    assert tuple(nobody) == (0, None, None)
+
+
+def test_hit_rate_on_reviews(spark, sf01_dir):
+    row = plans.recommendation_hit_rate(spark, sf01_dir).first()
+    assert row["tested"] > 0 and 0 <= row["model_hit_rate"] <= 1 and 0 < row["popular_hit_rate"] <= 1
