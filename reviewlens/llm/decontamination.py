@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.frames import map_batches
 from reviewlens.llm.words import NON_WORD, Words, runs, text_slices
 
 SEED_WORDS = 3
@@ -185,7 +186,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[ItemIndex]:
             seen = np.flatnonzero(documents)
             yield pa.RecordBatch.from_pydict({"seed": seen, "documents": documents[seen]})
 
-        counts = docs.select("text").mapInArrow(count_seeds, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("n"))
+        counts = docs.select("text").transform(map_batches, count_seeds, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("n"))
         yield index.rare({r["seed"]: r["n"] for r in counts.collect()})
 
 
@@ -214,7 +215,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
                 )
 
         items = pa.array(index.ids).type
-        found.append(docs.select("doc_id", "text").mapInArrow(match, schema))
+        found.append(docs.select("doc_id", "text").transform(map_batches, match, schema))
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
@@ -229,5 +230,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
                 keep[[r[0] for r in find_items(batch, index, bits) if r[2] >= min_score]] = False
                 yield batch.filter(pa.array(keep))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = docs.transform(map_batches, clean, docs.schema)
     return docs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,21 @@ from reviewlens.session import scratch_path
 # Largest set of row keys, in rows, that is shipped whole to every task (about 16 bytes a row).
 BROADCAST_KEYS = 2_000_000
 
+# Bytes of rows handed to Python at once; long texts make batches of fewer rows.
+BATCH_BYTES = 8 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(frame: DataFrame, function: Callable, schema) -> DataFrame:
+    """``mapInArrow`` on small batches, which bounds the memory of executors and Python workers.
+
+    Sets the session's limit to ``BATCH_BYTES`` unless the session already has one.
+    """
+    conf = frame.sparkSession.conf
+    if _BATCH_LIMIT not in conf.getAll:
+        conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+    return frame.mapInArrow(function, schema)
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""

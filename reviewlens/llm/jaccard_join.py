@@ -36,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import stored, with_keys
+from reviewlens.llm.frames import map_batches, stored, with_keys
 from reviewlens.llm.repeats import combine, rows_of_key, scattered
 from reviewlens.llm.words import mix, shingle_sets
 from reviewlens.operators.components import component_labels
@@ -90,7 +90,7 @@ def document_sets(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary")
+    return docs.select("doc_id", "text").transform(map_batches, build, f"doc_id {id_type}, n_shingles long, set_id long, shingles binary")
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,7 @@ def _near_enough(sets: DataFrame, percent: int) -> DataFrame:
                 names=["key", "set_id", "found"],
             )
 
-    rows = sets.mapInArrow(regions, "key long, set_id long, found int").withColumn("rows", rows_of_key())
+    rows = sets.transform(map_batches, regions, "key long, set_id long, found int").withColumn("rows", rows_of_key())
     found = F.when((F.col("found") == 0) & (F.col("rows") > 1), 1).otherwise(F.col("found"))
     return rows.groupBy("set_id").agg(F.sum(found).alias("found")).where("found >= 0").select("set_id")
 
@@ -151,7 +151,7 @@ def _shared_regions(sets: DataFrame, percent: int) -> DataFrame:
             members = pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)).astype(np.int32)), pa.array(ids[row[order]]))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), members], names=["key", "members"])
 
-    rows = sets.mapInArrow(owners, "key long, members array<long>")
+    rows = sets.transform(map_batches, owners, "key long, members array<long>")
     rows = rows.withColumn("sharing", F.sum(F.size("members")).over(Window.partitionBy("key"))).where("sharing > 1")
     rows = rows.select("key", "sharing", F.explode("members").alias("set_id")).join(sets.select("set_id", "n_shingles"), "set_id")
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("sharing", "key"))
@@ -245,7 +245,7 @@ def _divided(regions: DataFrame, large: DataFrame, percent: int, level: int) ->
             )
 
     dealt = both.repartition("region", "slice").sortWithinPartitions("region", "slice", "member", "set_id")
-    return dealt.mapInArrow(assign, "region long, set_id long, n_shingles long, shingles binary, parent long")
+    return dealt.transform(map_batches, assign, "region long, set_id long, n_shingles long, shingles binary, parent long")
 
 
 def _in_blocks(regions: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import stored
+from reviewlens.llm.frames import map_batches, stored
 
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
@@ -190,7 +190,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names=["doc_id", *rows])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = stored(docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {id_type}, {_SCANNED}"), "personal-data")
+    found = stored(docs.select("doc_id", "text").transform(map_batches, scan, f"doc_id {id_type}, {_SCANNED}"), "personal-data")
 
     patterns = found.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.shape").count().orderBy("votes", "shape").collect()
     accepted: list[int] = []

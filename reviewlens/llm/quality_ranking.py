@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from reviewlens.llm.frames import map_batches
 from reviewlens.llm.words import Words, text_slices
 
 # Labelled documents used to fit the model; its size does not depend on the corpus.
@@ -137,7 +138,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column("_good").cast(pa.float64()), rows], names=["good", "measures"])
 
     schema = StructType([StructField("good", DoubleType()), StructField("measures", ArrayType(DoubleType()))])
-    table = texts.mapInArrow(measure, schema).toPandas().sort_values(["good", "measures"], key=lambda c: c.map(lambda v: tuple(v) if hasattr(v, "__len__") else v))
+    table = texts.transform(map_batches, measure, schema).toPandas().sort_values(["good", "measures"], key=lambda c: c.map(lambda v: tuple(v) if hasattr(v, "__len__") else v))
     measures = np.array(table["measures"].tolist(), dtype=float).reshape(-1, MEASURES)
     return fit_preferences(measures, table["good"].to_numpy() == 1)
 
@@ -153,4 +154,4 @@ def score_quality(docs: DataFrame, model: QualityModel, into: str = "score") ->
             scores = pa.array(model.score(text_measures(batch)))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, into])
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(into, DoubleType())]))
+    return docs.transform(map_batches, score, StructType([*docs.schema.fields, StructField(into, DoubleType())]))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import stored
+from reviewlens.llm.frames import map_batches, stored
 from reviewlens.llm.repeats import combine, rows_of_key, scattered
 from reviewlens.llm.words import Words, runs, text_slices
 
@@ -110,9 +110,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int =
             yield _rows(batch.column("doc_id"), keys, owners, starts)
 
     repeats = (F.col("rows") > 1) | F.col("known")
-    matches = texts.mapInArrow(sample, schema).withColumn("rows", rows_of_key()).where(repeats)
+    matches = texts.transform(map_batches, sample, schema).withColumn("rows", rows_of_key()).where(repeats)
     matches = stored(matches.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "matches")
-    windows = texts.join(matches, "doc_id").mapInArrow(extend, schema).withColumn("rows", rows_of_key()).where(repeats)
+    windows = texts.join(matches, "doc_id").transform(map_batches, extend, schema).withColumn("rows", rows_of_key()).where(repeats)
 
     # Windows that overlap or touch the one before belong to the same passage.
     by_start = Window.partitionBy("doc_id").orderBy("start")

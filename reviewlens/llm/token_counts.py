@@ -19,6 +19,8 @@ from math import log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reviewlens.llm.frames import map_batches
+
 MARK = "▁"
 # Score of one byte of a character that no piece covers.
 BYTE_SCORE = -20.0
@@ -99,4 +101,4 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], names=["doc_id", "n_words", "n_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_words long, n_tokens long")
+    return docs.select("doc_id", "text").transform(map_batches, count, f"doc_id {id_type}, n_words long, n_tokens long")

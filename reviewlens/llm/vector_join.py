@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import stored
+from reviewlens.llm.frames import map_batches, stored
 from reviewlens.operators.components import component_labels
 
 MIN_COSINE = 0.93
@@ -77,7 +77,7 @@ def _cells(vectors: DataFrame, min_cosine: float) -> DataFrame:
                 np.maximum.at(size, home, distance.min(axis=1))
                 yield pa.RecordBatch.from_pydict({"part": np.full(len(size), part), "cell": np.arange(len(size)), "radius": size, "n": np.bincount(home, minlength=len(size))})
 
-    found = vectors.mapInArrow(radii, "part long, cell long, radius double, n long").groupBy("part", "cell").agg(F.max("radius").alias("radius"), F.sum("n").alias("n"))
+    found = vectors.transform(map_batches, radii, "part long, cell long, radius double, n long").groupBy("part", "cell").agg(F.max("radius").alias("radius"), F.sum("n").alias("n"))
     reach, blocks = {}, {}
     for r in found.orderBy("part", "cell").collect():
         reach.setdefault(r["part"], []).append(r["radius"])
@@ -101,7 +101,7 @@ def _cells(vectors: DataFrame, min_cosine: float) -> DataFrame:
                 )
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(assign, f"part long, cell long, block long, visits boolean, node long, copies long, vector {kind}")
+    return vectors.transform(map_batches, assign, f"part long, cell long, block long, visits boolean, node long, copies long, vector {kind}")
 
 
 def _links(nodes, counts, others) -> pa.RecordBatch:
@@ -194,7 +194,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     ).agg(F.count("*").alias("copies"))
     cells = _cells(stored(distinct, "vectors"), min_cosine)
     sorted_cells = cells.repartition("part", "cell", "block").sortWithinPartitions("part", "cell", "block", "visits")
-    found = stored(sorted_cells.mapInArrow(lambda batches: _join_cells(batches, min_cosine), "node long, links long, other long"), "vector-links")
+    found = stored(sorted_cells.transform(map_batches, lambda batches: _join_cells(batches, min_cosine), "node long, links long, other long"), "vector-links")
     counts = found.where("node = other").groupBy("node").agg(F.sum("links").alias("n_links"))
     groups = component_labels(found.where("node != other").toDF("src", "links", "dst")).toDF("node", "group")
     owners = named.where("usable").join(counts, "node").join(groups, "node", "left").select("vec_id", "n_links", F.coalesce("group", "node").alias("group"))
