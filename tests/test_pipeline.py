@@ -65,3 +65,22 @@ def test_jobs_read_json_line_dumps(spark, sf_dir):
     pipeline.run(job, "dictionaries")
     pipeline.run(job, "city_review_fact")
     assert_same(job.json(schemas.REVIEW_FACT, "review_fact"), duck(sf_dir), facts.CITY_REVIEW_FACT_SQL)
+
+
+def test_final_models_answer_with_reviewed_places(spark, written):
+    report = pipeline.run(written, "als_final_models")["als_final_models"]
+    assert report["all"]["fit_rmse"] < report["all"]["baseline_rmse"]
+    with pytest.raises(FileExistsError):
+        pipeline.run(written, "als_final_models")
+    assert pipeline.run(written, "recommend_including_reviewed")["recommend_including_reviewed"]["answered_requests"] > 0
+    answers = spark.read.json(written.path("recommendations", "requests_including_reviewed"))
+    assert answers.where("exists(recommendations, r -> r.reviewed)").count() > 0
+
+
+def test_dictionary_update_without_new_keys_changes_nothing(spark, sf_dir, written):
+    pipeline.run(written, "id_dictionary_update")
+    for name, schema, sql in (
+        ("business_ids", schemas.BUSINESS_IDS, facts.BUSINESS_ID_DICTIONARY_SQL),
+        ("user_ids", schemas.USER_IDS, facts.USER_ID_DICTIONARY_SQL),
+    ):
+        assert_same(io.scan_csv(spark, written.path("dictionaries_updated", name), schema), duck(sf_dir), sql)
