@@ -1,11 +1,11 @@
 """Find benchmark items inside training documents, edited copies included.
 
-Runs of three words of the benchmark are seeds. One pass over the corpus
-counts in how many documents each occurs; an item keeps its rare ones, rare
-by the standards of that item, so that an item leaked a million times still
-has seeds. A second pass looks the seeds up in every text and aligns the
-words around each hit with the item (Smith-Waterman), which tolerates
-changed, missing and added words.
+Runs of three words of the benchmark are seeds, common ones too, so that it
+doesn't matter how often an item leaked or which part of it. One pass over
+the corpus looks them up in every text. Around each hit, the item's words that
+occur there are counted first; where they are too few for the wanted score,
+no alignment can reach it. The other places are aligned with the item
+(Smith-Waterman), which tolerates changed, missing and added words.
 
 Texts never leave the task that reads them. The benchmark is shipped to the
 tasks in blocks of bounded size; a larger benchmark takes more passes.
@@ -30,6 +30,8 @@ SEED_WORDS = 3
 MIN_SCORE = 0.5
 # Benchmark words that are shipped to the tasks at once.
 BLOCK_WORDS = 2_000_000
+# Places in a slice of texts that are looked at together; more are taken item by item.
+MAX_PLACES = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -66,15 +68,18 @@ class ItemIndex:
         distinct, begin = np.unique(seeds[order], return_index=True)
         return cls(ids, words, first, distinct, np.append(begin, len(seeds)), item[order], offset[order])
 
-    def rare(self, documents: dict[int, int]) -> ItemIndex:
-        """Keep each item's seeds that are not far more frequent than its rarest quarter."""
-        counts = np.array([documents.get(k, 0) for k in range(len(self.seeds))])
-        entry = np.repeat(np.arange(len(self.seeds)), np.diff(self.begin))
-        order = np.lexsort((counts[entry], self.item))
-        start = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        quarter = counts[entry][order][np.minimum(start[:-1] + np.diff(start) // 4, max(0, len(entry) - 1))] if len(entry) else np.zeros(len(self.ids))
-        keep = counts[entry] <= 4 * quarter[self.item] + 8
-        return self._sorted(self.ids, self.words, self.first, self.seeds[entry][keep], self.item[keep], self.offset[keep])
+    def parts(self, seed: np.ndarray) -> Iterator[ItemIndex]:
+        """The index, cut between items if the hits ``seed`` make more than ``MAX_PLACES`` places."""
+        sizes = np.diff(self.begin)
+        if sizes[seed].sum() <= MAX_PLACES:
+            yield self
+            return
+        entry = np.repeat(np.arange(len(self.seeds)), sizes)
+        places = np.bincount(self.item, weights=np.bincount(seed, minlength=len(self.seeds))[entry], minlength=len(self.ids))
+        part = (np.cumsum(places) // MAX_PLACES)[self.item]
+        for k in np.unique(part[places[self.item] > 0]):
+            some = part == k
+            yield self._sorted(self.ids, self.words, self.first, self.seeds[entry][some], self.item[some], self.offset[some])
 
 
 def _hits(words: Words, hashes: np.ndarray, index: ItemIndex, filter_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,77 +122,104 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def find_items(batch: pa.RecordBatch, index: ItemIndex, bits: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-    """``(row, item, score, end word)`` for each document row and item that align anywhere."""
+class WordPlaces:
+    """Where each word of a slice of texts occurs."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.count = len(hashes)
+        self.distinct, rank = np.unique(hashes, return_inverse=True)
+        self.keys = np.sort(rank * self.count + np.arange(self.count))
+
+    def shares(self, index: ItemIndex, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Share of each item's words that occur from ``low`` to ``high``; no alignment there scores more."""
+        length = np.diff(index.first)[item]
+        out = np.zeros(len(item))
+        total = np.cumsum(length)
+        done = 0
+        while done < len(item):
+            stop = max(done + 1, int(np.searchsorted(total, total[done] + MAX_PLACES)))
+            size = length[done:stop]
+            row = np.repeat(np.arange(done, stop), size)
+            words = index.words[np.arange(size.sum()) + np.repeat(index.first[item[done:stop]] - np.cumsum(size) + size, size)]
+            rank = np.minimum(np.searchsorted(self.distinct, words), len(self.distinct) - 1)
+            known = self.distinct[rank] == words
+            row, rank = row[known], rank[known]
+            key = rank * self.count
+            place = self.keys[np.minimum(np.searchsorted(self.keys, key + low[row]), self.count - 1)] - key
+            out[done:stop] = np.bincount(row[(place >= low[row]) & (place < high[row])] - done, minlength=stop - done) / size
+            done = stop
+        return out
+
+
+def find_items(batch: pa.RecordBatch, index: ItemIndex, bits: np.ndarray, min_score: float) -> Iterator[tuple[int, int, float, int]]:
+    """``(row, item, score, end word)`` for each document row and item that align with at least ``min_score``."""
     base = 0
     for part, data, offsets in text_slices(batch):
         words = Words(data, offsets, NON_WORD)
         hashes = words.hashes()
-        at, doc, seed = _hits(words, hashes, index, bits)
-        counts = np.diff(index.begin)[seed]
-        entry = np.repeat(index.begin[seed] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum()) if len(seed) else seed
-        doc, item = np.repeat(doc, counts), index.item[entry]
-        start = np.repeat(at, counts) - index.offset[entry]  # where the item would begin
-        order = np.lexsort((start, item, doc))
-        doc, item, start = doc[order], item[order], start[order]
-        length = np.diff(index.first)[item]
-        new = np.ones(len(doc), dtype=bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2)
-        groups = np.flatnonzero(new)
-        if len(groups):
-            doc, item, length = doc[groups], item[groups], length[groups]
-            slack = length // 4 + 2
-            low = np.maximum(start[groups] - slack, words.first[doc])
-            high = np.minimum(start[np.append(groups[1:], len(start)) - 1] + length + slack, words.first[doc + 1])
-            found: dict[tuple[int, int], tuple[float, int]] = {}
-            by_size = np.lexsort((length, high - low))
-            done = 0
-            while done < len(by_size):
-                size = 1
-                while done + size < len(by_size) and (size + 1) * int(high[by_size[done + size]] - low[by_size[done + size]]) <= 400_000:
-                    size += 1
-                some = by_size[done : done + size]
-                done += size
-                columns = np.arange(int((high - low)[some].max()))
-                inside = columns < (high - low)[some][:, None]
-                windows = np.where(inside, hashes[np.minimum(low[some][:, None] + columns, len(hashes) - 1)], np.uint64(1))
-                columns = np.arange(int(length[some].max()))
-                inside = columns < length[some][:, None]
-                texts = np.where(inside, index.words[np.minimum(index.first[item[some]][:, None] + columns, len(index.words) - 1)], np.uint64(0))
-                scores, ends = align(texts, windows)
-                for g, score, end in zip(some.tolist(), (scores / (MATCH * length[some])).tolist(), ends.tolist(), strict=True):
-                    key = (int(doc[g]), int(item[g]))
-                    if score > found.get(key, (0.0, 0))[0]:
-                        found[key] = (score, int(low[g] + end - words.first[doc[g]]))
+        hits = _hits(words, hashes, index, bits)
+        if len(hits[2]):
+            places = WordPlaces(hashes)
+            found = {}
+            for some in index.parts(hits[2]):
+                found |= _align_hits(words, hashes, places, some, hits if some is index else _hits(words, hashes, some, bits), min_score)
             for (row, which), (score, end) in sorted(found.items()):
                 yield base + row, which, score, end
         base += part.num_rows
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The benchmark in blocks of about ``BLOCK_WORDS`` words, each with its rare seeds."""
+def _align_hits(words: Words, hashes: np.ndarray, places: WordPlaces, index: ItemIndex, hits: tuple[np.ndarray, np.ndarray, np.ndarray], min_score: float) -> dict[tuple[int, int], tuple[float, int]]:
+    """Score and end word of the best alignment of each document and item of a slice, from ``min_score``."""
+    at, doc, seed = hits
+    counts = np.diff(index.begin)[seed]
+    entry = np.repeat(index.begin[seed] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    doc, item = np.repeat(doc, counts), index.item[entry]
+    start = np.repeat(at, counts) - index.offset[entry]  # where the item would begin
+    order = np.lexsort((start, item, doc))
+    doc, item, start = doc[order], item[order], start[order]
+    length = np.diff(index.first)[item]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2)
+    groups = np.flatnonzero(new)
+    doc, item, length = doc[groups], item[groups], length[groups]
+    slack = length // 4 + 2
+    low = np.maximum(start[groups] - slack, words.first[doc])
+    high = np.minimum(start[np.append(groups[1:], len(start)) - 1] + length + slack, words.first[doc + 1])
+    likely = places.shares(index, item, low, high) >= min_score
+    doc, item, length, low, high = doc[likely], item[likely], length[likely], low[likely], high[likely]
+    found: dict[tuple[int, int], tuple[float, int]] = {}
+    by_size = np.lexsort((length, high - low))
+    done = 0
+    while done < len(by_size):
+        size = 1
+        while done + size < len(by_size) and (size + 1) * int(high[by_size[done + size]] - low[by_size[done + size]]) <= 400_000:
+            size += 1
+        some = by_size[done : done + size]
+        done += size
+        columns = np.arange(int((high - low)[some].max()))
+        inside = columns < (high - low)[some][:, None]
+        windows = np.where(inside, hashes[np.minimum(low[some][:, None] + columns, len(hashes) - 1)], np.uint64(1))
+        columns = np.arange(int(length[some].max()))
+        inside = columns < length[some][:, None]
+        texts = np.where(inside, index.words[np.minimum(index.first[item[some]][:, None] + columns, len(index.words) - 1)], np.uint64(0))
+        scores, ends = align(texts, windows)
+        for g, score, end in zip(some.tolist(), (scores / (MATCH * length[some])).tolist(), ends.tolist(), strict=True):
+            key = (int(doc[g]), int(item[g]))
+            if score >= min_score and score > found.get(key, (0.0, 0))[0]:
+                found[key] = (score, int(low[g] + end - words.first[doc[g]]))
+    return found
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """The benchmark in blocks of about ``BLOCK_WORDS`` words."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = 1 + total // (5 * BLOCK_WORDS)
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).orderBy("item_id", "text").collect()
         index = ItemIndex.build([r["item_id"] for r in rows], [r["text"] for r in rows])
-        if not len(index.seeds):
-            continue
-        bits = _filter_bits(index)
-
-        def count_seeds(batches: Iterable[pa.RecordBatch], index=index, bits=bits) -> Iterator[pa.RecordBatch]:
-            documents = np.zeros(len(index.seeds), dtype=np.int64)
-            for batch in batches:
-                for _, data, offsets in text_slices(batch):
-                    words = Words(data, offsets, NON_WORD)
-                    _, doc, seed = _hits(words, words.hashes(), index, bits)
-                    documents += np.bincount(np.unique(doc * len(index.seeds) + seed) % len(index.seeds), minlength=len(index.seeds))
-            seen = np.flatnonzero(documents)
-            yield pa.RecordBatch.from_pydict({"seed": seen, "documents": documents[seen]})
-
-        counts = docs.select("text").transform(map_batches, count_seeds, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("n"))
-        yield index.rare({r["seed"]: r["n"] for r in counts.collect()})
+        if len(index.seeds):
+            yield index
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -202,12 +234,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     doc_type, item_type = (f.schema[c].dataType.simpleString() for f, c in ((docs, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {doc_type}, item_id {item_type}, score double, end_word long"
     found = []
-    for index in _blocks(docs, benchmark):
+    for index in _blocks(benchmark):
 
         def match(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             bits = _filter_bits(index)
             for batch in batches:
-                rows = [r for r in find_items(batch, index, bits) if r[2] >= min_score]
+                rows = list(find_items(batch, index, bits, min_score))
                 ids = batch.column("doc_id")
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array([r[0] for r in rows], pa.int64())), pa.array([index.ids[r[1]] for r in rows]).cast(items), pa.array([r[2] for r in rows], pa.float64()), pa.array([r[3] for r in rows], pa.int64())],
@@ -221,13 +253,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    for index in _blocks(docs, benchmark):
+    for index in _blocks(benchmark):
 
         def clean(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             bits = _filter_bits(index)
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
-                keep[[r[0] for r in find_items(batch, index, bits) if r[2] >= min_score]] = False
+                keep[[r[0] for r in find_items(batch, index, bits, min_score)]] = False
                 yield batch.filter(pa.array(keep))
 
         docs = docs.transform(map_batches, clean, docs.schema)

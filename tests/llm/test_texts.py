@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+
 from reviewlens.llm import decontamination, license_scan, personal_data, quality_ranking, token_counts
 
 from .conftest import prose
@@ -75,6 +77,28 @@ def test_leaks_survive_edits(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_leaks_are_found_however_many_copies(spark):
+    items = [(1, prose(910, 40)), (2, prose(911, 40))]
+    edited = " ".join("changed" if k % 10 == 4 else w for k, w in enumerate(items[0][1].split()))
+    opening = " ".join(items[1][1].split()[:28])
+    rows = [(k, f"{prose(k, 30)} {edited if k < 20 else opening} {prose(k + 50, 30)}") for k in range(40)] + [(99, prose(99, 90))]
+    frame, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(frame, benchmark).collect())
+    assert got == [(k, 1 + k // 20) for k in range(40)]
+    assert [r["doc_id"] for r in decontamination.drop_leaks(frame, benchmark).collect()] == [99]
+
+
+def test_items_with_a_common_opening_are_looked_at_in_parts(monkeypatch):
+    opening = prose(920, 12)
+    texts = [f"{opening} {prose(930 + k, 12)}" for k in range(30)]
+    index = decontamination.ItemIndex.build(list(range(30)), texts)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(texts[:9]), opening, None, texts[20]]})
+    whole = list(decontamination.find_items(batch, index, decontamination._filter_bits(index), 0.6))
+    assert [r[:2] for r in whole if r[2] == 1] == [(0, k) for k in range(9)] + [(3, 20)]
+    monkeypatch.setattr(decontamination, "MAX_PLACES", 100)
+    assert list(decontamination.find_items(batch, index, decontamination._filter_bits(index), 0.6)) == whole
+
+
 def test_quality_ranks_held_out_texts(spark, docs, no_docs):
     rows = [(k, prose(k, 60) if k % 3 else prose(k, 60).upper().replace(" ", "!! "), int(k % 3 > 0)) for k in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
