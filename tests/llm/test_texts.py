@@ -62,6 +62,27 @@ def test_licences_are_found_whole(spark, no_docs):
     assert license_scan.find_licenses(no_docs, templates).count() == 0
 
 
+def test_licences_are_found_in_their_usual_wordings(spark):
+    wordings = {
+        "(c) 2020 Someone. All rights reserved.": {license_scan.RESERVED},
+        "under the Apache License 2.0": {"Apache-2.0"},
+        "available under the MIT License": {"MIT"},
+        "# SPDX-License-Identifier: (mit OR Apache-2.0) AND GPL-2.0-or-later WITH Classpath-exception-2.0\nand so on": {"MIT", "Apache-2.0", "GPL-2.0"},
+        "// spdx-license-identifier: CDDL-1.1. And more": {"CDDL-1.1"},
+        "GNU General Public License version 2 or GNU Lesser General Public License version 3": {"GPL-2.0", "LGPL-3.0"},
+        "a Creative Commons Attribution-NonCommercial 3.0 licence": {"CC-BY-NC-3.0"},
+        "License: GPLv3": {"GPL-3.0"},
+        "all rights were reserved by MIT, the server is Apache 2.0": set(),
+    }
+    # Each wording at several places, because longer notices are looked up in windows.
+    rows = [(10 * n + k, f"{prose(k, 7 + k)} {text} {'' if ':' in text else prose(k, 9)}") for n, text in enumerate(wordings) for k in range(9)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.notices(spark)).collect()
+    for n, (text, licenses) in enumerate(wordings.items()):
+        for k in range(9):
+            assert {r["license"] for r in found if r["doc_id"] == 10 * n + k} == licenses, text
+    assert {r["word"] - r["doc_id"] % 10 for r in found if r["doc_id"] // 10 == 1} == {9}
+
+
 def test_leaks_survive_edits(spark, docs, no_docs):
     items = [(1, prose(900, 40)), (2, prose(901, 30)), (3, None), (4, "a b"), (None, prose(902, 25))]
     words = items[0][1].split()
