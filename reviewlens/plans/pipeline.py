@@ -87,11 +87,28 @@ def _dictionary(spark: SparkSession, path: str, schema, key: str, id_col: str) -
     return ids.Dictionary(table, table.count(), key, id_col)
 
 
+def dictionary_versions(job: Job, name: str) -> list[int]:
+    """Versions of which dictionary ``name`` is completely written, in ascending order."""
+    root = job.path("dictionaries")
+    numbers = sorted(int(n.split("=")[1]) for n in child_names(job.spark, root) if n.startswith("version="))
+    return [n for n in numbers if path_exists(job.spark, f"{root}/version={n}/{name}/_SUCCESS")]
+
+
+def dictionary_path(job: Job, name: str, version: int | None = None) -> str:
+    """Folder of dictionary ``name``, by default in the newest version that has both dictionaries."""
+    if version is None:
+        complete = set(dictionary_versions(job, "business_ids")) & set(dictionary_versions(job, "user_ids"))
+        if not complete:
+            raise FileNotFoundError(f"{job.path('dictionaries')} holds no complete dictionaries; run the dictionary jobs first")
+        version = max(complete)
+    return job.path("dictionaries", f"version={version}", name)
+
+
 def dictionaries(job: Job) -> tuple[ids.Dictionary, ids.Dictionary]:
-    """Both dictionaries as the dictionary jobs wrote them."""
+    """Both dictionaries of the newest complete version."""
     return (
-        _dictionary(job.spark, job.path("dictionaries", "business_ids"), schemas.BUSINESS_IDS, "business_id", "bid"),
-        _dictionary(job.spark, job.path("dictionaries", "user_ids"), schemas.USER_IDS, "user_id", "uid"),
+        _dictionary(job.spark, dictionary_path(job, "business_ids"), schemas.BUSINESS_IDS, "business_id", "bid"),
+        _dictionary(job.spark, dictionary_path(job, "user_ids"), schemas.USER_IDS, "user_id", "uid"),
     )
 
 
@@ -107,28 +124,35 @@ def _fact(job: Job, extra: tuple[str, ...] = ()) -> DataFrame:
 # Dictionaries
 
 def business_id_dictionary(job: Job) -> dict:
-    """Dense business ids as headerless CSV ``(business_id, bid)``."""
+    """Dense business ids as headerless CSV ``(business_id, bid)``, in a new version of the dictionaries."""
     found = ids.business_dictionary(job.raw("business"))
-    io.sink_csv(found.table, job.path("dictionaries", "business_ids"))
+    version = max(dictionary_versions(job, "business_ids"), default=0) + 1
+    io.sink_csv(found.table, dictionary_path(job, "business_ids", version))
     return {"business_id_dictionary": found.size}
 
 
 def user_id_dictionary(job: Job) -> dict:
-    """Dense user ids after the business ids, as headerless CSV ``(user_id, uid)``."""
-    businesses = io.scan_csv(job.spark, job.path("dictionaries", "business_ids"), schemas.BUSINESS_IDS).count()
+    """Dense user ids after the newest business ids, as headerless CSV ``(user_id, uid)`` beside them."""
+    version = max(dictionary_versions(job, "business_ids"), default=0)
+    businesses = io.scan_csv(job.spark, dictionary_path(job, "business_ids", version), schemas.BUSINESS_IDS).count()
     found = ids.user_dictionary(job.raw("users"), businesses)
-    io.sink_csv(found.table, job.path("dictionaries", "user_ids"))
+    io.sink_csv(found.table, dictionary_path(job, "user_ids", version))
     return {"user_id_dictionary": found.size}
 
 
 def id_dictionary_update(job: Job) -> dict:
-    """Add new businesses and reviewers to the stored dictionaries; every stored id stays.
+    """Add new businesses and reviewers to the newest dictionaries; every stored id stays.
 
-    The updated dictionaries go to a folder of their own, so a stopped update leaves the old ones in use.
+    The result is a new version, which all jobs read once both files are
+    complete, so a stopped update leaves the old one in use. Without new keys
+    nothing is written.
     """
-    updated = ids.update_dictionaries(*dictionaries(job), job.raw("business"), job.raw("users"))
-    for name, found in zip(("business_ids", "user_ids"), updated, strict=True):
-        io.sink_csv(found.table.drop("is_new"), job.path("dictionaries_updated", name))
+    known = dictionaries(job)
+    updated = ids.update_dictionaries(*known, job.raw("business"), job.raw("users"))
+    if [d.size for d in updated] != [d.size for d in known]:
+        version = max(dictionary_versions(job, "business_ids")) + 1
+        for name, found in zip(("business_ids", "user_ids"), updated, strict=True):
+            io.sink_csv(found.table.drop("is_new"), dictionary_path(job, name, version))
     return {"business_ids": updated[0].size, "user_ids": updated[1].size}
 
 
@@ -307,12 +331,21 @@ def als_train_restaurants(job: Job) -> dict:
 
 
 def als_final_models(job: Job) -> dict:
-    """Fit both segment models on every rating and save them for the server."""
+    """Fit both segment models on every rating and save them for the server.
+
+    Without ``overwrite``, a model that an earlier, stopped run finished is
+    kept and only the missing one is fitted; if both exist, the job refuses.
+    """
     report = {}
-    for name in ("all", "restaurants"):
+    names = ("all", "restaurants")
+    finished = [] if job.overwrite else [n for n in names if als.model_versions(job.spark, job.path("models", f"{n}_final"))]
+    if len(finished) == len(names):
+        raise FileExistsError(f"final models exist under {job.path('models')}; ask for overwrite to replace them")
+    for name in names:
         path = job.path("models", f"{name}_final")
-        if not job.overwrite and als.model_versions(job.spark, path):
-            raise FileExistsError(f"model {path} exists; ask for overwrite to replace it")
+        if name in finished:
+            report[name] = {"resumed": True}
+            continue
         final = als.train_final(job.json(schemas.RATINGS, "ratings", name))
         if final:
             als.save_model(final.model, path, overwrite=job.overwrite)

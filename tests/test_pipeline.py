@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from reviewlens.plans import facts, pipeline
@@ -21,8 +22,8 @@ def written(spark, sf_dir):
 
 def test_dictionaries_round_trip_through_csv(spark, sf_dir, written):
     con = duck(sf_dir)
-    business_ids = io.scan_csv(spark, written.path("dictionaries", "business_ids"), schemas.BUSINESS_IDS)
-    user_ids = io.scan_csv(spark, written.path("dictionaries", "user_ids"), schemas.USER_IDS)
+    business_ids = io.scan_csv(spark, pipeline.dictionary_path(written, "business_ids"), schemas.BUSINESS_IDS)
+    user_ids = io.scan_csv(spark, pipeline.dictionary_path(written, "user_ids"), schemas.USER_IDS)
     assert_same(business_ids, con, facts.BUSINESS_ID_DICTIONARY_SQL)
     assert_same(user_ids, con, facts.USER_ID_DICTIONARY_SQL)
 
@@ -54,7 +55,7 @@ def test_models_refuse_to_overwrite_and_answer_requests(spark, written):
 def test_command_line_runs_one_job(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="pipeline-cli-")
     assert pipeline.main(["business_id_dictionary", "--input", sf_dir, "--output", out]) == 0
-    assert io.scan_csv(spark, f"{out}/dictionaries/business_ids", schemas.BUSINESS_IDS).count() > 0
+    assert io.scan_csv(spark, f"{out}/dictionaries/version=1/business_ids", schemas.BUSINESS_IDS).count() > 0
 
 
 def test_jobs_read_json_line_dumps(spark, sf_dir):
@@ -78,9 +79,24 @@ def test_final_models_answer_with_reviewed_places(spark, written):
 
 
 def test_dictionary_update_without_new_keys_changes_nothing(spark, sf_dir, written):
+    before = pipeline.dictionary_path(written, "user_ids")
     pipeline.run(written, "id_dictionary_update")
-    for name, schema, sql in (
-        ("business_ids", schemas.BUSINESS_IDS, facts.BUSINESS_ID_DICTIONARY_SQL),
-        ("user_ids", schemas.USER_IDS, facts.USER_ID_DICTIONARY_SQL),
-    ):
-        assert_same(io.scan_csv(spark, written.path("dictionaries_updated", name), schema), duck(sf_dir), sql)
+    assert pipeline.dictionary_path(written, "user_ids") == before
+    assert_same(io.scan_csv(spark, before, schemas.USER_IDS), duck(sf_dir), facts.USER_ID_DICTIONARY_SQL)
+
+
+def test_updates_in_a_row_keep_every_id(spark, sf_dir):
+    raw, out = tempfile.mkdtemp(prefix="raw-keys-"), tempfile.mkdtemp(prefix="pipeline-keys-")
+    job = pipeline.Job(spark, raw, out)
+    known: dict[str, int] = {}
+    for step, (businesses, users) in enumerate([("bd", "mq"), ("abd", "mnq"), ("abcdz", "lmnopq")]):
+        for name, column, keys in (("business", "business_id", businesses), ("users", "user_id", users)):
+            rows = spark.createDataFrame([(k,) for k in keys], f"{column} string")
+            schema = schemas.RAW_TABLES[name]
+            rows.select(*[F.col(column) if f.name == column else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("overwrite").parquet(io.table_path(raw, name))
+        pipeline.run(job, "id_dictionary_update" if step else "dictionaries")
+        found = {r[0]: r[1] for d in pipeline.dictionaries(job) for r in d.table.collect()}
+        assert set(found) == set(businesses + users) and len(set(found.values())) == len(found)
+        assert found.items() >= known.items()
+        known = found
+    assert known == {"b": 0, "d": 1, "m": 3, "q": 4, "a": 5, "n": 6, "c": 7, "z": 8, "l": 9, "o": 10, "p": 11}
