@@ -26,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def word_count(text: Column) -> Column:
     """Number of words (runs without white space); 0 for a null text."""
-    edges = text.rlike(f"^({SPACE}|$)").cast("int") + text.rlike(f"{SPACE}$").cast("int")
+    edges = text.rlike(rf"\A({SPACE}|\z)").cast("int") + text.rlike(rf"{SPACE}\z").cast("int")
     return F.coalesce(F.size(F.split(F.when(text.isNotNull(), text), f"{SPACE}+")) - edges, F.lit(0)).cast("long")
 
 
