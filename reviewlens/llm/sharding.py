@@ -3,8 +3,10 @@
 Records are hashed by their text into thousands of virtual slots, so copies
 stay together. Bytes are summed per slot, and a small table maps slots to
 shards. The table has a version; rebalancing edits it, moving as few slots
-as needed, and the records never need to be hashed anew. A slot too heavy
-for one shard (a text with very many copies) is first divided by document id.
+as needed, and the records never need to be hashed anew. A heavy slot is
+divided by a second hash of the text. If one text alone is that heavy, its
+copies are divided by document id, but the pieces share a shard as long as
+they fit into one.
 """
 
 from __future__ import annotations
@@ -28,61 +30,93 @@ def record_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long")
 
 
-def _slot(slots: int) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(slots)).cast("long")
+def _levels(slots: int) -> list[Column]:
+    """The slot of a record at each level of division: by text, by a second hash of the text, by document id.
+
+    Numbers of different levels never meet.
+    """
+    text = F.coalesce("text", F.lit(""))
+    first = F.pmod(F.xxhash64(text), F.lit(slots)).cast("long")
+    second = F.lit(slots) + first * PARTS + F.pmod(F.xxhash64(text, F.lit(1)), F.lit(PARTS))
+    third = F.lit(slots * (1 + PARTS)) + (second - slots) * PARTS + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS))
+    return [first, second, third]
+
+
+def _parent(slot: int, slots: int) -> int:
+    """The slot that ``slot`` was divided from."""
+    level_start = slots * (1 + PARTS)
+    return slots + (slot - level_start) // PARTS if slot >= level_start else (slot - slots) // PARTS
 
 
-def _part(slots: int) -> Column:
-    """The slot of a record within a divided slot; numbers from ``slots`` up."""
-    return F.lit(slots) + _slot(slots) * PARTS + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).cast("long")
+def _families(sizes: Mapping[int, int], slots: int) -> list[list[int]]:
+    """The slots in groups, largest first: the pieces of one text together, every other slot alone."""
+    families: dict[int, list[int]] = {}
+    for slot in sorted(sizes):
+        families.setdefault(_parent(slot, slots) if slot >= slots * (1 + PARTS) else slot, []).append(slot)
+    return sorted(families.values(), key=lambda f: (-sum(sizes[s] for s in f), f))
 
 
-def assign_slots(sizes: Mapping[int, int], shards: int, current: Mapping[int, int] | None = None, slack: float = 0.005) -> dict[int, int]:
+def assign_slots(sizes: Mapping[int, int], shards: int, current: Mapping[int, int] | None = None, slack: float = 0.005, slots: int = SLOTS) -> dict[int, int]:
     """A shard for each slot, with near equal bytes per shard.
 
     Slots of ``current`` stay where they are unless their shard holds more
     than ``slack`` over the mean; what is new or must move goes, largest
-    first, to the lightest shard.
+    first, to the lightest shard. Pieces of one text move together, in
+    bundles of at most one shard.
     """
     mean = sum(sizes.values()) / shards
     load = [0] * shards
     placed: dict[int, int] = {}
-    moving = []
-    for slot in sorted(sizes, key=lambda s: (-sizes[s], s)):
-        shard = (current or {}).get(slot, -1)
-        if 0 <= shard < shards and load[shard] + sizes[slot] <= mean * (1 + slack):
-            placed[slot] = shard
-            load[shard] += sizes[slot]
-        else:
-            moving.append(slot)
+    moving: list[tuple[int, list[int]]] = []
+    for family in _families(sizes, slots):
+        held, total = [], 0
+        for slot in family:
+            shard = (current or {}).get(slot, -1)
+            if 0 <= shard < shards and load[shard] + sizes[slot] <= mean * (1 + slack):
+                placed[slot] = shard
+                load[shard] += sizes[slot]
+                continue
+            if held and total + sizes[slot] > mean:
+                moving.append((total, held))
+                held, total = [], 0
+            held.append(slot)
+            total += sizes[slot]
+        if held:
+            moving.append((total, held))
     heap = [(load[s], s) for s in range(shards)]
     heapq.heapify(heap)
-    for slot in moving:
-        held, shard = heapq.heappop(heap)
-        placed[slot] = shard
-        heapq.heappush(heap, (held + sizes[slot], shard))
+    for size, bundle in sorted(moving, key=lambda m: (-m[0], m[1])):
+        before, shard = heapq.heappop(heap)
+        placed |= dict.fromkeys(bundle, shard)
+        heapq.heappush(heap, (before + size, shard))
     return placed
 
 
 def slot_map(docs: DataFrame, shards: int, slots: int = SLOTS, current: DataFrame | None = None) -> DataFrame:
-    """``(slot, divided, rows, bytes, shard)``, one row per used slot.
+    """``(slot, level, rows, bytes, shard)``, one row per used slot.
 
-    At most ``slots`` plus ``PARTS`` for each slot that holds over a quarter
-    of a shard; there are fewer than ``4 * shards`` such slots. ``current`` is
-    an earlier map to keep to as far as sizes allow.
+    A slot that holds over a quarter of a shard is divided into ``PARTS``;
+    there are fewer than ``4 * shards`` such slots at each of the two levels.
+    ``current`` is an earlier map to keep to as far as sizes allow.
     """
-    records = docs.select(_slot(slots).alias("slot"), _part(slots).alias("part"), record_bytes(F.col("text")).alias("bytes"))
-    sums = records.groupBy("slot").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).collect()
-    limit = sum(r["bytes"] for r in sums) / shards / 4
-    rows = {r["slot"]: (r["rows"], r["bytes"]) for r in sums if r["bytes"] <= limit}
-    heavy = [r["slot"] for r in sums if r["bytes"] > limit]
-    if heavy:
-        parts = records.where(F.col("slot").isin(heavy)).groupBy("part").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-        rows |= {r["part"]: (r["rows"], r["bytes"]) for r in parts.collect()}
+    names = ["first", "second", "third"]
+    records = docs.select(*[c.alias(n) for c, n in zip(_levels(slots), names, strict=True)], record_bytes(F.col("text")).alias("bytes"))
+    rows: dict[int, tuple[int, int, int]] = {}
+    limit, heavy = None, []
+    for level, name in enumerate(names):
+        inside = records.where(F.col(names[level - 1]).isin(heavy)) if level else records
+        sums = inside.groupBy(name).agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).collect()
+        if limit is None:
+            limit = sum(r["bytes"] for r in sums) / shards / 4
+        heavy = [r[name] for r in sums if r["bytes"] > limit] if level < 2 else []
+        divided = set(heavy)
+        rows |= {r[name]: (level, r["rows"], r["bytes"]) for r in sums if r[name] not in divided}
+        if not heavy:
+            break
     before = {r["slot"]: r["shard"] for r in current.select("slot", "shard").collect()} if current is not None else None
-    shard = assign_slots({s: b for s, (_, b) in rows.items()}, shards, before)
+    shard = assign_slots({s: b for s, (_, _, b) in rows.items()}, shards, before, slots=slots)
     return docs.sparkSession.createDataFrame(
-        [(s, s >= slots, n, b, shard[s]) for s, (n, b) in sorted(rows.items())], "slot long, divided boolean, rows long, bytes long, shard int"
+        [(s, level, n, b, shard[s]) for s, (level, n, b) in sorted(rows.items())], "slot long, level int, rows long, bytes long, shard int"
     )
 
 
@@ -108,11 +142,15 @@ def shard_documents(docs: DataFrame, slots: DataFrame, count: int = SLOTS) -> Da
     shards = slots.agg(F.max("shard")).first()[0]
     shards = 1 if shards is None else shards + 1
     lookup = slots.select("slot", "shard")
-    divided = slots.where("divided").select(F.expr(f"(slot - {count}) div {PARTS}").alias("heavy")).distinct()
-    d = docs.select(F.struct(*docs.columns).alias("_row"), _slot(count).alias("_slot"), _part(count).alias("_part"))
-    d = d.join(F.broadcast(divided), F.col("_slot") == F.col("heavy"), "left")
-    d = d.withColumn("_slot", F.when(F.col("heavy").isNotNull(), F.col("_part")).otherwise(F.col("_slot")))
-    d = d.join(F.broadcast(lookup), F.col("_slot") == F.col("slot"), "left")
+    start = count * (1 + PARTS)
+    # What was divided: second-level slots with pieces in the map, and first-level slots with parts or pieces there.
+    parts = slots.where("level = 2").select(F.expr(f"{count} + (slot - {start}) div {PARTS}").alias("part")).distinct()
+    whole = slots.where("level = 1").select(F.col("slot").alias("part")).unionAll(parts).select(F.expr(f"(part - {count}) div {PARTS}").alias("whole")).distinct()
+    first, second, third = _levels(count)
+    d = docs.select(F.struct(*docs.columns).alias("_row"), first.alias("_first"), second.alias("_second"), third.alias("_third"))
+    d = d.join(F.broadcast(whole), F.col("_first") == F.col("whole"), "left").join(F.broadcast(parts), F.col("_second") == F.col("part"), "left")
+    slot = F.when(F.col("part").isNotNull(), F.col("_third")).when(F.col("whole").isNotNull(), F.col("_second")).otherwise(F.col("_first"))
+    d = d.select("_row", slot.alias("_slot")).join(F.broadcast(lookup), F.col("_slot") == F.col("slot"), "left")
     shard = F.coalesce("shard", F.pmod("_slot", F.lit(shards)).cast("int"))
     return d.select("_row.*", F.struct(F.col("_slot").alias("virtual_slot"), shard.alias("shard")).alias(name))
 

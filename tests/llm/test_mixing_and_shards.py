@@ -33,6 +33,26 @@ def test_mix_meets_every_target_and_reruns_agree(docs, no_docs):
     assert mixing.take_mix(no_docs).count() == 0
 
 
+def test_words_are_counted_up_to_any_line_end(spark):
+    rows = [("a \u2028",), ("\u2028",), ("a\u0085",), ("a b\u2029 ",), ("\n",), ("a\n",), ("",), (None,), (" a  b\r\n",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "text string").select(mixing.word_count(F.col("text"))).collect()]
+    assert got == [2, 1, 1, 2, 0, 1, 0, 0, 2]
+
+
+def test_copies_in_a_heavy_slot_stay_together(spark):
+    # Two slots only, so each is far too heavy for a shard; one text is larger than a shard.
+    texts = spark.range(1200).select(F.col("id").alias("doc_id"), F.expr("CASE WHEN id < 500 THEN 'most common' WHEN id < 600 THEN 'common too' ELSE concat('text ', id % 150) END AS text"))
+    slots = sharding.slot_map(texts, 5, slots=2)
+    rows = sharding.shard_documents(texts, slots, count=2).select("text", "placed.shard").collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(r["text"], set()).add(r["shard"])
+    assert len(rows) == 1200 and len(homes["most common"]) <= 3
+    assert all(len(s) == 1 for t, s in homes.items() if t != "most common")
+    loads = Counter(r["shard"] for r in rows)
+    assert max(loads.values()) <= 1.2 * min(loads.values())
+
+
 def test_shards_are_even_and_copies_stay_together(spark, docs, no_docs):
     many = docs.select("doc_id", "text").unionAll(spark.range(3000).select(F.col("id") + 5000, F.concat(F.lit("text "), F.col("id") % 2500)))
     slots = sharding.slot_map(many, 4)
