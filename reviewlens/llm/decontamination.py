@@ -5,7 +5,8 @@ doesn't matter how often an item leaked or which part of it. One pass over
 the corpus looks them up in every text. Around each hit, the item's words that
 occur there are counted first; where they are too few for the wanted score,
 no alignment can reach it. The other places are aligned with the item
-(Smith-Waterman), which tolerates changed, missing and added words.
+(Smith-Waterman), which tolerates changed, missing and added words; hits that
+one alignment could join across added text are aligned together.
 
 Texts never leave the task that reads them. The benchmark is shipped to the
 tasks in blocks of bounded size; a larger benchmark takes more passes.
@@ -179,10 +180,11 @@ def _align_hits(words: Words, hashes: np.ndarray, places: WordPlaces, index: Ite
     doc, item, start = doc[order], item[order], start[order]
     length = np.diff(index.first)[item]
     new = np.ones(len(doc), dtype=bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2)
+    # The words that may be added inside a match before its score is too low.
+    reach = (2 * length * (1 - min_score)).astype(np.int64) + 1
+    new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > reach[1:])
     groups = np.flatnonzero(new)
-    doc, item, length = doc[groups], item[groups], length[groups]
-    slack = length // 4 + 2
+    doc, item, length, slack = doc[groups], item[groups], length[groups], reach[groups]
     low = np.maximum(start[groups] - slack, words.first[doc])
     high = np.minimum(start[np.append(groups[1:], len(start)) - 1] + length + slack, words.first[doc + 1])
     likely = places.shares(index, item, low, high) >= min_score

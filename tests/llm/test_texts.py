@@ -98,6 +98,18 @@ def test_leaks_survive_edits(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_leaks_split_by_inserted_text_are_found(spark):
+    words = prose(940, 40).split()
+    for k in (3, 17, 33):
+        words[k] = "changed"
+    split = " ".join(words[:20]) + f" {prose(941, 21)} " + " ".join(words[20:])
+    frame = spark.createDataFrame([(1, f"{prose(942, 70)} {split} {prose(943, 70)}"), (2, prose(944, 90))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, prose(940, 40))], "item_id long, text string")
+    found = decontamination.find_leaks(frame, benchmark).collect()
+    # 37 of 40 words match, 3 differ and 21 are added: (2 * 37 - 3 - 21) / 80.
+    assert [(r["doc_id"], r["item_id"], r["score"]) for r in found] == [(1, 7, 0.625)]
+
+
 def test_leaks_are_found_however_many_copies(spark):
     items = [(1, prose(910, 40)), (2, prose(911, 40))]
     edited = " ".join("changed" if k % 10 == 4 else w for k, w in enumerate(items[0][1].split()))
