@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, jaccard_join, license_scan, mixing, personal_data, quality_ranking, repeated_passages, sharding, token_counts, vector_join
+from reviewlens.llm import (
+    decontamination,
+    fill_in_middle,
+    jaccard_join,
+    license_scan,
+    mixing,
+    periodic_runs,
+    personal_data,
+    quality_ranking,
+    repeated_passages,
+    sharding,
+    token_counts,
+    token_files,
+    vector_join,
+)
 from reviewlens.llm.frames import read_table, stored
+from reviewlens.session import scratch_path
 
 SHARDS = 40
 
@@ -78,3 +95,41 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences that documents declare."""
     return license_scan.find_licenses(read_table(spark, sf_dir, "documents"), license_scan.notices(spark))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words of every document, and digests of them and of the collapsed text.
+
+    ``start``, ``length``, ``period`` and ``exponent_milli`` describe the run
+    with the most periods; of equal ones the first, then the shortest period.
+    """
+    runs = F.col("periodic.runs")
+    most = F.reduce(
+        runs, F.get(runs, F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    )
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (
+        periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+        .select("doc_id", runs.alias("runs"), most.alias("most"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
+        .select(
+            "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+            F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+        )
+    )
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to."""
+    path = scratch_path(spark, "token-ids")
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def middle_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document was rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    text, form = F.col("fim.text"), F.col("fim.form")
+    return fill_in_middle.fill_in_middle(docs).select(
+        "doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(text, 256).alias("output_sha256"), F.sha2(fill_in_middle.restored_text(text, form), 256).alias("restored_sha256"),
+    )

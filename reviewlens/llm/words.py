@@ -86,6 +86,22 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
         self._data = data
 
+    def array(self) -> pa.StringArray:
+        """The words themselves."""
+        edges = np.zeros(len(self._data) + 1, dtype=np.int8)
+        edges[self.starts] += 1
+        edges[self.ends] -= 1
+        letters = self._data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        ends = np.concatenate(([0], np.cumsum(self.ends - self.starts)))
+        return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(ends), pa.py_buffer(letters)).cast(pa.string())
+
+    def codes(self) -> tuple[np.ndarray, list[bytes]]:
+        """A number for each word, equal only for equal words, and the distinct words by number."""
+        if not len(self.starts):
+            return np.zeros(0, dtype=np.int64), []
+        found = self.array().cast(pa.binary()).dictionary_encode()
+        return found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word with A-Z lower-cased."""
         global _UP, _DOWN
