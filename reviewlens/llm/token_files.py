@@ -2,11 +2,11 @@
 
 Documents are put in order of their id and encoded; each one ends with the
 end id. The ids of a file form one stream that is cut into sequences of equal
-length. A record batch holds them as two fixed-size-list columns: ``ids`` and
-``mask`` (1 for an id, 2 for the last id of a document, 0 for the padding of
-a file's last sequence). A third column lists the documents that end in each
-sequence. All batches but the last have the same number of rows, so any
-sequence is found by two divisions and used where it lies in a mapped file.
+length. A record batch holds them as two fixed-size-list columns, ``ids`` and
+``mask``, which is false for the padding of a file's last sequence. A third
+column, ``documents``, lists the documents that end in each sequence and
+where. All batches but the last have the same number of rows, so any sequence
+is found by two divisions and used where it lies in a mapped file.
 
 Each task writes its own files under new names and reports them. The table
 ``files`` beside them lists those of the tasks that count; what a lost or
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,22 @@ from reviewlens.llm.words import Words, text_slices
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 FILE_IDS = 1 << 26
-TOKEN, LAST = 1, 2
 
-# Between words; vocabularies that drop white space encode each word on its own.
+# Between words.
 BLANKS = b" \t\n\r"
-# Word bytes and ids that an encoder remembers before it starts anew.
-MEMORY = 1 << 25
+# Kinds of ASCII characters: letters 1, digits 2, symbols 3. Apostrophes begin endings such as 's, and bars
+# stand in special tokens, so neither separates anything; nor does what isn't ASCII.
+KINDS = np.zeros(256, dtype=np.uint8)
+KINDS[[c for c in range(0x21, 0x7F) if c not in b"'|"]] = 3
+KINDS[list(range(0x30, 0x3A))] = 2
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+PLAIN = bytes(np.flatnonzero(KINDS).tolist())
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+# Text bytes that are encoded at once; most pieces of a longer slice repeat.
+SLICE_BYTES = 1 << 21
+# Ids that an encoder remembers before it starts anew.
+MEMORY = 1 << 23
 
 FILES = "file string, partition int, part int, sequences long, tokens long, documents long"
 
@@ -49,10 +60,11 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of texts under a vocabulary that drops white space.
+    """Token ids of texts under a vocabulary that lower-cases, drops white space and never joins letters, digits and symbols.
 
-    Such a vocabulary gives a text the ids of its words, so each distinct
-    word is encoded once and remembered.
+    Such a vocabulary gives a text the ids of its pieces, so each distinct
+    piece is encoded once and remembered. Its tokens at the end of a word have
+    the suffix ``</w>``.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -60,27 +72,57 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[bytes, np.ndarray] = {}
-        self._held = 0
-        self._end = np.array([end_id], dtype=np.uint32)
+        self.id_type = pa.uint16() if self._tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
+        self._closes = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._closes[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self._end = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        """Remember nothing but the end id, as piece 0."""
+        self._known: dict[bytes, int] = {}
+        self._ids = np.array([self._end], dtype=np.uint32)
+        self._begin = np.array([0, 1], dtype=np.int64)
+
+    def _encoded(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and their number per text."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=lengths.sum()), lengths
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        # A piece of letters, one digit or symbols is one word, so many go together and word ends part them again.
+        plain = [p for p in pieces if not p.translate(None, PLAIN)]
+        others = [p for p in pieces if p.translate(None, PLAIN)]
+        ids, _ = self._encoded([b" ".join(plain[k : k + 256]) for k in range(0, len(plain), 256)])
+        lengths = np.diff(np.flatnonzero(self._closes[ids]), prepend=-1)
+        if len(lengths) != len(plain):
+            raise ValueError("the vocabulary joins or splits words")
+        more_ids, more_lengths = self._encoded(others)
+        count = len(self._begin) - 1
+        self._known.update(zip(plain + others, range(count, count + len(pieces)), strict=True))
+        self._ids = np.concatenate((self._ids, ids, more_ids))
+        self._begin = np.concatenate((self._begin, self._begin[-1] + np.cumsum(np.concatenate((lengths, more_lengths)))))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive texts, each with the end id, and their number per text."""
-        words = Words(data, offsets, BLANKS)
-        codes, distinct = words.codes()
-        new = [w for w in distinct if w not in self._known]
-        if self._held > MEMORY:
-            self._known, self._held, new = {}, 0, distinct
-        for word, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self._known[word] = np.array(found.ids, dtype=np.uint32)
-            self._held += len(word) + 4 * len(found.ids)
-        pieces = [self._known[w] for w in distinct] + [self._end]
-        lengths = np.array([len(p) for p in pieces])
-        codes = np.insert(codes, words.first[1:], len(distinct))
-        sizes = lengths[codes]
-        ids = np.concatenate(pieces)[spans((np.cumsum(lengths) - lengths)[codes], sizes)]
-        ends = np.concatenate(([0], np.cumsum(sizes)))[words.first[1:] + np.arange(1, len(words.first))]
-        return ids, np.diff(ends, prepend=0)
+        if b"<|" not in data.tobytes():  # special tokens are told apart by case
+            data = LOWER[data]
+        kinds = KINDS[data]
+        cuts = np.flatnonzero((kinds[1:] > 0) & (kinds[:-1] > 0) & ((kinds[1:] != kinds[:-1]) | (kinds[1:] == 2))) + 1
+        pieces = Words(data, np.union1d(offsets, cuts), BLANKS)
+        codes, distinct = pieces.codes()
+        if len(self._ids) > MEMORY:
+            self._forget()
+        new = [p for p in distinct if p not in self._known]
+        if new:
+            self._learn(new)
+        known = np.fromiter(map(self._known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        last = np.searchsorted(pieces.starts, offsets[1:])
+        codes = np.insert(known[codes], last, 0)
+        sizes = np.diff(self._begin)[codes]
+        ids = self._ids[spans(self._begin[codes], sizes)]
+        return ids, np.diff(np.cumsum(sizes)[last + np.arange(len(last))], prepend=0)
 
 
 class SequenceWriter:
@@ -90,21 +132,21 @@ class SequenceWriter:
         self.path = f"{folder}/{name}"
         system, path = fs.FileSystem.from_uri(self.path)
         self._sequence, self._rows, self._dtype = sequence, rows, id_type.to_pandas_dtype()
-        self._schema = pa.schema([("ids", pa.list_(id_type, sequence)), ("mask", pa.list_(pa.uint8(), sequence)), ("doc_ids", pa.list_(doc_type))])
+        self._document = pa.struct([("doc_id", doc_type), ("end", pa.int32())])
+        self._schema = pa.schema([("ids", pa.list_(id_type, sequence)), ("mask", pa.list_(pa.bool_(), sequence)), ("documents", pa.list_(self._document))])
         self._sink = system.open_output_stream(path)
         self._writer = pa.ipc.new_file(self._sink, self._schema)
-        self._ids, self._mask = [], []
+        self._ids: list[np.ndarray] = []
         self._docs = [pa.array([], doc_type)]
+        self._ends = [np.zeros(0, dtype=np.int64)]  # counted from the first waiting id
         self._waiting = 0
         self.tokens = self.documents = self.sequences = 0
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Append whole documents."""
-        mask = np.full(len(ids), TOKEN, dtype=np.uint8)
-        mask[np.cumsum(lengths) - 1] = LAST
         self._ids.append(ids.astype(self._dtype))
-        self._mask.append(mask)
         self._docs.append(doc_ids)
+        self._ends.append(self._waiting + np.cumsum(lengths))
         self._waiting += len(ids)
         self.tokens += len(ids)
         self.documents += len(doc_ids)
@@ -113,19 +155,17 @@ class SequenceWriter:
 
     def _write(self, count: int) -> None:
         """Write the first ``count`` waiting ids, padded to whole sequences."""
-        ids, mask = np.concatenate(self._ids), np.concatenate(self._mask)
-        docs = pa.concat_arrays(self._docs)
-        self._ids, self._mask, self._waiting = [ids[count:]], [mask[count:]], len(ids) - count
-        padding = -count % self._sequence
-        ids, mask = np.pad(ids[:count], (0, padding)), np.pad(mask[:count], (0, padding))
-        ends = np.concatenate(([0], np.cumsum((mask == LAST).reshape(-1, self._sequence).sum(axis=1))))
-        self._docs = [docs.slice(ends[-1])]
-        rows = len(ends) - 1
+        ids, docs, ends = np.concatenate(self._ids), pa.concat_arrays(self._docs), np.concatenate(self._ends)
+        rows = -(-count // self._sequence)
+        in_row = np.searchsorted(ends, np.arange(rows + 1) * self._sequence, side="right")
+        done = in_row[-1]
+        self._ids, self._docs, self._ends, self._waiting = [ids[count:]], [docs.slice(done)], [ends[done:] - count], len(ids) - count
+        places = pa.array((ends[:done] - 1) % self._sequence + 1, pa.int32())
         batch = pa.RecordBatch.from_arrays(
             [
-                pa.FixedSizeListArray.from_arrays(pa.array(ids), self._sequence),
-                pa.FixedSizeListArray.from_arrays(pa.array(mask), self._sequence),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), docs.slice(0, ends[-1])),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.pad(ids[:count], (0, rows * self._sequence - count))), self._sequence),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.arange(rows * self._sequence) < count), self._sequence),
+                pa.ListArray.from_arrays(pa.array(in_row, pa.int32()), pa.StructArray.from_arrays([docs.slice(0, done), places], fields=list(self._document))),
             ],
             schema=self._schema,
         )
@@ -144,8 +184,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode ``docs`` (``doc_id``, ``text``) into new files under ``path``, in ascending order of ``doc_id``.
 
     ``path`` is a new folder that all executors reach. ``tokenizer_file`` is a
-    vocabulary of the tokenizers library that drops white space; the driver
-    reads it. A sequence has ``sequence`` ids and a record batch ``rows``
+    vocabulary of the tokenizers library as :class:`Encoder` takes it; the
+    driver reads it. A sequence has ``sequence`` ids and a record batch ``rows``
     sequences; a file ends with the document that takes it to ``file_ids`` or
     soon after. Null and empty texts give the end id alone. Null ids come first;
     repeated ids are ordered by a hash of their text and equal rows all stay.
@@ -164,13 +204,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([("file", pa.string()), ("partition", pa.int32()), ("part", pa.int32()), ("sequences", pa.int64()), ("tokens", pa.int64()), ("documents", pa.int64())]))
 
         for batch in batches:
-            for some, data, offsets in text_slices(batch):
+            for some, data, offsets in text_slices(batch, size=SLICE_BYTES):
                 if encoder is None:
                     encoder = Encoder(vocabulary, end_id)
-                    id_type = pa.uint16() if encoder._tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
                 if writer is None:
                     fs.FileSystem.from_uri(path)[0].create_dir(fs.FileSystem.from_uri(path)[1], recursive=True)
-                    writer = SequenceWriter(path, f"ids-{partition:05d}-{part:04d}-{uuid.uuid4().hex}.arrow", some.column("doc_id").type, id_type, sequence, rows)
+                    writer = SequenceWriter(path, f"ids-{partition:05d}-{part:04d}-{uuid.uuid4().hex}.arrow", some.column("doc_id").type, encoder.id_type, sequence, rows)
                 writer.add(some.column("doc_id"), *encoder.encode(data, offsets))
                 if writer.tokens >= file_ids:
                     yield finish()
@@ -211,14 +250,13 @@ class Sequences:
     def __len__(self) -> int:
         return self._length
 
-    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of one sequence, as views of the file's own bytes."""
         if not 0 <= number < self._length:
             raise IndexError(number)
         batch = self._file.get_batch(number // self._rows)
         row = number % self._rows
-        ids, mask = (batch.column(name)[row].values.to_numpy(zero_copy_only=True) for name in ("ids", "mask"))
-        return ids, mask
+        return batch.column("ids")[row].values.to_numpy(zero_copy_only=True), batch.column("mask")[row].values
 
 
 def _documents(path: str, start: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -227,11 +265,12 @@ def _documents(path: str, start: int) -> Iterator[tuple[pa.Array, np.ndarray, np
     rest = np.zeros(0, dtype="<u4")
     for number in range(file.num_record_batches):
         batch = file.get_batch(number)
-        ids, mask = (batch.column(name).flatten().to_numpy(zero_copy_only=True) for name in ("ids", "mask"))
-        ids = np.concatenate((rest, ids[mask > 0].astype("<u4")))
-        ends = np.flatnonzero(mask[mask > 0] == LAST) + len(rest) + 1
+        ids, mask, documents = (batch.column(name).flatten() for name in ("ids", "mask", "documents"))
+        row = np.repeat(np.arange(batch.num_rows), batch.column("documents").value_lengths().to_numpy())
+        ends = len(rest) + row * batch.schema.field("ids").type.list_size + documents.field("end").to_numpy()
         bounds = np.concatenate(([0], ends))
-        yield batch.column("doc_ids").flatten(), start + bounds, ids[: bounds[-1]]
+        ids = np.concatenate((rest, ids.to_numpy()[: mask.true_count].astype("<u4")))
+        yield documents.field("doc_id"), start + bounds, ids[: bounds[-1]]
         start, rest = start + bounds[-1], ids[bounds[-1] :]
 
 
@@ -246,7 +285,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     count = files.count()
     if not count:
         return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids binary")
-    doc_type = open_file(files.first()["file"]).schema.field("doc_ids").type.value_type
+    doc_type = open_file(files.first()["file"]).schema.field("documents").type.value_type.field("doc_id").type
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -75,14 +75,14 @@ def test_words_have_the_ids_of_their_text(vocabulary):
         encoder = token_files.Encoder(file.read(), 1)
     tokenizer = Tokenizer.from_file(vocabulary)
     draw = random.Random(8)
-    letters = "ab'stΣσé́̀ \t\n\r\x0b\x0c\x1c  .,!?0189<|>가İ\U0001f600"
+    letters = "abSTAB'stΣσé́̀ \t\n\r\x0b\x0c\x1c  .,!?0189<|>가İ\U0001f600"
     texts = ["".join(draw.choice(letters) for _ in range(draw.randint(0, 40))) for _ in range(3000)]
-    texts += ["a <|endoftext|>b", "x<|startoftext|> <|endoftext|>", "it 's", "", " ", "word " * 4000, "x" * 30000]
-    raw = [t.encode() for t in texts]
-    ids, lengths = encoder.encode(np.frombuffer(b"".join(raw), dtype=np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in raw]))))
-    ends = np.cumsum(lengths)
-    for text, end, length in zip(texts, ends.tolist(), lengths.tolist(), strict=True):
-        assert ids[end - length : end].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], text
+    texts += ["a <|endoftext|>b", "A,<|EndOfText|>B", "it's 5's,'S o'clock|b|", "x<|startoftext|> <|endoftext|>", "it 's", "", " ", "word " * 4000, "x" * 30000]
+    for some in (texts[:2000], texts[2000:]):
+        raw = [t.encode() for t in some]
+        ids, lengths = encoder.encode(np.frombuffer(b"".join(raw), dtype=np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in raw]))))
+        for text, end, length in zip(some, np.cumsum(lengths).tolist(), lengths.tolist(), strict=True):
+            assert ids[end - length : end].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], text
 
 
 def test_token_files_give_every_document_back(spark, docs, no_docs, vocabulary):
@@ -108,10 +108,11 @@ def test_token_files_give_every_document_back(spark, docs, no_docs, vocabulary):
         sequences = token_files.Sequences(file["file"])
         assert len(sequences) == file["sequences"] == -(-file["tokens"] // 64)
         parts = [sequences[k] for k in range(len(sequences))]
-        assert not any(a.flags.owndata or a.flags.writeable for part in parts for a in part)
+        assert not any(ids.flags.owndata or ids.flags.writeable for ids, _ in parts)
+        assert len({mask.buffers()[1].address for _, mask in parts}) <= -(-len(parts) // 3)
         assert {len(ids) for ids, _ in parts} == {len(mask) for _, mask in parts} == {64}
         stream = b"".join(r["ids"] for r in got if file["start"] <= r["start"] < file["start"] + file["tokens"])
-        assert np.concatenate([ids[mask > 0] for ids, mask in parts]).tolist() == np.frombuffer(stream, dtype="<u4").tolist()
+        assert np.concatenate([ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in parts]).tolist() == np.frombuffer(stream, dtype="<u4").tolist()
         with pytest.raises(IndexError):
             sequences[len(sequences)]
 
