@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import DEFAULT_CITY
-from reviewlens.operators import als, facts, graph, ids, profiles, quality, recommend, tags, text
+from reviewlens.operators import als, facts, fold_in, graph, ids, profiles, quality, recommend, tags, text
 from reviewlens.operators.quality import merge_by_key
 from reviewlens.session import child_names, path_exists
 from reviewlens.sources import io, schemas
@@ -353,6 +353,16 @@ def als_final_models(job: Job) -> dict:
     return report
 
 
+def new_reviewer_factors(job: Job) -> dict:
+    """Give reviewers in the ratings files whom a saved model doesn't know their factors, without training it again."""
+    report = {}
+    for name in ("all", "restaurants"):
+        path = job.path("models", name)
+        factors = fold_in.new_user_factors(als.load_model(path), job.json(schemas.RATINGS, "ratings", name), job.rows("business"))
+        report[name] = als.save_new_users(job.spark, factors, path)
+    return report
+
+
 def _models(job: Job, suffix: str = "") -> dict[str, tuple[DataFrame, DataFrame]]:
     """Each saved model loaded once, as factor tables."""
     out = {}
@@ -481,6 +491,7 @@ JOBS: dict[str, Callable[[Job], dict]] = {
     "als_train_all": als_train_all,
     "als_train_restaurants": als_train_restaurants,
     "als_final_models": als_final_models,
+    "new_reviewer_factors": new_reviewer_factors,
     "recommend_for_requests": recommend_for_requests,
     "recommend_including_reviewed": recommend_including_reviewed,
     "recommend_all_reviewers": recommend_all_reviewers,
