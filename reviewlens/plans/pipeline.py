@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import DEFAULT_CITY
 from reviewlens.operators import als, facts, fold_in, graph, ids, profiles, quality, recommend, tags, text
-from reviewlens.operators.quality import merge_by_key
+from reviewlens.operators.reviewer_totals import merge_reviews, totals_table
 from reviewlens.session import child_names, path_exists
 from reviewlens.sources import io, schemas
+from reviewlens.sources.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -411,6 +412,16 @@ def recommend_all_reviewers(job: Job, k: int = 10) -> dict:
     return {"recommend_all_reviewers": write_serving(job.spark, top, job.path("recommendations", "reviewers"), "user_id")}
 
 
+def reviewer_totals(job: Job) -> dict:
+    """Add the input folder's city reviews to the stored per-reviewer totals.
+
+    The folder's path names the batch: reviews of a folder that was merged
+    before are not counted again.
+    """
+    table = totals_table(job.spark, job.path("reviewer_totals"))
+    return {"buckets_written": merge_reviews(table, _fact(job, ("review_id",)), job.input_dir)}
+
+
 # ---------------------------------------------------------------------------
 # Ingest and merge
 
@@ -441,32 +452,15 @@ def ingest_raw_json(spark: SparkSession, json_dir: str, output_dir: str) -> dict
 def upsert_batches(spark: SparkSession, batches: Mapping[str, DataFrame], table_dir: str, key: str = "review_id") -> DataFrame:
     """Merge arriving batches, in order, into a table keyed by ``key``.
 
-    ``batches`` maps each batch's own id to its rows. The merged table is
-    written as a new version whose folder name carries the batch id; its
-    success marker commits both at once. A batch whose id is committed is
-    skipped, so a restart or a call with only new batches neither loses nor
-    repeats one. Each merge reads the previous version back, which also
-    keeps the lineage one step long.
+    ``batches`` maps each batch's own id to its rows. Each merge writes only
+    the parts of the table that the batch falls into. A batch whose id is
+    committed is skipped, so a restart or a call with only new batches neither
+    loses nor repeats one.
     """
-    base = table_dir.rstrip("/")
-    committed = {}
-    for name in child_names(spark, base):
-        if name.startswith("version-") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            _, number, batch_id = name.split("-", 2)
-            committed[batch_id] = (int(number), name)
-    newest, name = max(committed.values(), default=(-1, None))
-    current = spark.read.parquet(f"{base}/{name}") if name else None
+    table = KeyedTable(spark, table_dir.rstrip("/"), (key,))
     for batch_id, batch in batches.items():
-        encoded = batch_id.encode().hex()
-        if encoded in committed:
-            continue
-        newest += 1
-        version = f"{base}/version-{newest}-{encoded}"
-        merge_by_key(current, batch, key).write.mode("overwrite").parquet(version)
-        current = spark.read.parquet(version)
-    if current is None:
-        return spark.createDataFrame([], schemas.REVIEW)
-    return current
+        table.merge(batch, batch_id)
+    return table.read(next((b.schema for b in batches.values()), schemas.REVIEW))
 
 
 # ---------------------------------------------------------------------------
@@ -492,6 +486,7 @@ JOBS: dict[str, Callable[[Job], dict]] = {
     "als_train_restaurants": als_train_restaurants,
     "als_final_models": als_final_models,
     "new_reviewer_factors": new_reviewer_factors,
+    "reviewer_totals": reviewer_totals,
     "recommend_for_requests": recommend_for_requests,
     "recommend_including_reviewed": recommend_including_reviewed,
     "recommend_all_reviewers": recommend_all_reviewers,

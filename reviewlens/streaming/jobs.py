@@ -6,9 +6,9 @@ rows:
 
 * the review fact is appended through the exactly-once file sink;
 * keyed results (per-business ratings, per-reviewer category charts, daily
-  request counts) are aggregated in the state store and each micro-batch
-  writes a complete snapshot into its own ``version=<batch id>`` folder; a
-  replayed batch overwrites its own folder, and readers take the newest one;
+  request counts) are aggregated in the state store, and each micro-batch
+  puts the keys it changed into a keyed table; only the parts that hold such
+  keys are written, and a replayed batch puts the same rows there again;
 * validated requests are split per micro-batch into a serving queue and a
   quarantine table, again one overwrite-only folder per batch id.
 """
@@ -24,7 +24,7 @@ from reviewlens.functions.categories import DEFAULT_CITY, in_city, segment_model
 from reviewlens.operators import facts
 from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
-from reviewlens.session import child_names, path_exists
+from reviewlens.sources.keyed_table import KeyedTable
 
 _DAY_MICROS = 86_400_000_000
 
@@ -49,35 +49,24 @@ def _trigger(writer, available_now: bool):
 
 
 # ---------------------------------------------------------------------------
-# Snapshot and per-batch tables
+# Keyed and per-batch tables
+
+def _keyed_writer(table_dir: str, *key: str):
+    """Put the changed rows of each micro-batch into the keyed table under ``table_dir``."""
 
-def _snapshot_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/version={batch_id}")
+        KeyedTable(batch.sparkSession, table_dir.rstrip("/"), key).merge(batch)
 
     return write
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, empty_schema: str | None = None) -> DataFrame:
-    """The newest complete snapshot of a keyed result table.
+    """The state of a keyed result table after the last complete micro-batch.
 
-    A stream that has not finished a micro-batch yet has no snapshot; then an
-    empty table of ``empty_schema`` is returned when one is given. A version
-    counts once its success marker is written, so a snapshot cut short by a
-    crash is never read.
+    Before the first one, an empty table of ``empty_schema`` is returned when
+    one is given.
     """
-    # The newest committed version is found from the folder names alone, so
-    # reading it never scans older snapshots.
-    committed = [
-        int(name.split("=", 1)[1])
-        for name in child_names(spark, table_dir)
-        if name.startswith("version=") and path_exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS")
-    ]
-    if not committed:
-        if empty_schema is None:
-            raise FileNotFoundError(f"no committed snapshot under {table_dir}")
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={max(committed)}")
+    return KeyedTable(spark, table_dir.rstrip("/"), ()).read(empty_schema)
 
 
 def _per_batch_writer(routes: dict[str, tuple[str, object]]):
@@ -148,8 +137,8 @@ def business_rating_stream(
         F.count("*").alias("reviews"),
         F.avg(F.when(F.col("stars").between(1, 5), F.col("stars").cast("double"))).alias("avg_stars"),
     )
-    writer = ratings.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).foreachBatch(_snapshot_writer(table_dir)).start()
+    writer = ratings.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_keyed_writer(table_dir, "business_id")).start()
 
 
 def user_category_histogram_stream(
@@ -168,8 +157,8 @@ def user_category_histogram_stream(
     """Reviews per city reviewer and primary category, kept current per micro-batch."""
     fact = facts.review_fact(business, reviews, users, business_ids, user_ids, business_rows, user_rows, city)
     counts = fact.groupBy("user_sid", "business_category").agg(F.count("*").alias("reviews"))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).foreachBatch(_snapshot_writer(table_dir)).start()
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_keyed_writer(table_dir, "user_sid", "business_category")).start()
 
 
 # ---------------------------------------------------------------------------
@@ -226,5 +215,5 @@ def daily_request_counts_stream(
     counts = distinct.groupBy(utc_day("requested_at").alias("day"), segment_model("segment").alias("model")).agg(
         F.count("*").alias("requests")
     )
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).foreachBatch(_snapshot_writer(table_dir)).start()
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(_keyed_writer(table_dir, "day", "model")).start()
