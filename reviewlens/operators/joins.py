@@ -1,7 +1,7 @@
 """Join strategies for a large fact table against a dimension.
 
 A dimension small enough (by a row bound the caller proves, such as the
-dimension table's own row count) is broadcast. Beyond that bound the join
+dimension table's own row count, and the width of its rows) is broadcast. Beyond that bound the join
 shuffles on the key, and hot keys are split: one key-only partial count over
 the fact finds every key holding more than ``reviewlens.join.hotKeyRows``
 rows, each such key's fact rows are spread over ``ceil(rows / hotKeyRows)``
@@ -17,11 +17,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from reviewlens.session import scratch_path
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension in estimated bytes; wide rows reach it long before the row bound.
+BROADCAST_MAX_BYTES = 256 << 20
 # Rows of one key that one task may receive before the key is split.
 HOT_KEY_ROWS = 1_000_000
 # Hot keys that are always few enough to ship to every task.
@@ -36,6 +39,22 @@ def broadcast_max_rows(spark) -> int:
     return int(spark.conf.get("reviewlens.join.broadcastMaxRows", str(BROADCAST_MAX_ROWS)))
 
 
+def value_bytes(kind: DataType) -> int:
+    """Rough size of one value: 8 bytes for a number, 40 for a string, 32 elements for a list."""
+    if isinstance(kind, StructType):
+        return sum(value_bytes(f.dataType) for f in kind.fields)
+    if isinstance(kind, ArrayType):
+        return 32 * value_bytes(kind.elementType)
+    if isinstance(kind, MapType):
+        return 32 * (value_bytes(kind.keyType) + value_bytes(kind.valueType))
+    return 40 if isinstance(kind, (StringType, BinaryType)) else 8
+
+
+def fits_broadcast(dim: DataFrame, rows: int | None) -> bool:
+    """Whether ``dim``, with at most ``rows`` rows, may be shipped whole to every task."""
+    return rows is not None and rows <= broadcast_max_rows(dim.sparkSession) and rows * value_bytes(dim.schema) <= BROADCAST_MAX_BYTES
+
+
 def hot_key_rows(spark) -> int:
     """The session's hot-key threshold in rows (``reviewlens.join.hotKeyRows``)."""
     return int(spark.conf.get("reviewlens.join.hotKeyRows", str(HOT_KEY_ROWS)))
@@ -69,7 +88,7 @@ def join_dimension(
     """
     spark = fact.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
-    if dim_rows is not None and dim_rows <= broadcast_max_rows(spark):
+    if fits_broadcast(dim, dim_rows):
         return fact.join(F.broadcast(dim), keys, how)
 
     if fact.isStreaming:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from reviewlens.functions.categories import segment_model
-from reviewlens.operators.joins import broadcast_max_rows, join_dimension
+from reviewlens.operators.joins import fits_broadcast, join_dimension
 
 # Items per item block and targets per target block.
 ITEM_BLOCK = 4096
@@ -49,14 +49,16 @@ def as_double_factors(factors: DataFrame) -> DataFrame:
 
 
 def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """Score ``(user_id, item_id)`` pairs by the factors' dot product, unclipped.
+    """Score ``(user_id, item_id, ...)`` rows by the factors' dot product, unclipped.
 
-    Pairs whose user or item has no factors drop out.
+    Pairs whose user or item has no factors drop out. The rows of a very
+    active user or a very popular item are spread over several tasks.
     """
-    users = as_double_factors(user_factors).select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    items = as_double_factors(item_factors).select(F.col("id").alias("item_id"), F.col("features").alias("_i"))
-    joined = pairs.join(users, "user_id").join(items, "item_id")
-    return joined.select(*pairs.columns, dot(F.col("_u"), F.col("_i")).alias("prediction"))
+    scored, salt = pairs, F.xxhash64("user_id", "item_id")
+    for factors, key, into in ((user_factors, "user_id", "_u"), (item_factors, "item_id", "_i")):
+        known = as_double_factors(factors).select(F.col("id").alias(key), F.col("features").alias(into))
+        scored = join_dimension(scored, known, key, factors.count(), salt_by=salt)
+    return scored.select(*pairs.columns, dot(F.col("_u"), F.col("_i")).alias("prediction"))
 
 
 def seen_items(fact: DataFrame) -> DataFrame:
@@ -224,8 +226,9 @@ def top_unseen_by_model(
     scored. ``seen`` holds ``(user_id, item_id)`` pairs to leave out.
     ``item_bound`` and ``target_bound`` are proven upper bounds on the
     candidates and targets (such as the row counts of the tables they come
-    from); they size the blocks without a counting pass, and the item blocks
-    are broadcast only when the bound allows. ``user_bound`` bounds the users
+    from). The candidates are counted, because blocks of them are compared
+    with blocks of targets; each target is sent to its block once, and meets
+    the item blocks there if these are small enough to be broadcast. ``user_bound`` bounds the users
     of one model; with it, joins keyed by user broadcast or split hot users
     (one reviewer may send a large share of all requests). Returns
     ``(target_id, rank, item_id, score)`` with ranks 1..min(k, candidates).
@@ -240,7 +243,9 @@ def top_unseen_by_model(
         i = as_double_factors(item_factors).select(F.lit(name).alias("model"), F.col("id").alias("item_id"), "features")
         users = u if users is None else users.unionByName(u)
         items = i if items is None else items.unionByName(i)
-    items = items.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
+    pool = candidates.select("item_id").distinct()
+    pool_rows = min(item_bound, pool.count())
+    items = join_dimension(items, pool, "item_id", pool_rows, "left_semi")
     factor_rows = None if user_bound is None else user_bound * len(models)
     wanted = join_dimension(
         targets.where(F.col("k") >= 1).select("target_id", "user_id", "k", "model"),
@@ -250,7 +255,7 @@ def top_unseen_by_model(
         salt_by=F.xxhash64("target_id"),
     )
 
-    n_item_blocks = max(1, math.ceil(item_bound / item_block))
+    n_item_blocks = max(1, math.ceil(pool_rows / item_block))
     n_target_blocks = max(1, math.ceil(target_bound / target_block))
     item_block_id = F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)).cast("int")
 
@@ -260,35 +265,25 @@ def top_unseen_by_model(
         .agg(F.array_sort(F.collect_list(F.struct("item_id", "features"))).alias("_items"))
         .select("model", "ib", F.col("_items.item_id").alias("item_ids"), F.col("_items.features").alias("item_features"))
     )
-    seen_blocks = (
-        seen.join(items.select("model", "item_id", item_block_id.alias("ib")), "item_id")
-        .groupBy("model", "user_id", "ib")
-        .agg(F.collect_list("item_id").alias("seen"))
-    )
-    per_target_block = wanted.withColumn("tb", F.pmod(F.xxhash64("target_id"), F.lit(n_target_blocks)).cast("int")).withColumn(
-        "ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
-    )
-    seen_rows = None if factor_rows is None else factor_rows * n_item_blocks
-    per_block = (
-        join_dimension(
-            per_target_block, seen_blocks, ["model", "user_id", "ib"], seen_rows, how="left", salt_by=F.xxhash64("target_id")
-        )
-        .groupBy("model", "tb", "ib")
+    seen_lists = join_dimension(seen, pool, "item_id", pool_rows, "left_semi").groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
+    target_blocks = (
+        join_dimension(wanted, seen_lists, "user_id", user_bound, how="left", salt_by=F.xxhash64("target_id"))
+        .withColumn("tb", F.pmod(F.xxhash64("target_id"), F.lit(n_target_blocks)).cast("int"))
+        .groupBy("model", "tb")
         .agg(F.collect_list(F.struct("target_id", "k", "target_features", "seen")).alias("_t"))
         .select(
             "model",
-            "ib",
             F.col("_t.target_id").alias("target_ids"),
             F.col("_t.k").alias("ks"),
             F.col("_t.target_features").alias("target_features"),
             F.col("_t.seen").alias("seen"),
         )
     )
-    # Item blocks are bounded by the candidate pool of each model; ship them
-    # whole when they fit. A block row carries a few thousand factor vectors,
-    # so the bound is kept well below the one for plain dimension rows.
-    small = item_bound * len(models) <= broadcast_max_rows(spark) // 16
-    blocks = per_block.join(F.broadcast(item_blocks) if small else item_blocks, ["model", "ib"])
+    if fits_broadcast(items, pool_rows * len(models)):
+        blocks = target_blocks.join(F.broadcast(item_blocks), "model")
+    else:
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
+        blocks = target_blocks.withColumn("ib", each_block).join(item_blocks, ["model", "ib"])
     scored = blocks.mapInPandas(_block_top_k, SCORED)
     order = Window.partitionBy("target_id").orderBy(F.desc("score"), F.asc("item_id"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import DEFAULT_CITY
 from reviewlens.operators import als, facts, fold_in, graph, ids, profiles, quality, recommend, tags, text
+from reviewlens.operators.joins import join_dimension
 from reviewlens.operators.reviewer_totals import merge_reviews, totals_table
 from reviewlens.session import child_names, path_exists
 from reviewlens.sources import io, schemas
@@ -189,7 +190,8 @@ def ratings_restaurants(job: Job) -> dict:
     business_ids, user_ids = dictionaries(job)
     wide = job.json(schemas.WIDE_FACT, "wide_fact").where(F.col("business_category") == "Restaurants")
     keyed = wide.select("business_id", "user_id", F.col("user_rate_stars").alias("rate"))
-    keyed = keyed.join(business_ids.table, "business_id").join(user_ids.table, "user_id")
+    keyed = join_dimension(keyed, business_ids.table, "business_id", business_ids.size)
+    keyed = join_dimension(keyed, user_ids.table, "user_id", user_ids.size)
     triples = keyed.select(F.col("uid").alias("user_id"), F.col("bid").alias("item_id"), "rate")
     return {"ratings_restaurants": write_counted(triples, lambda d: io.sink_json(d, job.path("ratings", "restaurants")), "rest")}
 

@@ -82,3 +82,28 @@ def test_recommendation_with_split_hot_users(spark, shuffle_joins):
     plain = top_unseen_by_model(targets, {"m": (users, items)}, candidates, seen, 30, 120, item_block=8, target_block=16, user_bound=10)
     assert sorted(split.collect()) == sorted(plain.collect())
     assert split.count() == 120 * 3
+
+
+def test_scoring_spreads_a_hot_user_and_a_hot_item(spark, shuffle_joins):
+    from reviewlens.operators.recommend import score_pairs
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # User 1 and item 1 each hold half of the pairs.
+        pairs = spark.range(2000).selectExpr("if(id % 2 = 0, 1, id) AS user_id", "if(id % 2 = 1, 1, id) AS item_id")
+        factors = spark.range(2001).selectExpr("id", "array(double(id), 1D) AS features")
+        scored = score_pairs(pairs, factors, factors)
+        tasks = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 2000 and max(tasks) < 600
+        assert scored.where("prediction != user_id * item_id + 1").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    from reviewlens.operators.joins import fits_broadcast
+
+    ids, factors = spark.range(1), spark.createDataFrame([], "id long, features array<double>")
+    assert fits_broadcast(ids, 2_000_000) and not fits_broadcast(ids, 2_000_001) and not fits_broadcast(ids, None)
+    assert fits_broadcast(factors, 900_000) and not fits_broadcast(factors, 1_100_000)
