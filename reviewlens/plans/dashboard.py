@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import dashboard
+from reviewlens.operators import dashboard, map_tiles
 from reviewlens.plans.facts import FACT_SQL
 from reviewlens.plans.inputs import Inputs, inputs
 
@@ -163,3 +163,24 @@ def reviewer_dashboard_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row per city reviewer: profile, activity, spread, favourite category, bounds."""
     src = inputs(spark, base_dir)
     return dashboard.reviewer_summary(src.fact(), src.table("users"), src.rows("users"))
+
+
+MAP_CLUSTERS_SQL = """
+WITH places AS (
+  SELECT business_id, latitude, longitude, radians(latitude) AS p FROM business
+  WHERE contains(lower(city), 'toronto') AND latitude BETWEEN -85 AND 85 AND longitude >= -180 AND longitude < 180
+),
+counts AS (SELECT business_id, count(DISTINCT review_id) AS reviews FROM review GROUP BY 1),
+tiles AS (
+  SELECT z.zoom, CAST(floor(2 ** z.zoom * (longitude + 180) / 360) AS INTEGER) AS tile_x,
+         CAST(floor(2 ** z.zoom * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2) AS INTEGER) AS tile_y, reviews, latitude, longitude
+  FROM places LEFT JOIN counts USING (business_id), (SELECT CAST(range AS INTEGER) AS zoom FROM range(19)) z
+)
+SELECT zoom, tile_x, tile_y, count(*) AS businesses, coalesce(sum(reviews), 0)::BIGINT AS reviews, avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM tiles GROUP BY 1, 2, 3"""
+
+
+def map_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The city's businesses as one marker per map tile, at zoom levels 0 to 18."""
+    src = inputs(spark, base_dir)
+    return map_tiles.map_clusters(src.table("business"), src.table("review"), src.rows("business"), src.city)

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import duck
+from oracle import assert_same, duck
 from reviewlens.operators import als, fold_in, neighbors
-from reviewlens.plans import people, pipeline
+from reviewlens.operators.liked_together import liked_together
+from reviewlens.plans import dashboard, people, pipeline
 from reviewlens.sources import io, schemas
 
 
@@ -84,3 +85,22 @@ def test_saved_models_serve_new_reviewers(spark):
     error = als.rmse(als.predict(model.userFactors, model.itemFactors, new)).first()
     assert error["rows"] == new.count() and error["rmse"] < new.agg(F.stddev_pop("rate")).first()[0]
     assert pipeline.run(job, "new_reviewer_factors")["new_reviewer_factors"]["all"] == 10
+
+
+def test_businesses_liked_together(spark, sf01_dir, odd_dir):
+    for path in (sf01_dir, odd_dir):
+        assert_same(people.businesses_liked_together(spark, path), duck(path), people.BUSINESSES_LIKED_TOGETHER_SQL)
+
+
+def test_reviewers_with_many_likes_are_counted_in_lists(spark):
+    fact = spark.range(9 * 30).selectExpr("id % 9 AS user_id", "id div 9 AS business_id", "string(id div 9) AS business_sid", "5 AS user_rate_stars")
+    got = liked_together(fact, 30, block=7).collect()
+    assert len(got) == 30 * 29 and {(r["together"], r["confidence"], r["lift"]) for r in got} == {(9, 1.0, 1.0)}
+    assert liked_together(fact.limit(0), 30).count() == 0
+
+
+def test_map_tiles_add_up(spark, sf_dir, odd_dir):
+    for path in (sf_dir, odd_dir):
+        tiles = dashboard.map_clusters(spark, path)
+        assert_same(tiles, duck(path), dashboard.MAP_CLUSTERS_SQL)
+        assert tiles.groupBy("zoom").agg(F.sum("businesses").alias("b"), F.sum("reviews").alias("r")).select("b", "r").distinct().count() == 1
