@@ -122,6 +122,11 @@ def _fact(job: Job, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _stored_fact(job: Job) -> DataFrame:
+    """The city review fact as its job wrote it; joined anew only where that job hasn't run."""
+    return job.json(schemas.REVIEW_FACT, "review_fact") if path_exists(job.spark, job.path("review_fact", "_SUCCESS")) else _fact(job)
+
+
 # ---------------------------------------------------------------------------
 # Dictionaries
 
@@ -181,7 +186,7 @@ def city_wide_fact(job: Job) -> dict:
 
 def ratings_all(job: Job) -> dict:
     """Rating triples of all city reviews, as JSON lines."""
-    triples = facts.ratings_from_fact(_fact(job))
+    triples = facts.ratings_from_fact(_stored_fact(job))
     return {"ratings_all": write_counted(triples, lambda d: io.sink_json(d, job.path("ratings", "all")), "all")}
 
 
@@ -250,7 +255,7 @@ def user_terms_tfidf(job: Job) -> dict:
 def serving_tables(job: Job) -> dict:
     """Fact, profile and feedback tables sorted by user key for lookups."""
     users = job.raw("users")
-    fact = _fact(job)
+    fact = _stored_fact(job)
     return {
         "fact": write_serving(job.spark, fact, job.path("serving", "fact"), "user_sid"),
         "profiles": write_serving(job.spark, profiles.user_profiles(users, fact), job.path("serving", "profiles"), "user_sid"),

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
-from reviewlens.plans import facts, pipeline
+from reviewlens.operators import als
+from reviewlens.plans import facts, graph, pipeline, profiles, recommend, text
 from reviewlens.sources import io, schemas
 
 
@@ -52,6 +53,57 @@ def test_models_refuse_to_overwrite_and_answer_requests(spark, written):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_graph_jobs_write_their_files(spark, sf_dir, written):
+    con = duck(sf_dir)
+    pipeline.run(written, "graphs")
+    links = spark.read.json(written.path("graph", "links"), schema="source string, target string, stars int")
+    nodes = spark.read.json(written.path("graph", "nodes"), schema="id string, `group` string, value long")
+    assert_same(links, con, graph.GRAPH_LINKS_SQL)
+    assert_same(nodes, con, graph.GRAPH_NODES_SQL)
+    document = spark.read.json(written.path("graph", "document")).first()
+    assert (len(document["nodes"]), len(document["links"])) == (nodes.count(), links.count())
+    assert_same(spark.read.json(written.path("engaged", "links")).select("business_id", "user_id", "categories"), con, graph.ENGAGED_BUSINESS_GRAPH_SQL)
+    assert spark.read.json(written.path("engaged", "user_nodes")).count() == len(con.execute(graph.ENGAGED_USER_NODES_SQL).fetchall())
+
+
+def test_serving_jobs_write_their_tables(spark, sf_dir, written):
+    con = duck(sf_dir)
+    report = pipeline.run(written, "serving")
+    assert_same(spark.read.parquet(written.path("serving", "fact")), con, facts.CITY_REVIEW_FACT_SQL)
+    assert_same(spark.read.parquet(written.path("serving", "profiles")), con, profiles.USER_PROFILE_TABLE_SQL)
+    assert_same(spark.read.parquet(written.path("serving", "feedback")), con, profiles.USER_FEEDBACK_TABLE_SQL)
+    terms = {side: spark.read.parquet(written.path("serving", f"terms_{side}")).count() for side in ("good", "bad")}
+    wanted = dict(con.execute(f"SELECT polarity, count(*) FROM ({text.USER_TERMS_TFIDF_SQL}) GROUP BY 1").fetchall())
+    assert terms == wanted == {side: report["user_terms_tfidf"][f"terms_{side}"] for side in terms}
+
+
+def test_check_and_report_jobs_write_their_files(spark, sf_dir, written):
+    con = duck(sf_dir)
+    pipeline.run(written, "category_count_text_file")
+    lines = [r["value"] for r in spark.read.text(written.path("reports", "category_counts")).collect()]
+    assert lines == [r[-1] for r in sorted(con.execute(profiles.CATEGORY_COUNT_TEXT_FILE_SQL).fetchall())]
+
+    statuses = pipeline.run(written, "review_ingest_quarantine")["review_ingest_quarantine"]
+    parts = {name: spark.read.parquet(written.path("reviews", name)) for name in ("checked", "clean", "quarantine")}
+    assert parts["checked"].count() == sum(statuses.values()) == con.execute("SELECT count(DISTINCT review_id) FROM review").fetchone()[0]
+    assert parts["clean"].count() == statuses["ok"] and parts["quarantine"].where("status = 'ok'").count() == 0
+    assert parts["clean"].columns == spark.read.parquet(f"{sf_dir}/review.parquet").columns
+
+    pipeline.run(written, "request_validation")
+    checked = [spark.read.parquet(written.path("requests", name)) for name in ("serving", "quarantine")]
+    assert_same(checked[0].unionByName(checked[1]), con, recommend.REQUEST_VALIDATION_SQL)
+
+
+def test_every_reviewer_gets_unseen_places(spark, written):
+    if not als.model_versions(spark, written.path("models", "all")):
+        pipeline.run(written, "als_train_all")
+    pipeline.run(written, "recommend_all_reviewers")
+    top = spark.read.parquet(written.path("recommendations", "reviewers"))
+    seen = written.json(schemas.REVIEW_FACT, "review_fact").selectExpr("user_id", "business_id AS item_id")
+    assert top.count() > 0 and top.join(seen, ["user_id", "item_id"]).count() == 0
+    assert top.groupBy("user_id").agg(F.max("rank").alias("last"), F.count("*").alias("n")).where("last != n OR n > 10").count() == 0
+
+
 def test_command_line_runs_one_job(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="pipeline-cli-")
     assert pipeline.main(["business_id_dictionary", "--input", sf_dir, "--output", out]) == 0
