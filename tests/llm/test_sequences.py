@@ -122,7 +122,7 @@ def test_token_files_give_every_document_back(spark, docs, no_docs, vocabulary):
 
 
 def test_a_new_file_begins_when_one_is_full(spark, vocabulary):
-    rows = spark.createDataFrame([(k, prose(k, 9000)) for k in range(40)], "doc_id long, text string").coalesce(1)
+    rows = spark.createDataFrame([(k, f"{prose(k, 900)} " * 30) for k in range(40)], "doc_id long, text string").coalesce(1)
     path = tempfile.mkdtemp(prefix="token-files-") + "/ids"
     token_files.write_token_files(rows, path, vocabulary, file_ids=100_000)
     files = token_files.token_files(spark, path).orderBy("start").collect()
