@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import dashboard, map_tiles
+from reviewlens.operators.distinct_selection import distinct_selection
 from reviewlens.plans.facts import FACT_SQL
 from reviewlens.plans.inputs import Inputs, inputs
 
@@ -184,3 +185,21 @@ def map_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The city's businesses as one marker per map tile, at zoom levels 0 to 18."""
     src = inputs(spark, base_dir)
     return map_tiles.map_clusters(src.table("business"), src.table("review"), src.rows("business"), src.city)
+
+
+SELECTION_DISTINCT_BUSINESSES_SQL = f"""
+WITH {FACT_SQL},
+hits AS (
+  SELECT s.session_id, f.business_sid, coalesce(f.user_sid = s.user_id, false) AS own
+  FROM dashboard_filters s JOIN fact f
+  ON coalesce(s.star_filter IS NULL OR len(s.star_filter) = 0 OR list_contains(s.star_filter, f.user_rate_stars), false)
+  AND coalesce(s.category_filter IS NULL OR len(s.category_filter) = 0 OR list_contains(s.category_filter, f.business_category), false)
+)
+SELECT s.session_id, count(DISTINCT h.business_sid) AS city_businesses, count(DISTINCT CASE WHEN h.own THEN h.business_sid END) AS own_businesses
+FROM dashboard_filters s LEFT JOIN hits h USING (session_id) GROUP BY s.session_id"""
+
+
+def selection_distinct_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many city businesses match each dashboard session's filters, and how many of them its user reviewed."""
+    src = inputs(spark, base_dir)
+    return distinct_selection(src.table("dashboard_filters"), src.fact(), src.rows("business"))

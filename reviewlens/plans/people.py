@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import neighbors
+from reviewlens.operators.influence import influence
 from reviewlens.operators.liked_together import liked_together
 from reviewlens.plans.facts import FACT_SQL
 from reviewlens.plans.inputs import inputs
@@ -54,3 +55,9 @@ def businesses_liked_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of city businesses that at least five reviewers both like."""
     src = inputs(spark, base_dir)
     return liked_together(src.fact(), src.rows("business"))
+
+
+def reviewer_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reviewer's standing in the friend network, and how many list them as a friend."""
+    src = inputs(spark, base_dir)
+    return influence(src.table("users"), src.user_ids)

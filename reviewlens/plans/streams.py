@@ -99,3 +99,22 @@ def daily_request_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame
     query = jobs.daily_request_counts_stream(requests, f"{work}/table", f"{work}/checkpoint", available_now=True)
     jobs.run_to_end(query)
     return jobs.read_snapshot(spark, f"{work}/table", "day date, model string, requests bigint")
+
+
+REQUEST_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) user_id, requested_at FROM rec_requests WHERE user_id IS NOT NULL),
+p AS (SELECT *, lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at) AS before FROM r),
+v AS (
+  SELECT *, sum(CASE WHEN requested_at <= before + INTERVAL 24 HOUR THEN 0 ELSE 1 END)
+         OVER (PARTITION BY user_id ORDER BY requested_at ROWS UNBOUNDED PRECEDING) AS visit
+  FROM p
+)
+SELECT user_id, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS requests FROM v GROUP BY user_id, visit"""
+
+
+def request_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits of the recommender, joined from the request stream."""
+    work = scratch_path(spark, "request-sessions")
+    requests = jobs.read_stream(spark, stream_path(base_dir, "rec_requests"), schemas.REC_REQUESTS)
+    jobs.run_to_end(jobs.request_sessions_stream(requests, f"{work}/table", f"{work}/checkpoint", available_now=True))
+    return jobs.read_snapshot(spark, f"{work}/table", "user_id string, started_at timestamp, ended_at timestamp, requests bigint")

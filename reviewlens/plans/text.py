@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import text
+from reviewlens.operators.phrases import phrases
 from reviewlens.plans.inputs import Inputs, inputs
 from reviewlens.plans.facts import DICTIONARIES_SQL, CITY_BUSINESS_SQL
 
@@ -113,3 +114,39 @@ def heavy_hitter_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     src = inputs(spark, base_dir)
     reviews = src.table("review").select("review_id", "text").dropDuplicates(["review_id"])
     return text.heavy_hitters(reviews, src.table("stop_words"), src.rows("stop_words"))
+
+
+REVIEW_PHRASES_SQL = rf"""
+WITH {TERMS_SQL},
+stretches AS (
+  SELECT polarity, regexp_extract_all(stretch, '\p{{L}}+') AS words
+  FROM (SELECT polarity, unnest(string_split_regex(lower(coalesce(text, '')), '[^\p{{L}}\x20\x09-\x0D]+')) AS stretch FROM docs)
+),
+pairs AS (
+  SELECT polarity, words[i] AS word_1, words[i + 1] AS word_2
+  FROM (SELECT polarity, words, unnest(range(1, len(words))) AS i FROM stretches)
+),
+kept AS (
+  SELECT * FROM pairs WHERE length(word_1) > 1 AND length(word_2) > 1
+  AND word_1 NOT IN (SELECT term FROM stop) AND word_2 NOT IN (SELECT term FROM stop)
+),
+counts AS (
+  SELECT polarity, word_1, word_2, CAST(count(*) AS DOUBLE) AS a,
+         CAST(sum(count(*)) OVER (PARTITION BY polarity, word_1) AS DOUBLE) AS b,
+         CAST(sum(count(*)) OVER (PARTITION BY polarity, word_2) AS DOUBLE) AS c,
+         CAST(sum(count(*)) OVER (PARTITION BY polarity) AS DOUBLE) AS n
+  FROM kept GROUP BY 1, 2, 3
+),
+cells AS (
+  SELECT *, unnest([a, b - a, c - a, n - b - c + a]) AS o,
+         unnest([b * c / n, b * (n - c) / n, (n - b) * c / n, (n - b) * (n - c) / n]) AS e
+  FROM counts WHERE a >= 5 AND a * n > b * c
+)
+SELECT polarity, word_1, word_2, CAST(a AS BIGINT) AS occurrences, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score
+FROM cells GROUP BY polarity, word_1, word_2, a HAVING 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) >= 10.83"""
+
+
+def review_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word pairs that stand together more than chance explains, in good and in bad city reviews."""
+    src = inputs(spark, base_dir)
+    return phrases(polarity_documents(src), src.table("stop_words"), src.rows("stop_words"))

@@ -24,6 +24,7 @@ from reviewlens.functions.categories import DEFAULT_CITY, in_city, segment_model
 from reviewlens.operators import facts
 from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
+from reviewlens.operators.visits import PAUSE_HOURS, join_visits
 from reviewlens.sources.keyed_table import KeyedTable
 
 _DAY_MICROS = 86_400_000_000
@@ -217,3 +218,27 @@ def daily_request_counts_stream(
     )
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).foreachBatch(_keyed_writer(table_dir, "day", "model")).start()
+
+
+def request_sessions_stream(
+    requests: DataFrame, table_dir: str, checkpoint: str, pause_hours: int = PAUSE_HOURS, available_now: bool = False
+) -> StreamingQuery:
+    """Keep the table of visits under ``table_dir`` current; retries and requests without a user add nothing.
+
+    A request may arrive days late and join two visits into one, so visits are
+    never closed: each micro-batch is merged with the stored visits of its
+    users. A micro-batch that is run again after a stop finds its own number
+    in the table and is left out, so no request counts twice. The table and
+    the checkpoint belong together; start both anew or neither.
+    """
+    distinct = distinct_request_stream(requests.where(F.col("user_id").isNotNull()).select("request_id", "user_id", "requested_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            return join_visits(new if old is None else old.select(new.columns).unionByName(new), pause_hours)
+
+        single = batch.select("user_id", F.col("requested_at").alias("started_at"), F.col("requested_at").alias("ended_at"), F.lit(1).cast("bigint").alias("requests"))
+        KeyedTable(batch.sparkSession, table_dir.rstrip("/"), ("user_id",)).merge(join_visits(single, pause_hours), f"batch-{batch_id}", combine)
+
+    writer = distinct.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).foreachBatch(write).start()
