@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import scratch_path
-
-
-def _written(frame: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from reviewlens.session import written
 
 
 def _first(node: str, salt: int):
@@ -37,20 +31,20 @@ def component_labels(edges: DataFrame) -> DataFrame:
     current = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).where(
         edges["src"].isNotNull() & edges["dst"].isNotNull() & (edges["src"] != edges["dst"])
     )
-    current = _written(current.distinct(), "edges")
+    current = written(current.distinct(), "edges")
     parents: list[DataFrame] = []
     while not parents or not current.isEmpty():
         salt = len(parents)
         both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         nearest = both.groupBy("src").agg(F.min(_first("dst", salt)).alias("other"))
-        parent = _written(nearest.select(F.col("src").alias("node"), F.least("other", _first("src", salt))["node"].alias("root")), "parents")
+        parent = written(nearest.select(F.col("src").alias("node"), F.least("other", _first("src", salt))["node"].alias("root")), "parents")
         parents.append(parent)
         moved = current.join(parent.toDF("src", "a"), "src").join(parent.toDF("dst", "b"), "dst").where("a != b")
-        current = _written(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "edges")
+        current = written(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "edges")
     labels = parents.pop()
     while parents:
         labels = parents.pop().join(labels.toDF("root", "final"), "root", "left").select("node", F.coalesce("final", "root").alias("root"))
-    labels = _written(labels, "labels")
+    labels = written(labels, "labels")
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
     return labels.join(smallest, "root").select("node", "component")
 
@@ -63,7 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     form components of their own.
     """
     labels = component_labels(edges)
-    labelled = _written(
+    labelled = written(
         nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components"
     )
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))

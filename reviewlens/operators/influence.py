@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.ids import Dictionary
 from reviewlens.operators.joins import join_dimension
-from reviewlens.session import scratch_path
+from reviewlens.session import written
 
 FOLLOW = 0.85
 # Largest relative change of any value in the last round. What all later rounds
@@ -23,12 +23,6 @@ FOLLOW = 0.85
 TOLERANCE = 5e-5
 
 
-def _written(frame: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def friend_links(users: DataFrame, user_ids: Dictionary) -> DataFrame:
     """``(uid, friends)``: the distinct known users other than themselves whom each user lists, as dense ids."""
     me = join_dimension(users.select("user_id", F.array_distinct("friends").alias("friends")), user_ids.table, "user_id", user_ids.size)
@@ -45,9 +39,9 @@ def influence(users: DataFrame, user_ids: Dictionary, follow: float = FOLLOW, to
     keys of ``users``.
     """
     n = user_ids.size
-    links = _written(friend_links(users, user_ids), "friend-links")
+    links = written(friend_links(users, user_ids), "friend-links")
     targets = links.select(F.explode("friends").alias("uid"))
-    received = _written(targets.groupBy("uid").agg(F.count("*").alias("listed_by"), F.lit(0.0).alias("got"), F.lit(0.0).alias("before")), "influence")
+    received = written(targets.groupBy("uid").agg(F.count("*").alias("listed_by"), F.lit(0.0).alias("got"), F.lit(0.0).alias("before")), "influence")
     listed = received.select("uid", "listed_by")
     # Everybody starts alike: ``rest`` is what each user has besides what lists bring.
     rest, change = 1 / max(n, 1), 1.0
@@ -55,7 +49,7 @@ def influence(users: DataFrame, user_ids: Dictionary, follow: float = FOLLOW, to
         share = (F.lit(rest) + follow * F.coalesce("got", F.lit(0.0))) / F.size("friends")
         sent = links.join(received.select("uid", "got"), "uid", "left").select(F.explode("friends").alias("uid"), share.alias("share"))
         sums = sent.groupBy("uid").agg(F.sum("share").alias("got"))
-        received = _written(sums.join(received.select("uid", F.col("got").alias("before")), "uid"), "influence")
+        received = written(sums.join(received.select("uid", F.col("got").alias("before")), "uid"), "influence")
         total = received.agg(F.sum("got")).first()[0] or 0.0
         last, rest = rest, ((1 - follow) + follow * (1 - total)) / max(n, 1)
         now = rest + follow * F.col("got")

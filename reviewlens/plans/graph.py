@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.functions.categories import GRAPH_TAGS
 from reviewlens.operators import graph
+from reviewlens.operators.communities import communities
 from reviewlens.plans.facts import WIDE_FACT_SQL
 from reviewlens.plans.inputs import inputs
 
@@ -129,3 +131,10 @@ SELECT DISTINCT user_id, '2' AS "group" FROM links WHERE user_id IS NOT NULL"""
 def engaged_user_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviewers of the engaged-review graph as nodes of group "2"."""
     return graph.engaged_user_nodes(engaged_business_graph(spark, base_dir))
+
+
+def reviewer_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reviewers and businesses of the city, split into communities that mostly review the same places."""
+    edges = inputs(spark, base_dir).fact().select(F.col("user_id").alias("src"), F.col("business_id").alias("dst")).distinct()
+    kinds = edges.select(F.explode(F.array(F.struct(F.col("src").alias("node"), F.lit("user").alias("kind")), F.struct(F.col("dst").alias("node"), F.lit("business").alias("kind")))).alias("n"))
+    return communities(edges).join(kinds.select("n.*").distinct(), "node").select(F.col("node").alias("node_id"), "kind", "community", "size")
