@@ -9,9 +9,12 @@ agrees with a probability of 1 - (3/7)**8, or 99.9 %; longer notices have
 several pieces. Every candidate is then verified exactly: the share of the
 notice's word pairs that the windows at that place contain.
 
-Of short notices, such as a licence's name and version, no word may be
-missing. They are looked up by their first word pair and compared word for
-word. SPDX tags name their licences themselves and need no list.
+Short notices, such as a licence's name and version, would drown in windows
+of that size. They are sketched by their first one or two word pairs, and
+texts by windows of just as many, one at every word. Such a window and the
+start of a quoted notice hold the same pairs, so their bands always agree. No
+word of a short notice may be missing: the words that follow are compared one
+by one. SPDX tags name their licences themselves and need no list.
 
 Only built-in functions are used. The windows are made, sketched and looked
 up in one pass over each text; only word pairs of candidates are shuffled.
@@ -24,11 +27,15 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.license_texts import LICENSE_TEXTS
+
 WINDOW_WORDS = 8
 STEP_WORDS = 4
 PIECE_WORDS = 5
 # Share of a notice's word pairs that a text must contain.
 MIN_CONTAINMENT = 0.9
+# Word pairs that a window must share with a notice; a single one is mostly chance ("of the").
+MIN_SHARED = 2
 # Words within which all windows of one notice begin, counted from the notice's start.
 NEAR = 32
 
@@ -138,6 +145,7 @@ NOTICES = (
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    *LICENSE_TEXTS.items(),
     *_names(),
 )
 
@@ -175,14 +183,25 @@ def _sketches(rows: DataFrame, size: int, step: int, keep: list[str]) -> DataFra
     return windows.select(*keep, (F.col("window") * step).alias("at"), "own", F.explode(F.array(*lowest)).alias("band"))
 
 
+def _short_bands(first, second) -> tuple[Column, Column]:
+    """The MinHash of a window of one word pair and of a window of two, each in an order of its own."""
+    return first.bitwiseXOR(F.lit(BANDS[0])), F.least(first.bitwiseXOR(F.lit(BANDS[1])), second.bitwiseXOR(F.lit(BANDS[1])))
+
+
 def _quoted(texts: DataFrame, short: DataFrame) -> DataFrame:
     """``(doc_id, license, start)`` wherever a text has all word ``pairs`` of a short notice in a row."""
-    sizes = [(r["first"], r["size"]) for r in short.select(F.get("pairs", F.lit(0)).alias("first"), F.size("pairs").alias("size")).distinct().collect()]
-    firsts, longest = sorted({first for first, _ in sizes}), max((size for _, size in sizes), default=1)
-    at = F.transform("pairs", lambda p, k: F.when(p.isin(firsts), F.struct(k.alias("start"), F.slice("pairs", k + 1, longest).alias("here"))))
-    places = texts.select("doc_id", F.explode(F.filter(at, lambda c: c.isNotNull())).alias("c")).select("doc_id", "c.start", "c.here")
-    first = F.get("here", F.lit(0)) == F.get("pairs", F.lit(0))
-    return places.join(F.broadcast(short), first & (F.slice("here", 1, F.size("pairs")) == F.col("pairs"))).select("doc_id", "license", "start")
+    one, two = _short_bands(F.get("pairs", F.lit(0)), F.get("pairs", F.lit(1)))
+    short = short.withColumn("band", F.when(F.size("pairs") == 1, one).otherwise(two))
+    known = short.agg(F.array_sort(F.collect_set("band")), F.max(F.size("pairs"))).first()
+    bands, longest = known[0], known[1] or 1
+
+    def window(pair: Column, k: Column) -> Column:
+        found = F.filter(F.array(*_short_bands(pair, F.get("pairs", k + 1))), lambda band: band.isin(bands))
+        return F.when(F.size(found) > 0, F.struct(k.alias("start"), found.alias("bands"), F.slice("pairs", k + 1, longest).alias("here")))
+
+    windows = texts.select("doc_id", F.explode(F.filter(F.transform("pairs", window), lambda w: w.isNotNull())).alias("w"))
+    candidates = windows.select("doc_id", "w.start", "w.here", F.explode("w.bands").alias("band")).join(F.broadcast(short), "band")
+    return candidates.where(F.slice("here", 1, F.size("pairs")) == F.col("pairs")).select("doc_id", "license", "start")
 
 
 def _tagged(docs: DataFrame, templates: DataFrame) -> DataFrame:
@@ -220,9 +239,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     texts = _with_pairs(docs, "text", ["doc_id"])
     hits = _sketches(texts, WINDOW_WORDS, STEP_WORDS, ["doc_id"]).join(F.broadcast(pieces), "band")
     shared = hits.select(
-        "doc_id", "license", "notice", (F.col("at") - F.col("offset")).alias("start"), F.size("all").alias("size"),
-        F.explode(F.array_intersect("all", "own")).alias("pair"),
+        "doc_id", "license", "notice", (F.col("at") - F.col("offset")).alias("start"), F.size("all").alias("size"), F.array_intersect("all", "own").alias("common")
     )
+    shared = shared.where(F.size("common") >= MIN_SHARED).withColumn("pair", F.explode("common"))
     # Windows of one notice begin within a few words of each other; of two overlapping grids, one has them together.
     grid = F.explode(F.array(F.floor(F.col("start") / NEAR) * 2, F.floor((F.col("start") + NEAR // 2) / NEAR) * 2 + 1))
     places = shared.withColumn("place", grid).groupBy("doc_id", "license", "notice", "size", "place", "pair").agg(F.min("start").alias("start"))

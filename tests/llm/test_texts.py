@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reviewlens.llm import decontamination, license_scan, personal_data, quality_ranking, token_counts
 
@@ -142,3 +143,23 @@ def test_quality_ranks_held_out_texts(spark, docs, no_docs):
     assert odd.count() == docs.count() and odd.where("quality_score IS NULL OR isnan(quality_score)").count() == 0
     untrained = quality_ranking.train_quality(no_docs, frame.select("doc_id", "quality"))
     assert {r["score"] for r in quality_ranking.score_quality(frame, untrained).select("score").collect()} == {0.5}
+
+
+def test_edited_licence_texts_are_found_by_their_bands(spark, monkeypatch):
+    texts = license_scan.LICENSE_TEXTS
+    # Made up for the test: every 45th word replaced, the opening sentence too badly edited to be known by itself.
+    edited = {}
+    for name, text in texts.items():
+        words = text.split()
+        edited[name] = " ".join("changed" if k % 45 == 20 or k in (1, 4, 7) else w for k, w in enumerate(words))
+    rows = [(k, f"{prose(k, 80)} {text} {prose(k + 50, 33)}") for k, text in enumerate(edited.values())]
+    rows += [(20, "see the MIT License"), (21, "All rights reserved"), (22, " ".join(texts["Zlib"].split()[:60]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.notices(spark))
+    assert {(r["doc_id"], r["license"]) for r in found.collect()} == {*enumerate(texts), (20, "MIT"), (21, license_scan.RESERVED)}
+    assert "Python" not in found._jdf.queryExecution().toString() and "Arrow" not in found._jdf.queryExecution().toString()
+    # Texts and notices that are sketched in different orders never meet.
+    bands = license_scan._short_bands
+    calls = iter(range(100))
+    monkeypatch.setattr(license_scan, "_short_bands", lambda a, b: bands(a, b) if next(calls) == 0 else tuple(x.bitwiseXOR(F.lit(1)) for x in bands(a, b)))
+    assert license_scan.find_licenses(docs, license_scan.notices(spark)).where("doc_id >= 20").count() == 0
