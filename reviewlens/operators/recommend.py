@@ -3,11 +3,11 @@
 A factor table is ``(id, features)``: the user and item factors of a trained
 ALS model, or any table of that shape. Scoring every target against every
 candidate as rows would emit all pairs, so targets and items are instead
-packed into bounded blocks: targets are hashed into blocks of a few thousand,
-items into blocks of a few thousand, and each (target block, item block) pair
-meets in one task through an equi-join on the item block id. A vectorised
-helper scores the block pair, masks what each target already reviewed and
-keeps only its top k; a final per-target ``row_number`` merges the blocks.
+packed into bounded blocks by hash, and each pair of a target block and an
+item block meets in one group of its own, so that a task never holds more than
+one pair. A vectorised helper scores it, masks what each target already
+reviewed and keeps only its top k; a final per-target ``row_number`` merges
+the item blocks.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from reviewlens.functions.categories import segment_model
-from reviewlens.operators.joins import fits_broadcast, join_dimension
+from reviewlens.operators.joins import join_dimension
 
 # Items per item block and targets per target block.
-ITEM_BLOCK = 4096
-TARGET_BLOCK = 2048
+ITEM_BLOCK = 65_536
+TARGET_BLOCK = 16_384
+# Items and targets whose scores are held at once, and the most answers kept for them.
+ITEM_SLICE = 4096
+TARGET_SLICE = 512
+KEPT_AT_ONCE = 1_000_000
 
 SCORED = StructType(
     [
@@ -128,57 +132,75 @@ def candidate_pairs(fact: DataFrame, user_ids: DataFrame, user_key: DataFrame) -
     return pairs.join(seen_items(fact), ["user_id", "item_id"], "left_anti")
 
 
+def _best_items(users: np.ndarray, ks: np.ndarray, seen: list, item_ids: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row of users, item id, score)`` of each user's ``ks`` best items that are not in ``seen``.
+
+    Items are met in slices, those that the average user likes best first. A
+    fast matrix product finds the few that may still enter a user's list; only
+    these are scored exactly, dimension by dimension, so that every score
+    rounds like a plain dot product and ties break by item id.
+    """
+    order = np.lexsort((item_ids, -(items @ users.mean(axis=0))))
+    item_ids, items = item_ids[order], items[order]
+    by_id = np.argsort(item_ids)
+    known = [np.asarray([] if s is None else s, dtype=np.int64) for s in seen]
+    hidden_row, hidden = np.repeat(np.arange(len(known)), [len(s) for s in known]), np.concatenate(known)
+    hidden_at = by_id[np.searchsorted(item_ids, hidden, sorter=by_id).clip(max=len(item_ids) - 1)]
+    present = np.flatnonzero(item_ids[hidden_at] == hidden)
+    present = present[np.argsort(hidden_at[present])]
+    hidden_row, hidden_at = hidden_row[present], hidden_at[present]
+
+    # How far the fast product may be from the exact score.
+    slack = 4 * items.shape[1] * np.finfo(float).eps * np.linalg.norm(users, axis=1) * np.linalg.norm(items, axis=1).max()
+    lowest = np.full(len(users), -np.finfo(float).max)
+    row, found, score = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
+    for begin in range(0, len(item_ids), ITEM_SLICE):
+        some = items[begin : begin + ITEM_SLICE]
+        rough = users @ some.T
+        hide = slice(*np.searchsorted(hidden_at, (begin, begin + ITEM_SLICE)))
+        rough[hidden_row[hide], hidden_at[hide] - begin] = -np.inf
+        most = int(ks.max())
+        if begin == 0 and most < len(some):
+            top = np.sort(np.partition(rough, len(some) - most, axis=1)[:, len(some) - most :], axis=1)
+            lowest = np.maximum(lowest, top[np.arange(len(users)), most - ks] - slack)
+        new_row, at = np.nonzero(rough >= (lowest - slack)[:, np.newaxis])
+        exact = np.zeros(len(at))
+        for d in range(users.shape[1]):
+            exact += users[new_row, d] * some[at, d]
+        row, found, score = np.concatenate((row, new_row)), np.concatenate((found, item_ids[begin + at])), np.concatenate((score, exact))
+        order = np.lexsort((found, -score, row))
+        row, found, score = row[order], found[order], score[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        last = place == ks[row] - 1
+        lowest[row[last]] = score[last]
+        keep = place < ks[row]
+        row, found, score = row[keep], found[keep], score[keep]
+    return row, found, score
+
+
 def _block_top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Score one target block against one item block and keep each target's top k unseen items.
+    """Score blocks of targets against blocks of items and keep each target's top k unseen items.
 
-    The whole block's scores are one targets-by-items matrix, accumulated
-    dimension by dimension so every entry rounds like a plain dot product.
-    Each target then keeps its k best by a partial selection followed by an
-    exact sort on (score descending, item id ascending) of the few survivors.
+    Each row holds one block of targets and one of items. Few targets are
+    scored at once, fewer if they ask for many items, so that memory stays bounded.
     """
     for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            item_ids = np.asarray(row.item_ids, dtype=np.int64)
-            if item_ids.size == 0 or len(row.target_ids) == 0:
+        out = [pd.DataFrame({"target_id": pd.Series([], dtype=object), "k": np.empty(0, np.int64), "item_id": np.empty(0, np.int64), "score": np.empty(0)})]
+        for block in batch.itertuples(index=False):
+            item_ids = np.asarray(block.item_ids, dtype=np.int64)
+            if item_ids.size == 0 or len(block.target_ids) == 0:
                 continue
-            items = np.stack([np.asarray(v, dtype=np.float64) for v in row.item_features])
-            users = np.stack([np.asarray(v, dtype=np.float64) for v in row.target_features])
-            scores = np.zeros((users.shape[0], item_ids.size), dtype=np.float64)
-            for d in range(users.shape[1]):
-                scores += users[:, d : d + 1] * items[np.newaxis, :, d]
-            for t, (target_id, k, seen) in enumerate(zip(row.target_ids, row.ks, row.seen)):
-                if seen is not None and len(seen):
-                    mask = ~np.isin(item_ids, np.asarray(seen, dtype=np.int64))
-                else:
-                    mask = np.ones(item_ids.size, dtype=bool)
-                idx = np.nonzero(mask)[0]
-                keep = min(int(k), idx.size)
-                if keep == 0:
-                    continue
-                values = scores[t, idx]
-                if keep < idx.size:
-                    # Everything tied with the k-th best survives, so ties break exactly below.
-                    kth = np.partition(values, idx.size - keep)[idx.size - keep]
-                    survivors = values >= kth
-                    idx, values = idx[survivors], values[survivors]
-                ordered = np.lexsort((item_ids[idx], -values))[:keep]
-                out.append(
-                    pd.DataFrame(
-                        {"target_id": target_id, "k": int(k), "item_id": item_ids[idx[ordered]], "score": values[ordered]}
-                    )
-                )
-        if out:
-            yield pd.concat(out, ignore_index=True)
-        else:
-            yield pd.DataFrame(
-                {
-                    "target_id": pd.Series([], dtype=object),
-                    "k": pd.Series([], dtype=np.int64),
-                    "item_id": pd.Series([], dtype=np.int64),
-                    "score": pd.Series([], dtype=np.float64),
-                }
-            )
+            items = np.stack([np.asarray(v, dtype=np.float64) for v in block.item_features])
+            users = np.stack([np.asarray(v, dtype=np.float64) for v in block.target_features])
+            targets, asked = np.asarray(block.target_ids, dtype=object), np.asarray(block.ks, dtype=np.int64)
+            wanted = np.minimum(asked, item_ids.size)
+            order, begin = np.argsort(-wanted, kind="stable"), 0
+            while begin < len(order):
+                now = order[begin : begin + max(1, min(TARGET_SLICE, KEPT_AT_ONCE // int(wanted[order[begin]])))]
+                row, found, score = _best_items(users[now], wanted[now], [block.seen[t] for t in now], item_ids, items)
+                out.append(pd.DataFrame({"target_id": targets[now][row], "k": asked[now][row], "item_id": found, "score": score}))
+                begin += len(now)
+        yield pd.concat(out[1:] or out, ignore_index=True)
 
 
 def top_unseen_items(
@@ -226,9 +248,8 @@ def top_unseen_by_model(
     scored. ``seen`` holds ``(user_id, item_id)`` pairs to leave out.
     ``item_bound`` and ``target_bound`` are proven upper bounds on the
     candidates and targets (such as the row counts of the tables they come
-    from). The candidates are counted, because blocks of them are compared
-    with blocks of targets; each target is sent to its block once, and meets
-    the item blocks there if these are small enough to be broadcast. ``user_bound`` bounds the users
+    from). The candidates are counted, because every block of them is sent to
+    every block of targets. ``user_bound`` bounds the users
     of one model; with it, joins keyed by user broadcast or split hot users
     (one reviewer may send a large share of all requests). Returns
     ``(target_id, rank, item_id, score)`` with ranks 1..min(k, candidates).
@@ -273,18 +294,17 @@ def top_unseen_by_model(
         .agg(F.collect_list(F.struct("target_id", "k", "target_features", "seen")).alias("_t"))
         .select(
             "model",
+            "tb",
             F.col("_t.target_id").alias("target_ids"),
             F.col("_t.k").alias("ks"),
             F.col("_t.target_features").alias("target_features"),
             F.col("_t.seen").alias("seen"),
         )
     )
-    if fits_broadcast(items, pool_rows * len(models)):
-        blocks = target_blocks.join(F.broadcast(item_blocks), "model")
-    else:
-        each_block = F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
-        blocks = target_blocks.withColumn("ib", each_block).join(item_blocks, ["model", "ib"])
-    scored = blocks.mapInPandas(_block_top_k, SCORED)
+    pair = ["model", "tb", "ib"]
+    asking = target_blocks.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))).groupBy(*pair)
+    offered = item_blocks.withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_target_blocks - 1)))).groupBy(*pair)
+    scored = asking.cogroup(offered).applyInPandas(lambda t, i: pd.concat(_block_top_k(iter([t.merge(i, on=pair)]))), SCORED)
     order = Window.partitionBy("target_id").orderBy(F.desc("score"), F.asc("item_id"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
     return ranked.select("target_id", "rank", "item_id", "score")

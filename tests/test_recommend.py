@@ -200,3 +200,30 @@ def test_hit_rate_of_small_ratings(spark):
 def test_hit_rate_on_reviews(spark, sf01_dir):
     row = plans.recommendation_hit_rate(spark, sf01_dir).first()
     assert row["tested"] > 0 and 0 <= row["model_hit_rate"] <= 1 and 0 < row["popular_hit_rate"] <= 1
+
+
+def test_best_items_of_many_slices_match_brute_force(monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(recommend, "ITEM_SLICE", 16)
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(0, 3, (30, 3)) / 10, rng.integers(0, 4, (100, 3)) / 10
+    ids, ks = rng.permutation(100) + 7, rng.choice([1, 4, 30, 100], 30)
+    seen = [None if u % 3 == 0 else rng.choice(ids, u) for u in range(30)]
+    row, found, score = recommend._best_items(users, ks, seen, ids, items)
+    for u in range(30):
+        exact = (users[u, 0] * items[:, 0] + users[u, 1] * items[:, 1]) + users[u, 2] * items[:, 2]
+        hidden = set() if seen[u] is None else set(seen[u].tolist())
+        best = sorted((-s, i) for s, i in zip(exact.tolist(), ids.tolist()) if i not in hidden)[: ks[u]]
+        assert list(zip((-score[row == u]).tolist(), found[row == u].tolist())) == best
+
+
+def test_every_pair_of_blocks_is_scored_on_its_own(spark):
+    factors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(40)], "id long, features array<double>")
+    targets = spark.range(40).selectExpr("string(id) AS target_id", "id AS user_id", "2 AS k")
+    seen = spark.createDataFrame([], "user_id long, item_id long")
+    top = recommend.top_unseen_items(targets, factors, factors, spark.range(40).toDF("item_id"), seen, 40, 40, item_block=4, target_block=4)
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    # A group comes to Python alone; plain batches could hold thousands of block pairs at once.
+    assert "FlatMapCoGroupsInPandas" in plan and "MapInPandas" not in plan.replace("FlatMapCoGroupsInPandas", "")
+    assert top.where("rank = 1 AND item_id = 39").count() == 39
