@@ -104,3 +104,16 @@ def test_map_tiles_add_up(spark, sf_dir, odd_dir):
         tiles = dashboard.map_clusters(spark, path)
         assert_same(tiles, duck(path), dashboard.MAP_CLUSTERS_SQL)
         assert tiles.groupBy("zoom").agg(F.sum("businesses").alias("b"), F.sum("reviews").alias("r")).select("b", "r").distinct().count() == 1
+
+
+def test_likes_travel_to_a_user_as_lists(spark):
+    from reviewlens.operators.friends import friend_favourites
+
+    users = spark.createDataFrame([("a", ["b", "c", "b", "a", "x"]), ("b", []), ("c", None)], "user_id string, friends array<string>")
+    rows = [("b", 1, 5), ("b", 2, 4), ("b", 2, 1), ("c", 2, 5), ("c", 3, 5), ("c", 4, 2), ("a", 3, 1), ("b", 0, 4)]
+    fact = spark.createDataFrame([(u, i, f"k{i}", f"n{i}", 1, s) for u, i, s in rows], "user_sid string, business_id long, business_sid string, business_name string, business_is_open int, user_rate_stars int")
+    top = friend_favourites(users, fact, 100, 100)
+    assert sorted(tuple(r) for r in top.collect()) == [("a", 1, "k2", "n2", 2), ("a", 2, "k0", "n0", 1), ("a", 3, "k1", "n1", 1)]
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    # One row per liked business and friend is never shuffled, only the lists are.
+    assert "hashpartitioning(user_id" in plan and not [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line and "item" in line.split("(", 1)[1].split(")")[0]]
