@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from reviewlens.functions.categories import segment_model
 from reviewlens.operators.joins import join_dimension
+from reviewlens.session import written
 
 # Items per item block and targets per target block.
 ITEM_BLOCK = 65_536
@@ -372,6 +373,8 @@ def answer_requests(
     left_out = seen_items(fact) if exclude_seen else reviewed_by_one(fact)
     answers = top_unseen_by_model(targets, models, candidate_pool(fact), left_out, item_bound, request_bound, user_bound=user_rows)
     if not exclude_seen:
+        # Kept, because the next joins read the answers more than once.
+        answers = written(answers, "answers")
         asked = answers.join(targets.select("target_id", "user_id"), "target_id")
         seen = seen_items(fact).withColumn("reviewed", F.lit(True))
         answers = join_dimension(asked, seen, ["user_id", "item_id"], None, how="left", salt_by=F.xxhash64("target_id")).fillna(False, ["reviewed"])
