@@ -165,7 +165,8 @@ def _split_words(text) -> Column:
 
 def _with_pairs(rows: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """``pairs``, the hashes of all neighbouring pairs of words, in order; words are lower-case letters and digits."""
-    words = rows.select(*keep, _split_words(text).alias("words"))
+    # Never null: Spark would otherwise test the pairs for null before making them, splitting the text again for every word.
+    words = rows.select(*keep, _split_words(F.coalesce(text, F.lit(""))).alias("words"))
     but_last = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
     return words.select(*keep, F.transform(but_last, lambda w, k: F.xxhash64(w, F.get("words", k + 1))).alias("pairs"))
 
@@ -174,13 +175,16 @@ def _sketches(rows: DataFrame, size: int, step: int, keep: list[str]) -> DataFra
     """One row per band of every window of ``size`` words, from rows with all word ``pairs`` of a text.
 
     ``at`` is the window's first word, ``own`` its pairs and ``band`` their
-    minimum in one order. Each row carries its own few pairs only, so long
-    texts cost no more per word than short ones.
+    minimum in one order. A text's pairs are read in place, and ``own`` is cut
+    out only for bands that are used, so long texts cost no more per word than
+    short ones.
     """
-    starts = F.sequence(F.lit(1), F.greatest(F.size("pairs"), F.lit(1)), F.lit(step))
-    windows = rows.select(*keep, F.posexplode(F.transform(starts, lambda s: F.slice("pairs", s, size - 1))).alias("window", "own"))
-    lowest = [F.least(*[F.get("own", F.lit(k)).bitwiseXOR(F.lit(band)) for k in range(size - 1)]) for band in BANDS]
-    return windows.select(*keep, (F.col("window") * step).alias("at"), "own", F.explode(F.array(*lowest)).alias("band"))
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("pairs") - 1, F.lit(0)), F.lit(step)))
+    windows = rows.select(*keep, "pairs", starts.alias("at"))
+    # One short expression for all orders: written out for each, it is too long for Java to compile.
+    windows = windows.select(*keep, "pairs", "at", F.explode(F.array(*map(F.lit, BANDS))).alias("order"))
+    lowest = F.least(*[F.get("pairs", F.col("at") + k).bitwiseXOR(F.col("order")) for k in range(size - 1)])
+    return windows.select(*keep, "at", F.slice("pairs", F.col("at") + 1, size - 1).alias("own"), lowest.alias("band"))
 
 
 def _short_bands(first, second) -> tuple[Column, Column]:
@@ -192,16 +196,12 @@ def _quoted(texts: DataFrame, short: DataFrame) -> DataFrame:
     """``(doc_id, license, start)`` wherever a text has all word ``pairs`` of a short notice in a row."""
     one, two = _short_bands(F.get("pairs", F.lit(0)), F.get("pairs", F.lit(1)))
     short = short.withColumn("band", F.when(F.size("pairs") == 1, one).otherwise(two))
-    known = short.agg(F.array_sort(F.collect_set("band")), F.max(F.size("pairs"))).first()
-    bands, longest = known[0], known[1] or 1
-
-    def window(pair: Column, k: Column) -> Column:
-        found = F.filter(F.array(*_short_bands(pair, F.get("pairs", k + 1))), lambda band: band.isin(bands))
-        return F.when(F.size(found) > 0, F.struct(k.alias("start"), found.alias("bands"), F.slice("pairs", k + 1, longest).alias("here")))
-
-    windows = texts.select("doc_id", F.explode(F.filter(F.transform("pairs", window), lambda w: w.isNotNull())).alias("w"))
-    candidates = windows.select("doc_id", "w.start", "w.here", F.explode("w.bands").alias("band")).join(F.broadcast(short), "band")
-    return candidates.where(F.slice("here", 1, F.size("pairs")) == F.col("pairs")).select("doc_id", "license", "start")
+    # Every word is looked up in compiled code; no window is cut out of a text before its band is found.
+    places = F.explode(F.sequence(F.lit(0), F.greatest(F.size("pairs") - 1, F.lit(0))))
+    windows = texts.select("doc_id", F.col("pairs").alias("text"), places.alias("start"))
+    bands = F.array(*_short_bands(F.get("text", F.col("start")), F.get("text", F.col("start") + 1)))
+    candidates = windows.select("doc_id", "text", "start", F.explode(bands).alias("band")).join(F.broadcast(short), "band")
+    return candidates.where(F.slice("text", F.col("start") + 1, F.size("pairs")) == F.col("pairs")).select("doc_id", "license", "start")
 
 
 def _tagged(docs: DataFrame, templates: DataFrame) -> DataFrame:

@@ -163,3 +163,18 @@ def test_edited_licence_texts_are_found_by_their_bands(spark, monkeypatch):
     calls = iter(range(100))
     monkeypatch.setattr(license_scan, "_short_bands", lambda a, b: bands(a, b) if next(calls) == 0 else tuple(x.bitwiseXOR(F.lit(1)) for x in bands(a, b)))
     assert license_scan.find_licenses(docs, license_scan.notices(spark)).where("doc_id >= 20").count() == 0
+
+
+def test_license_look_up_is_compiled_and_reads_long_texts_once(spark, capsys):
+    # Invented text: filler words with one notice at the end.
+    docs = spark.createDataFrame([(1, "lorem ipsum " * 150_000 + "Released under the MIT License."), (2, None)], "doc_id long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        license_scan.find_licenses(docs, license_scan.notices(spark)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # Java compiles no longer methods
+    found = license_scan.find_licenses(docs, license_scan.notices(spark)).select("doc_id", "license", "word").collect()
+    assert [tuple(row) for row in found] == [(1, "MIT", 300_000)]
