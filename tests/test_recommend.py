@@ -227,3 +227,23 @@ def test_every_pair_of_blocks_is_scored_on_its_own(spark):
     # A group comes to Python alone; plain batches could hold thousands of block pairs at once.
     assert "FlatMapCoGroupsInPandas" in plan and "MapInPandas" not in plan.replace("FlatMapCoGroupsInPandas", "")
     assert top.where("rank = 1 AND item_id = 39").count() == 39
+
+
+def test_items_that_cannot_enter_a_list_are_not_multiplied(monkeypatch):
+    """Only the first slice of items is scored when all others are worse for everybody."""
+    import numpy as np
+
+    class Counted(np.ndarray):
+        compared = 0
+
+        def __matmul__(self, other):
+            if other.ndim == 2:
+                Counted.compared += len(self) * other.shape[1]
+            return np.asarray(self) @ np.asarray(other)
+
+    monkeypatch.setattr(recommend, "ITEM_SLICE", 16)
+    users = np.ones((5, 2)).view(Counted)
+    items = np.stack([np.arange(160.0), np.ones(160)], axis=1)
+    row, found, _ = recommend._best_items(users, np.full(5, 3), [None] * 5, np.arange(160), items)
+    assert found.reshape(5, 3).tolist() == [[159, 158, 157]] * 5
+    assert Counted.compared == 5 * 16
