@@ -29,7 +29,7 @@ from reviewlens.session import written
 ITEM_BLOCK = 65_536
 TARGET_BLOCK = 16_384
 # Items and targets whose scores are held at once, and the most answers kept for them.
-ITEM_SLICE = 4096
+ITEM_SLICE = 1024
 TARGET_SLICE = 512
 KEPT_AT_ONCE = 1_000_000
 
@@ -133,18 +133,33 @@ def candidate_pairs(fact: DataFrame, user_ids: DataFrame, user_key: DataFrame) -
     return pairs.join(seen_items(fact), ["user_id", "item_id"], "left_anti")
 
 
+def _by_taste(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Places of ``users``, those next to each other who rank ``items`` much alike."""
+    taste, groups = users * items.std(axis=0), [np.arange(len(users))]
+    while len(groups[0]) > TARGET_SLICE:
+        halves = []
+        for group in groups:
+            widest = np.argmax(taste[group].std(axis=0))
+            halves += np.array_split(group[np.argsort(taste[group, widest], kind="stable")], 2)
+        groups = halves
+    return np.concatenate(groups)
+
+
 def _best_items(users: np.ndarray, ks: np.ndarray, seen: list, item_ids: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row of users, item id, score)`` of each user's ``ks`` best items that are not in ``seen``.
 
     Items are met in slices, those that the average user likes best first. A
-    slice is skipped for every user to whom its largest and smallest factors
-    promise no score that would still enter the list. For the others, a
+    slice is skipped for every user to whom it promises no score that would
+    still enter the list: neither by its largest and smallest factors, nor by
+    what the average user makes of it and how far this user is from them. For the others, a
     fast matrix product finds the few items that may enter it; only
     these are scored exactly, dimension by dimension, so that every score
     rounds like a plain dot product and ties break by item id.
     """
-    order = np.lexsort((item_ids, -(items @ users.mean(axis=0))))
-    item_ids, items = item_ids[order], items[order]
+    average = users.mean(axis=0)
+    liked = items @ average
+    order = np.lexsort((item_ids, -liked))
+    item_ids, items, liked = item_ids[order], items[order], liked[order]
     by_id = np.argsort(item_ids)
     known = [np.asarray([] if s is None else s, dtype=np.int64) for s in seen]
     hidden_row, hidden = np.repeat(np.arange(len(known)), [len(s) for s in known]), np.concatenate(known)
@@ -155,13 +170,22 @@ def _best_items(users: np.ndarray, ks: np.ndarray, seen: list, item_ids: np.ndar
 
     # How far the fast product may be from the exact score.
     slack = 4 * items.shape[1] * np.finfo(float).eps * np.linalg.norm(users, axis=1) * np.linalg.norm(np.abs(items).max(axis=0))
-    liking, disliking = users.clip(min=0), users.clip(max=0)
+    starts = np.arange(0, len(item_ids), ITEM_SLICE)
+    first_id, largest, smallest = np.minimum.reduceat(item_ids, starts), np.maximum.reduceat(items, starts), np.minimum.reduceat(items, starts)
+    # Summed like the exact scores, so that none of them can round to more.
+    most_by_factors = np.zeros((len(users), len(starts)))
+    for d in range(users.shape[1]):
+        most_by_factors += np.maximum(users[:, d, np.newaxis] * largest[:, d], users[:, d, np.newaxis] * smallest[:, d])
+    middle, apart = items.mean(axis=0), users - average
+    spread = np.maximum.reduceat(np.linalg.norm(items - middle, axis=1), starts)
+    most_by_taste = liked[starts] + (apart @ middle)[:, np.newaxis] + np.linalg.norm(apart, axis=1)[:, np.newaxis] * spread + 4 * slack.max()
     # The last score of each list, and its item: one that scores the same enters only with a smaller id.
     lowest, last_id = np.full(len(users), -np.finfo(float).max), np.full(len(users), np.iinfo(np.int64).max)
     row, found, score = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
-    for begin in range(0, len(item_ids), ITEM_SLICE):
+    for part, begin in enumerate(starts):
         some = items[begin : begin + ITEM_SLICE]
-        near = np.flatnonzero(liking @ some.max(axis=0) + disliking @ some.min(axis=0) >= lowest - 2 * slack)
+        most = most_by_factors[:, part]
+        near = np.flatnonzero(((most > lowest) | ((most == lowest) & (first_id[part] < last_id))) & (most_by_taste[:, part] >= lowest))
         if not len(near):
             continue
         rough = users[near] @ some.T
@@ -169,17 +193,19 @@ def _best_items(users: np.ndarray, ks: np.ndarray, seen: list, item_ids: np.ndar
         at_row = np.searchsorted(near, hidden_row[hide]).clip(max=len(near) - 1)
         met = near[at_row] == hidden_row[hide]
         rough[at_row[met], hidden_at[hide][met] - begin] = -np.inf
-        most = int(ks.max())
-        if begin == 0 and most < len(some):
-            top = np.sort(np.partition(rough, len(some) - most, axis=1)[:, len(some) - most :], axis=1)
-            lowest = np.maximum(lowest, top[np.arange(len(users)), most - ks] - slack)
-        new_row, at = np.nonzero(rough >= (lowest - slack)[near, np.newaxis])
+        longest = int(ks.max())
+        if begin == 0 and longest < len(some):
+            top = np.sort(np.partition(rough, len(some) - longest, axis=1)[:, len(some) - longest :], axis=1)
+            lowest = np.maximum(lowest, top[np.arange(len(users)), longest - ks] - slack)
+        new_row, at = np.divmod(np.flatnonzero(rough >= (lowest - slack)[near, np.newaxis]), len(some))
         new_row = near[new_row]
         exact = np.zeros(len(at))
         for d in range(users.shape[1]):
             exact += users[new_row, d] * some[at, d]
         new = item_ids[begin + at]
         enters = (exact > lowest[new_row]) | ((exact == lowest[new_row]) & (new < last_id[new_row]))
+        if not enters.any():
+            continue
         row, found, score = np.concatenate((row, new_row[enters])), np.concatenate((found, new[enters])), np.concatenate((score, exact[enters]))
         order = np.lexsort((found, -score, row))
         row, found, score = row[order], found[order], score[order]
@@ -207,7 +233,8 @@ def _block_top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             users = np.stack([np.asarray(v, dtype=np.float64) for v in block.target_features])
             targets, asked = np.asarray(block.target_ids, dtype=object), np.asarray(block.ks, dtype=np.int64)
             wanted = np.minimum(asked, item_ids.size)
-            order, begin = np.argsort(-wanted, kind="stable"), 0
+            alike = _by_taste(users, items)
+            order, begin = alike[np.argsort(-wanted[alike], kind="stable")], 0
             while begin < len(order):
                 now = order[begin : begin + max(1, min(TARGET_SLICE, KEPT_AT_ONCE // int(wanted[order[begin]])))]
                 row, found, score = _best_items(users[now], wanted[now], [block.seen[t] for t in now], item_ids, items)

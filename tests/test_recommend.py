@@ -247,3 +247,26 @@ def test_items_that_cannot_enter_a_list_are_not_multiplied(monkeypatch):
     row, found, _ = recommend._best_items(users, np.full(5, 3), [None] * 5, np.arange(160), items)
     assert found.reshape(5, 3).tolist() == [[159, 158, 157]] * 5
     assert Counted.compared == 5 * 16
+
+
+def test_equal_scores_of_later_items_are_not_compared(monkeypatch):
+    """Items that all score the same enter by id, so the first slice settles the list."""
+    import numpy as np
+
+    compared = []
+    divmod_of = np.divmod
+    monkeypatch.setattr(recommend, "ITEM_SLICE", 16)
+    monkeypatch.setattr(np, "divmod", lambda found, width: compared.append(len(found)) or divmod_of(found, width))
+    row, found, _ = recommend._best_items(np.ones((5, 2)), np.full(5, 3), [None] * 5, np.arange(160), np.ones((160, 2)))
+    assert found.reshape(5, 3).tolist() == [[0, 1, 2]] * 5
+    assert len(compared) == 1
+
+
+def test_users_of_one_taste_are_scored_together(monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(recommend, "TARGET_SLICE", 4)
+    users = np.array([[1.0, 0.0], [0.0, 1.0]] * 4)
+    order = recommend._by_taste(users, np.array([[1.0, 2.0], [3.0, 5.0]]))
+    assert sorted(order.tolist()) == list(range(8))
+    assert len({tuple(users[u]) for u in order[:4]}) == 1
