@@ -107,3 +107,10 @@ def test_wide_rows_are_not_broadcast(spark):
     ids, factors = spark.range(1), spark.createDataFrame([], "id long, features array<double>")
     assert fits_broadcast(ids, 2_000_000) and not fits_broadcast(ids, 2_000_001) and not fits_broadcast(ids, None)
     assert fits_broadcast(factors, 900_000) and not fits_broadcast(factors, 1_100_000)
+
+
+def test_factors_of_many_users_do_not_pass_through_the_driver(spark):
+    from reviewlens.operators.joins import fits_broadcast
+
+    factors = spark.createDataFrame([], "id bigint, features array<double>")
+    assert fits_broadcast(factors, 50_000) and not fits_broadcast(factors, 500_000)
